@@ -9,7 +9,7 @@ from martwright.analytics.sales import read_sales
 from martwright.operators.dedup import require_keys
 from martwright.operators.joins import skew_join, union_all
 from martwright.operators.ranking import top_per_group
-from martwright.operators.sequences import Sequences, explode_count, previous, row_number
+from martwright.operators.sequences import Sequences, explode_count, number_rows, previous
 from martwright.sources.scratch import materialize
 
 # A product's companions are trusted less while it has few links: as if this many more led nowhere.
@@ -18,9 +18,8 @@ _PRIOR_LINKS = 50
 
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's `rank` by distinct buyers, and its `popularity`: its share of all first purchases."""
-    products = owned.groupBy("product_id").agg((-F.count("*")).alias("descending"))
-    ranked = Sequences.of(products, [], ["descending", "product_id"]).add(rank=row_number()).rows
-    return ranked.select("product_id", "rank", (-F.col("descending") / max(owned.count(), 1)).alias("popularity"))
+    ranked = number_rows(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], "rank")
+    return ranked.select("product_id", "rank", (F.col("count") / max(owned.count(), 1)).alias("popularity"))
 
 
 def _companions(owned: DataFrame, count: int) -> DataFrame:
@@ -48,7 +47,7 @@ def suggestions(purchases: DataFrame, count: int) -> DataFrame:
     """
     pairs = purchases.groupBy("customer_id", "product_id")
     owned = materialize(pairs.agg(F.min(F.struct("order_date", "order_id")).alias("first_order")))
-    popular = materialize(_popularity(owned))
+    popular = _popularity(owned)
     companions = skew_join(_companions(owned, count), popular.withColumnRenamed("product_id", "companion"), ["companion"])
 
     related = skew_join(owned, materialize(companions), ["product_id"])

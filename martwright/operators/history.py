@@ -51,7 +51,8 @@ def history_changes(history: DataFrame, source: DataFrame, key: str, surrogate:
     """
     closed = closed_versions(history, source, key).withColumn(ACTION, F.lit(UPDATE))
     opened = opened_versions(history, source, key).withColumn(ACTION, F.lit(INSERT))
-    return closed.unionByName(fill_surrogate_keys(opened, surrogate, [key], highest_key(history, surrogate)))
+    changes = closed.unionByName(opened, allowMissingColumns=True)
+    return fill_surrogate_keys(changes, surrogate, [key], highest_key(history, surrogate))
 
 
 def apply_to_history(history: DataFrame, source: DataFrame, key: str, surrogate: str) -> DataFrame:

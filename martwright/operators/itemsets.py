@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, skew_join, union_all
-from martwright.operators.sequences import Sequences, row_number
+from martwright.operators.sequences import number_rows
 from martwright.sources.scratch import materialize
 
 # The most items that a basket can have and still list its own subsets.
@@ -75,8 +75,7 @@ def frequent_itemsets(
     large_baskets = sizes.where(F.col("count") > small_basket).select("basket", F.lit(True).alias("is_large"))
     rows = lookup(rows, large_baskets, "basket", {"is_large": False})
     items = rows.groupBy("item").agg(F.count("*").alias("support"), F.count_if("is_large").alias("in_large"))
-    frequent_items = Sequences.of(items.where(F.col("support") >= needed), [], ["in_large", "support", "item"])
-    items = materialize(frequent_items.add(code=row_number()).rows)
+    items = number_rows(items.where(F.col("support") >= needed), ["in_large", "support", "item"], "code")
     members = materialize(skew_join(rows, items, ["item"]).select("basket", "is_large", "code", "in_large"))
     large_members = members.where(F.col("is_large"))
     small = members.where(~F.col("is_large")).groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sequences import Sequences, sum_before
+from martwright.operators.sequences import number_rows
 
 # The key of facts whose dimension member is not known. It is never given to a real member.
 UNKNOWN_KEY = 0
@@ -23,6 +23,5 @@ def fill_surrogate_keys(rows: DataFrame, surrogate: str, order: Sequence[str], a
     """
     if surrogate not in rows.columns:
         rows = rows.withColumn(surrogate, F.lit(None).cast("bigint"))
-    keyless = F.col(surrogate).isNull().cast("int")
-    numbered = Sequences.of(rows, [], order).add(_taken=sum_before(keyless)).rows
-    return numbered.withColumn(surrogate, F.coalesce(surrogate, F.col("_taken") + (after + 1))).drop("_taken")
+    keyless_first = number_rows(rows, [F.col(surrogate).isNotNull(), *order], "_place")
+    return keyless_first.withColumn(surrogate, F.coalesce(surrogate, F.col("_place") + after)).drop("_place")

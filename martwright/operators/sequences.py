@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -138,6 +139,21 @@ class Sequences:
         return carried.dropna("all", subset=list(values)).select("_group", F.struct(*values).alias("_carried"))
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in an order that has no ties, with a single shuffle.
+
+    Each sorted range numbers its own rows. Only the ranges' sizes are collected, to work out their offsets.
+    """
+    local = {_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(local))
+    extents = sorted(ranges.groupBy(_RANGE).agg(F.min(name), F.count("*")).collect())
+    shifts, taken = np.zeros(extents[-1][0] + 1 if extents else 1, dtype=np.int64), 0
+    for number, first_id, size in extents:
+        shifts[number] = taken + 1 - first_id
+        taken += size
+    return ranges.withColumn(name, F.col(name) + F.get(F.lit(shifts), _RANGE)).drop(_RANGE)
+
+
 def explode_count(rows: DataFrame, count: Column, name: str, block: int = 10_000) -> DataFrame:
     """Repeat each row `count` times, numbered from 1 in column `name`.
 

@@ -15,10 +15,10 @@ class Folder:
         self.path: str = self._system.makeQualified(self._to_path(path)).toString()
 
     def __truediv__(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path}/{name}" if name else self.path
 
-    def names(self, inside: str) -> list[str]:
-        """The names in a subfolder; none if it does not exist."""
+    def names(self, inside: str = "") -> list[str]:
+        """The names in the folder or a subfolder; none if it does not exist."""
         folder = self._to_path(self / inside)
         if not self._system.exists(folder):
             return []
@@ -43,8 +43,8 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(self / name)
 
-    def make(self, name: str) -> str:
-        """Create a subfolder if it is absent, and return its path."""
+    def make(self, name: str = "") -> str:
+        """Create the folder or a subfolder if it is absent, and return its path."""
         self._system.mkdirs(self._to_path(self / name))
         return self / name
 

@@ -150,7 +150,7 @@ class Table:
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders of any run that the latest versions do not use, for the storage owner to expire."""
-        stored = [name for name in self.folder.names(".") if name.startswith(("write=", "changes-"))]
+        stored = [name for name in self.folder.names() if name.startswith(("write=", "changes-"))]
         in_use = self._in_use(keep_versions)
         partly_used = {name.partition("/")[0] for name in in_use if "/" in name}
         names = [name for name in stored if name not in partly_used]

@@ -12,6 +12,8 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.tables import Table, TableSpec
 from martwright.sources.warehouse import Warehouse
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # State lives in RocksDB, off the heap, and is saved with the job's progress, so any executor can take it over.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +33,9 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger, such as `processingTime="5 minutes"`."""
-        with overridden(self.spark, _STATE_SETTINGS):
+        # State is split once and for all by the shuffle width, and every part costs every batch a commit.
+        width = self.spark.conf.get(_SHUFFLE_WIDTH, None) or str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, _STATE_SETTINGS | {_SHUFFLE_WIDTH: width}):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
