@@ -1,26 +1,16 @@
 -- Both sales facts as each run leaves them, with the natural keys that their surrogate keys stand for.
--- uses: load_runs, orders_after_run, lines_after_run, products_after_run
--- uses: versions_after_run, current_customers_after_run
-WITH sold AS (
-    SELECT DISTINCT ON (run_no, order_item_id)
-        run_no, order_id, order_item_id, product_id, customer_id, order_date, quantity, unit_price, discount_amount,
-        exact_gross, revenue_gross, revenue_net, strftime(order_date, '%Y%m%d')::INT AS fk_tempo_sk,
-        product_sk AS fk_product_sk
-    FROM lines_after_run
-    JOIN orders_after_run AS o USING (run_no, order_id)
-    LEFT JOIN products_after_run USING (run_no, product_id)
-    WHERE order_item_id IS NOT NULL AND order_date >= o.as_of::DATE - 60
-    ORDER BY order_id DESC, product_id DESC
-), keyed AS (
+-- uses: load_runs, sold_in_run, versions_after_run, current_customers_after_run
+WITH keyed AS (
     SELECT 'fact_vendas' AS table_name, sold.*, (
         SELECT ifnull(arg_max(customer_sk, version), 0) FROM versions_after_run AS v
         WHERE v.run_no = sold.run_no AND v.customer_id = sold.customer_id
           AND order_date BETWEEN effective_start::DATE AND effective_end::DATE
     ) AS fk_customer_sk
-    FROM sold
+    FROM sold_in_run AS sold
     UNION ALL
     SELECT 'fact_vendas_current', sold.*, ifnull(customer_sk, 0)
-    FROM sold LEFT JOIN current_customers_after_run AS c ON c.run_no = sold.run_no AND nk_customer_id = customer_id
+    FROM sold_in_run AS sold
+    LEFT JOIN current_customers_after_run AS c ON c.run_no = sold.run_no AND nk_customer_id = customer_id
 ), writes AS (
     SELECT
         * EXCLUDE (run_no, customer_id) REPLACE (if(fk_product_sk IS NULL, NULL, product_id) AS product_id),

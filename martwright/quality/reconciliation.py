@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from martwright.functions.money import MONEY_TOTAL, or_zero
 from martwright.operators.dedup import look_back
 from martwright.operators.joins import lookup
-from martwright.plans.layout import FACT_SALES, ORDER_ITEMS_CLEAN, SALES_STAR
-from martwright.plans.refresh import run_loads
 from martwright.plans.schedule import FIRST_LOAD, Load
 from martwright.plans.staging import LINE_KEY, latest_lines, latest_orders, line_net, typed_orders
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS
-from martwright.sources.warehouse import Warehouse
 
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -77,13 +74,6 @@ def line_fates(raw_lines: DataFrame, raw_orders: DataFrame, load: Load) -> DataF
     return totals.unpivot([], None, "fate", "row_count")
 
 
-def stale_facts(warehouse: Warehouse) -> DataFrame:
-    """The stored sales whose line id no clean line of the same order carries any more."""
-    key = ["order_item_id", "order_id"]
-    orphaned = warehouse.read(FACT_SALES).join(warehouse.read(ORDER_ITEMS_CLEAN).select(*key).distinct(), key, "left_anti")
-    return orphaned.select(*key, "fk_tempo_sk", "revenue_net")
-
-
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each order's header says it is worth with what its latest lines add up to."""
     return order_totals(latest_orders(ORDERS.read(spark, data_dir)), latest_lines(ORDER_ITEMS.read(spark, data_dir)))
@@ -92,8 +82,3 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_line_flow(spark: SparkSession, data_dir: str, load: Load = FIRST_LOAD) -> DataFrame:
     """Explain the difference between the number of raw lines and the number of facts after a first load."""
     return line_fates(ORDER_ITEMS.read(spark, data_dir), ORDERS.read(spark, data_dir), load)
-
-
-def audit_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sales fact and list the rows left over from re-issued lines, whose revenue now counts twice."""
-    return stale_facts(run_loads(spark, data_dir, SALES_STAR))

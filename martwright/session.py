@@ -23,6 +23,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A refresh generates several hundred classes; the default cache of 100 would compile them again for every load.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -38,8 +44,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def open_session(name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 @contextmanager

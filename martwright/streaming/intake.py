@@ -9,9 +9,9 @@ from martwright.operators.joins import union_all
 from martwright.plans.layout import BRONZE
 from martwright.sources.feeds import ARRIVAL, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from martwright.sources.merges import keep_newest_in
-from martwright.sources.tables import Partitioning, Table, TableSpec
+from martwright.sources.tables import Partitioning, TableSpec
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.jobs import StreamJob, append_job, merge_job
+from martwright.streaming.jobs import StreamJob, append_job, file_job, merge_job
 from martwright.streaming.replay import DELIVERIES, Replay
 
 LANDED_LINES = TableSpec(
@@ -20,7 +20,7 @@ LANDED_LINES = TableSpec(
     ORDER_ITEMS.columns | {"ingest_date": "date"},
     partitioning=Partitioning("ingest_date"),
 )
-ORDER_MESSAGES = TableSpec(BRONZE, "order_messages", ORDERS.columns | {"batch": "int"}, partitioning=Partitioning("batch"))
+ORDER_MESSAGES = TableSpec(BRONZE, "order_messages", ORDERS.columns)
 FEED_HEALTH = TableSpec(
     BRONZE,
     "feed_health",
@@ -32,7 +32,7 @@ FEED_HEALTH = TableSpec(
 
 def landing_job(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
     """Append every raw line, unchanged, to the partition of the day on which it arrived."""
-    return append_job(warehouse, LANDED_LINES, lines.withColumn("ingest_date", F.to_date(ARRIVAL)))
+    return file_job(warehouse, LANDED_LINES, lines.withColumn("ingest_date", F.to_date(ARRIVAL)))
 
 
 def first_deliveries_job(warehouse: Warehouse, orders: DataFrame) -> StreamJob:
@@ -46,11 +46,7 @@ def first_deliveries_job(warehouse: Warehouse, orders: DataFrame) -> StreamJob:
     messages = deliveries.groupBy(*ORDERS.texts).agg(
         F.min(ARRIVAL).alias(ARRIVAL), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-
-    def append(table: Table, new: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(new.withColumn("batch", F.lit(batch_id)), [batch_id])
-
-    return merge_job(warehouse, ORDER_MESSAGES, messages.where("is_new"), append)
+    return append_job(warehouse, ORDER_MESSAGES, messages.where("is_new"))
 
 
 def feed_health_job(warehouse: Warehouse, streams: Mapping[Feed, DataFrame], late_after_days: int = 7) -> StreamJob:
@@ -95,7 +91,7 @@ def stream_land_order_items(spark: SparkSession, data_dir: str, deliveries: int
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Replay the orders through `first_deliveries_job`, so that consumers see each message only once."""
     replay = Replay(spark, data_dir, [ORDERS], deliveries)
-    return replay.run(first_deliveries_job(Warehouse.temporary(spark), replay.stream(ORDERS))).drop("batch")
+    return replay.run(first_deliveries_job(Warehouse.temporary(spark), replay.stream(ORDERS)))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

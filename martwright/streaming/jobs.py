@@ -1,15 +1,16 @@
 """What all streaming jobs share: their sinks, their saved progress and how they are started."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.session import overridden
 from martwright.sources.schemas import conform, ddl
 from martwright.sources.scratch import materialize, scratch_scope
-from martwright.sources.tables import Table, TableSpec
+from martwright.sources.tables import Partitioning, Table, TableSpec
 from martwright.sources.warehouse import Warehouse
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
@@ -51,7 +52,7 @@ def _writer(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataStrea
     return rows.writeStream.option("checkpointLocation", warehouse.path("progress", f"{spec.layer}.{spec.name}"))
 
 
-def append_job(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> StreamJob:
+def file_job(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> StreamJob:
     """Append a stream to a Parquet folder. Spark's file sink logs each batch, so every row shows exactly once."""
     path = warehouse.path(spec.layer, spec.name)
     writer = _writer(warehouse, spec, conform(rows, spec.columns)).format("parquet").option("path", path)
@@ -78,3 +79,16 @@ def merge_job(
 
     writer = _writer(warehouse, spec, rows).outputMode("update").foreachBatch(merge_batch)
     return StreamJob(spark, writer, lambda: warehouse.read(spec))
+
+
+def append_job(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> StreamJob:
+    """Append each batch, after `finish`, as a partition of its own, which a repeated batch simply replaces."""
+    by_batch = replace(spec, columns=spec.columns | {"batch": "int"}, partitioning=Partitioning("batch"))
+
+    def append(table: Table, batch: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(finish(batch).withColumn("batch", F.lit(batch_id)), [batch_id])
+
+    job = merge_job(warehouse, by_batch, rows, append)
+    return replace(job, read=lambda: job.read().drop("batch"))

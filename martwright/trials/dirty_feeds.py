@@ -10,8 +10,9 @@ from martwright.functions.money import to_money
 from martwright.operators.defects import REVISION, Picker, amount_text, spoil, with_revisions
 from martwright.operators.joins import lookup
 from martwright.operators.sequences import Sequences, row_number
-from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed, read_input
-from martwright.sources.schemas import text_columns
+from martwright.session import run_together
+from martwright.sources.feeds import ARRIVAL, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed, input_path, read_input
+from martwright.sources.schemas import conform, text_columns
 from martwright.sources.tables import TableSpec
 from martwright.sources.warehouse import Warehouse
 
@@ -24,6 +25,7 @@ FLAGS = ("true", "1", "yes", "false", "0", "no", "True", "False")
 _LINE_ORDER = ("l_linenumber", "l_partkey", "l_suppkey", "l_shipdate", "l_quantity", "l_extendedprice", "l_discount")
 
 _REVISED_ON = date(2001, 7, 15)
+REVISIONS_ARRIVE = date(2001, 8, 1)
 
 
 def _prefixed(prefix: str, value: Column) -> Column:
@@ -126,6 +128,29 @@ def dirty_order_items(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     return with_revisions(lines, pick.every(20, 1), {"updated_at": pick.time_text(next_day)})
 
 
+def write_trial_feeds(spark: SparkSession, data_dir: str, feed_dir: str) -> None:
+    """Write all four dirty feeds, which must not exist yet, so that a warehouse can be refreshed from `feed_dir`.
+
+    An original row arrives at its own time, or at the start of 2001 if it is undated. All revisions arrive on
+    `REVISIONS_ARRIVE`, so that loads before and after that day exercise both inserts and updates.
+    """
+    part, customer, orders, lineitem = (
+        read_input(spark, data_dir, name) for name in ("part", "customer", "orders", "lineitem")
+    )
+    feeds = {
+        PRODUCTS: dirty_products(part),
+        CUSTOMERS: dirty_customers(customer, orders),
+        ORDERS: dirty_orders(orders),
+        ORDER_ITEMS: dirty_order_items(lineitem, orders),
+    }
+
+    def write(feed: Feed) -> None:
+        arrival = spoil(F.coalesce(feed.time(), F.lit(date(2001, 1, 1))), F.col(REVISION) == 1, F.lit(REVISIONS_ARRIVE))
+        conform(feeds[feed].withColumn(ARRIVAL, arrival), feed.columns).write.parquet(input_path(feed_dir, feed.name))
+
+    run_together(spark, write, list(feeds))
+
+
 def _store(feed: Feed, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
     spec = TableSpec("raw", feed.subject, text_columns(*feed.texts) | {REVISION: "int"})
     return (warehouse or Warehouse.temporary(rows.sparkSession)).store(spec, rows)
