@@ -21,6 +21,11 @@ def _collect(name: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def has_duckdb_sql(name: str) -> bool:
+    """Whether a result has a statement. Estimates and models have none."""
+    return name in _FILES
+
+
 def duckdb_sql(name: str) -> str:
     """One self-contained statement for a named result."""
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in _collect(name, {}).items())

@@ -1,6 +1,6 @@
 """Group customers by how recently, how often and how much they buy."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,20 @@ def _standardized_point(activity: DataFrame) -> list[Column]:
     return [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
 
 
+def _centres(cells: DataFrame, count: int) -> list[list[float]]:
+    """The centres of the best k-means fit to weighted cells, or the cells themselves if there are no more than k."""
+    few = cells.take(count + 1)
+    if len(few) <= count:
+        return sorted(cell.centre for cell in few)
+    weighted = cells.withColumn("features", array_to_vector(F.col("centre")))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=0.005).fit(weighted)
+
+    best = min(run_together(cells.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def segments(activity: DataFrame, count: int) -> DataFrame:
     """Add a `segment` from 0 to `count` - 1 to each customer's activity, by k-means.
 
@@ -33,17 +47,12 @@ def segments(activity: DataFrame, count: int) -> DataFrame:
     point = _standardized_point(activity)
     grid = activity.groupBy(*(F.floor(coordinate * _CELLS_PER_DEVIATION) for coordinate in point))
     pooled = grid.agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("weight"))
-    cells = materialize(pooled.select(array_to_vector(F.col("centre")).alias("features"), "weight"))
-    if cells.isEmpty():
-        return activity.withColumn("segment", F.lit(0))
+    centres = _centres(materialize(pooled.select("centre", "weight")), count)
 
-    def fit(seed: int):
-        return KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=0.005).fit(cells)
+    def distance_to(centre: list[float]) -> Column:
+        return sum((own - other) ** 2 for own, other in zip(point, centre, strict=True))
 
-    best = min(run_together(activity.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
-    distances = F.array(
-        *(sum((own - float(other)) ** 2 for own, other in zip(point, centre, strict=True)) for centre in best.clusterCenters())
-    )
+    distances = F.array(*map(distance_to, centres)).cast("array<double>")
     return activity.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 

@@ -24,16 +24,16 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     A count is off by less than a tenth of that share, so no such value is missed and none below four fifths
     of it is reported.
     """
-    reported_share = 0.9 * min_share
-    # A sketch of m items errs by at most 3.5 / m of the rows.
-    tracked, most = ceil(3.5 / (0.1 * min_share)), ceil(1 / (0.8 * min_share))
+    # A sketch that tracks m values miscounts or omits a value by less than 6 / m of its rows.
+    tracked, total = ceil(6 / (0.1 * min_share)), rows.count()
     values = rows.select(F.col(column).alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-    partial = values.groupBy("group").agg(
-        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows")
+    sketches = values.groupBy("group").agg(F.expr(f"approx_top_k(value, {tracked}, {tracked})").alias("frequent"))
+    return (
+        sketches.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("key_value"))
+        .agg(F.sum("count").alias("estimated_rows"), F.lit(total).cast("bigint").alias("table_rows"))
+        .where(F.col("estimated_rows") >= 0.9 * min_share * total)
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("table_rows"))
-    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "table_rows")
-    return top.where(F.col("count") >= F.col("table_rows") * reported_share).toDF("key_value", "estimated_rows", "table_rows")
 
 
 def quantiles(rows: DataFrame, period: str, value: str, shares: Mapping[str, float]) -> DataFrame:

@@ -32,13 +32,16 @@ class CatalogEntry:
     """A stored table's name in the catalog, and the version of the table that the name points at."""
 
     def __init__(self, spark: SparkSession, name: str, columns: Columns, partition: str | None, empty_folder: str):
-        """Register an empty typed table if the name is free. A name that belongs to other data is refused."""
+        """Register an empty typed table, or add newly declared columns to it. A name used for other data is refused."""
         self._spark, self._name, self._partition = spark, name, partition
         if spark.catalog.tableExists(name):
             properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
             if properties.get(_FOLDER) != empty_folder:
                 raise ValueError(f"The catalog already has a table {name} that is stored somewhere else")
             self.version = int(properties[_VERSION])
+            known = spark.table(name).columns
+            if added := {column: kind for column, kind in columns.items() if column not in known}:
+                self._alter(f"ADD COLUMNS ({ddl(added)})")
         else:
             layout = f"PARTITIONED BY ({partition})" if partition else ""
             spark.sql(
