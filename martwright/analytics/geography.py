@@ -43,7 +43,10 @@ def state_snapshots(history: DataFrame, first_month: date, last_month: date) ->
     first = F.greatest(first_snapshot_from(START), F.lit(0))
     last = F.least(first_snapshot_from(END) - 1, months_apart(origin, F.lit(last_month)))
     valid = history.where(first <= last).select(
-        "customer_id", "customer_sk", normalize_code("state").alias("state"), F.explode(F.sequence(first, last)).alias("snapshot")
+        "customer_id",
+        "customer_sk",
+        normalize_code("state").alias("state"),
+        F.explode(F.sequence(first, last)).alias("snapshot"),
     )
     counted = latest_per_key(valid, ["customer_id", "snapshot"], ["customer_sk"])
     by_snapshot = Window.partitionBy("customer_id").orderBy("snapshot")
@@ -62,7 +65,9 @@ def match_spellings(spellings: DataFrame, state_names: DataFrame) -> DataFrame:
         ["state_code"], ["code", "name"], "matched_by", "alias"
     )
     # 'code' sorts before 'name', so the smallest match prefers a code, and then the smaller code.
-    best = aliases.groupBy(fold_accents("alias").alias("folded")).agg(F.min(F.struct("matched_by", "state_code")).alias("best"))
+    best = aliases.groupBy(fold_accents("alias").alias("folded")).agg(
+        F.min(F.struct("matched_by", "state_code")).alias("best")
+    )
     matched = spellings.withColumn("folded", fold_accents("state")).join(best, "folded", "left")
     unmatched = F.when(F.col("folded") != "", "unknown").otherwise("missing")
     return matched.select("state", "best.state_code", F.coalesce("best.matched_by", unmatched).alias("matched_by"))
@@ -73,7 +78,9 @@ def customer_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_moves(CUSTOMERS.read(spark, data_dir))
 
 
-def monthly_customer_snapshots(spark: SparkSession, data_dir: str, months: tuple[date, date] = INHERITED_MONTHS) -> DataFrame:
+def monthly_customer_snapshots(
+    spark: SparkSession, data_dir: str, months: tuple[date, date] = INHERITED_MONTHS
+) -> DataFrame:
     """Count the inherited customers per state month by month, so that a chart needs no interval logic."""
     return state_snapshots(read_input(spark, data_dir, LEGACY_CUSTOMERS), *months)
 

@@ -48,7 +48,9 @@ def is_lost() -> Column:
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latest line that has a latest order, with the order's day, customer and status and its own revenue."""
     orders = latest_orders(ORDERS.read(spark, data_dir)).select("order_id", "order_date", "customer_id", "order_status")
-    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir)).select(*LINE_KEY, *LINE_AMOUNTS, line_net().alias("revenue_net"))
+    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir)).select(
+        *LINE_KEY, *LINE_AMOUNTS, line_net().alias("revenue_net")
+    )
     return skew_join(lines, orders, ["order_id"])
 
 
@@ -81,11 +83,15 @@ def status_split(sales: DataFrame) -> DataFrame:
     )
 
 
-def _roll_up(rows: DataFrame, within: Sequence[str], hierarchy: Sequence[str], level: str, sums: Sequence[str]) -> DataFrame:
+def _roll_up(
+    rows: DataFrame, within: Sequence[str], hierarchy: Sequence[str], level: str, sums: Sequence[str]
+) -> DataFrame:
     """Add up at every depth of a hierarchy, from 0 for none of its columns, inside fixed groups."""
     groupings = [[*within, *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
     depth = len(hierarchy) - sum(F.grouping(name) for name in hierarchy)
-    return rows.groupingSets(groupings, *within, *hierarchy).agg(depth.alias(level), *(F.sum(name).alias(name) for name in sums))
+    return rows.groupingSets(groupings, *within, *hierarchy).agg(
+        depth.alias(level), *(F.sum(name).alias(name) for name in sums)
+    )
 
 
 def rollup(sales: DataFrame) -> DataFrame:
@@ -95,13 +101,17 @@ def rollup(sales: DataFrame) -> DataFrame:
     customer, so lines are folded into orders first, orders into customers next, and the customers counted last.
     """
     sums = ["line_count", "units", "revenue_net"]
-    calendar = dict(zip(TIME_LEVELS, (F.year("order_date"), F.quarter("order_date"), F.month("order_date")), strict=True))
+    calendar = dict(
+        zip(TIME_LEVELS, (F.year("order_date"), F.quarter("order_date"), F.month("order_date")), strict=True)
+    )
     lines = sales.withColumns(calendar | {"line_count": F.lit(1), "units": F.col("quantity")})
     orders = _roll_up(lines, ["order_id", "customer_id", *TIME_LEVELS], PRODUCT_LEVELS, "product_level", sums)
 
     sums.append("order_count")
     products = ["product_level", *PRODUCT_LEVELS]
-    customers = _roll_up(orders.withColumn("order_count", F.lit(1)), ["customer_id", *products], TIME_LEVELS, "time_level", sums)
+    customers = _roll_up(
+        orders.withColumn("order_count", F.lit(1)), ["customer_id", *products], TIME_LEVELS, "time_level", sums
+    )
     return customers.groupBy("time_level", *TIME_LEVELS, *products).agg(
         F.count("customer_id").alias("buyers"), *(F.sum(name).alias(name) for name in sums)
     )
@@ -130,7 +140,9 @@ def sales_detail(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 def sales_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the aggregate table from which dashboards read any level of time and product without a scan."""
-    return (warehouse or Warehouse.temporary(spark)).store(SALES_ROLLUP, rollup(read_categorized_sales(spark, data_dir)))
+    return (warehouse or Warehouse.temporary(spark)).store(
+        SALES_ROLLUP, rollup(read_categorized_sales(spark, data_dir))
+    )
 
 
 def revenue_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

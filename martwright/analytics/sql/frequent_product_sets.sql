@@ -1,7 +1,8 @@
 -- Sets grow by one product at a time, from the occurrences of the frequent sets of the size before.
 -- uses: latest_lines
 WITH RECURSIVE members AS (
-    SELECT order_id, product_id, count(DISTINCT order_id) OVER () AS total, count(*) OVER (PARTITION BY product_id) AS held
+    SELECT order_id, product_id, count(DISTINCT order_id) OVER () AS total,
+           count(*) OVER (PARTITION BY product_id) AS held
     FROM latest_lines
     QUALIFY held >= 3 AND held * 5000 >= total
 ), occurrences AS (

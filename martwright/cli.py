@@ -139,9 +139,13 @@ def _parser() -> argparse.ArgumentParser:
     load = command("refresh", _refresh, data, stored)
     load.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the moment to take for now, in UTC")
     for window in ("order", "customer", "fact"):
-        load.add_argument(f"--{window}-days", type=int, default=getattr(Load, f"{window}_days"), help="days to look back")
+        load.add_argument(
+            f"--{window}-days", type=int, default=getattr(Load, f"{window}_days"), help="days to look back"
+        )
     load.add_argument("--backfill", action="store_true", help="load all rows, whatever their date or arrival")
-    load.add_argument("--rebuild", nargs="+", default=[], choices=TABLES, metavar="TABLE", help="tables to start afresh")
+    load.add_argument(
+        "--rebuild", nargs="+", default=[], choices=TABLES, metavar="TABLE", help="tables to start afresh"
+    )
 
     command("report", _report, stored, result).add_argument("name", choices=REPORTS)
     command("check", _check, stored)

@@ -86,5 +86,5 @@ def loss_probabilities(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_order_loss(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1)) -> DataFrame:
-    """Give the newest orders a probability of being lost, beside what became of them, to judge booked revenue."""
+    """Give the newest orders a probability of being lost, to show how safe their revenue is."""
     return loss_probabilities(read_categorized_sales(spark, data_dir), cutoff)

@@ -15,7 +15,7 @@ _SMOOTHING = 0.2
 
 
 def role() -> Column:
-    """'missing' without a subcategory; else 'test' for a fixed three sixteenths of the ids, and 'training' for the rest."""
+    """A product is missing its subcategory, held out as a test (a fixed 3 in 16), or used for training."""
     held_out = F.sha2("product_id", 256).substr(1, 1).isin("0", "1", "2")
     return F.when(or_empty("subcategory") == "", "missing").when(held_out, "test").otherwise("training")
 
@@ -38,14 +38,22 @@ def predicted_subcategories(products: DataFrame) -> DataFrame:
     products = materialize(products.select("product_id", role().alias("role"), "subcategory", _clues().alias("clues")))
     is_training = F.col("role") == "training"
     training = products.where(is_training).withColumnRenamed("subcategory", "predicted")
-    counts = materialize(training.select("predicted", F.explode("clues").alias("clue")).groupBy("clue", "predicted").count())
-    classes = training.groupBy("predicted").agg(F.count("*").alias("members"), F.sum(F.size("clues")).alias("all_clues"))
+    counts = materialize(
+        training.select("predicted", F.explode("clues").alias("clue")).groupBy("clue", "predicted").count()
+    )
+    classes = training.groupBy("predicted").agg(
+        F.count("*").alias("members"), F.sum(F.size("clues")).alias("all_clues")
+    )
     vocabulary = counts.select("clue").distinct().count()
     most_common = classes.agg(F.max(F.struct("members", "predicted"))["predicted"]).first()[0]
 
     targets = products.where(~is_training)
     evidence = (
-        skew_join(targets.select("product_id", F.size("clues").alias("size"), F.explode("clues").alias("clue")), counts, ["clue"])
+        skew_join(
+            targets.select("product_id", F.size("clues").alias("size"), F.explode("clues").alias("clue")),
+            counts,
+            ["clue"],
+        )
         .groupBy("product_id", "size", "predicted")
         .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
     )

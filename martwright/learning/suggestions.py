@@ -34,7 +34,9 @@ def _companions(owned: DataFrame, count: int) -> DataFrame:
     both_ways = steps.selectExpr("stack(2, product_id, earlier, earlier, product_id) AS (product_id, companion)")
     links = both_ways.groupBy("product_id", "companion").count()
     totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    closest = top_per_group(links.where(F.col("count") > 1), ["product_id"], [F.desc("count"), F.asc("companion")], count)
+    closest = top_per_group(
+        links.where(F.col("count") > 1), ["product_id"], [F.desc("count"), F.asc("companion")], count
+    )
     affinity = F.col("count") / (F.col("total") + _PRIOR_LINKS)
     return closest.join(totals, "product_id").select("product_id", "companion", affinity.alias("affinity"))
 
@@ -48,7 +50,9 @@ def suggestions(purchases: DataFrame, count: int) -> DataFrame:
     pairs = purchases.groupBy("customer_id", "product_id")
     owned = materialize(pairs.agg(F.min(F.struct("order_date", "order_id")).alias("first_order")))
     popular = _popularity(owned)
-    companions = skew_join(_companions(owned, count), popular.withColumnRenamed("product_id", "companion"), ["companion"])
+    companions = skew_join(
+        _companions(owned, count), popular.withColumnRenamed("product_id", "companion"), ["companion"]
+    )
 
     related = skew_join(owned, materialize(companions), ["product_id"])
     ranks = explode_count(owned.groupBy("customer_id").count(), F.col("count") + count, "rank")
@@ -64,11 +68,15 @@ def suggestions(purchases: DataFrame, count: int) -> DataFrame:
     scored = offers.groupBy("customer_id", "product_id").agg(
         (F.sum("affinity") + F.max("popularity")).alias("score"), F.bool_or("is_owned").alias("is_owned")
     )
-    best = top_per_group(scored.where(~F.col("is_owned")), ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
+    best = top_per_group(
+        scored.where(~F.col("is_owned")), ["customer_id"], [F.desc("score"), F.asc("product_id")], count
+    )
     return best.select("customer_id", "place", "product_id")
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), count: int = 10) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), count: int = 10
+) -> DataFrame:
     """Suggest new products to every customer from the purchases before a day, so that later ones can test them."""
     purchases = require_keys(read_sales(spark, data_dir), ["customer_id"]).where(F.col("order_date") < F.lit(cutoff))
     return suggestions(purchases, count)

@@ -34,7 +34,7 @@ def roots_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Link the nodes that share a value, and give each `node` the smallest node of its group as `root`.
 
     The roots themselves and unlinked nodes are left out. A value links its nodes to the smallest of them, not
-    to each other, so links never outnumber rows. They are then contracted by the alternating algorithm of
+    to each other, so links never outnumber rows. They are then shortened by the alternating algorithm of
     Kiveris et al. (2014), in which the number of passes grows with the logarithm of a chain's length.
     """
     holders = rows.select(F.col(node).alias("node"), value).distinct()

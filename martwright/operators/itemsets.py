@@ -30,10 +30,16 @@ def _extend(subsets: DataFrame, place: str) -> DataFrame:
 
 
 def _pairs_of_large_baskets(members: DataFrame, min_support: int) -> DataFrame:
-    """The pairs that are frequent among the large baskets alone, which both their items then have to be."""
+    """The pairs that are frequent among the large baskets alone, which both their items then have to be.
+
+    Each such item takes `min_support` rows. With a support that is a share of all baskets, their number, and so
+    the pairs of even the largest basket, cannot grow with the data.
+    """
     first, second = _places(2)
     recurring = members.where(F.col("in_large") >= min_support).select("basket", F.col("code").alias(first))
-    pairs = skew_join(recurring, recurring.withColumnRenamed(first, second), ["basket"], where=F.col(first) < F.col(second))
+    pairs = skew_join(
+        recurring, recurring.withColumnRenamed(first, second), ["basket"], where=F.col(first) < F.col(second)
+    )
     return pairs.groupBy(first, second).count().where(F.col("count") >= min_support).drop("count")
 
 

@@ -44,7 +44,9 @@ def _change_set(
 ) -> DataFrame:
     """Match source to target. Of the target, only the keys and the compared and preserved columns are read."""
     incoming, stored = F.struct(*compared), F.col("_stored")
-    matched = source.drop(*preserve).join(target.select(*keys, incoming.alias("_stored"), *preserve), list(keys), "left")
+    matched = source.drop(*preserve).join(
+        target.select(*keys, incoming.alias("_stored"), *preserve), list(keys), "left"
+    )
     changes = matched.where(stored.isNull() | replaces(incoming, stored))
     return changes.withColumn(ACTION, F.when(stored.isNull(), INSERT).otherwise(UPDATE)).drop("_stored")
 

@@ -93,4 +93,6 @@ def close_rows(rows: DataFrame, max_edits: int, limit: int = COMPARISONS_PER_TEX
     others = rows.selectExpr("id AS other_id", "block", "text AS other")
     once = (F.col("distance") > 0) | (F.col("id") < F.col("other_id"))
     pairs = skew_join(skew_join(matches, rows, ["block", "text"]), others, ["block", "other"], where=once)
-    return pairs.select(F.least("id", "other_id").alias("smaller"), F.greatest("id", "other_id").alias("greater"), "distance")
+    return pairs.select(
+        F.least("id", "other_id").alias("smaller"), F.greatest("id", "other_id").alias("greater"), "distance"
+    )

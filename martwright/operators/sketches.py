@@ -47,13 +47,17 @@ def quantiles(rows: DataFrame, period: str, value: str, shares: Mapping[str, flo
     # A null value counts for nothing, but gives the overall group a row even if there are no others.
     placeholder = rows.sparkSession.range(0, 1, 1, 1).select(no_period, F.lit(None).cast(kind))
     estimate = F.percentile_approx(amount.cast("double"), list(shares.values()), _RANK_ACCURACY)
-    groups = materialize(values.union(placeholder).groupBy(period).agg(F.count(amount).alias("count"), estimate.alias("near")))
+    groups = materialize(
+        values.union(placeholder).groupBy(period).agg(F.count(amount).alias("count"), estimate.alias("near"))
+    )
     near = {name: F.col("near")[place] for place, name in enumerate(shares)}
 
     exact_below = 10 ** (_DOUBLE_DIGITS - kind.scale)
     if groups.where(F.exists("near", lambda found: F.abs(found) >= exact_below)).isEmpty():
         return groups.select(period, "count", *(found.cast(kind).alias(name) for name, found in near.items()))
     # The sketch works in doubles, which blur very large decimals, so look up the values that they stand for.
-    beside = values.select(F.col(period).alias("_period"), amount).join(F.broadcast(groups), F.col("_period").eqNullSafe(F.col(period)))
+    beside = values.select(F.col(period).alias("_period"), amount).join(
+        F.broadcast(groups), F.col("_period").eqNullSafe(F.col(period))
+    )
     actual = [F.min(F.when(amount.cast("double") == found, amount)).alias(name) for name, found in near.items()]
     return beside.groupBy(period, "count").agg(*actual)

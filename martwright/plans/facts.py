@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import day_number
+from martwright.functions.dates import day_number, month_number
 from martwright.functions.hashing import with_row_hash
 from martwright.functions.money import gross_revenue
 from martwright.operators.dedup import latest_per_key, look_back, require_keys
@@ -35,7 +35,7 @@ from martwright.plans.staging import LINE_KEY, line_net
 from martwright.session import run_together
 from martwright.sources.merges import Merge, upsert_into
 from martwright.sources.scratch import materialize
-from martwright.sources.tables import TableSpec
+from martwright.sources.tables import Table, TableSpec
 from martwright.sources.warehouse import Warehouse
 
 
@@ -55,28 +55,50 @@ def _customer_column(fact: TableSpec) -> str:
     return f"{fact.name}_customer_sk"
 
 
-def _keyed_orders(warehouse: Warehouse, since: date | None, facts: Sequence[TableSpec]) -> DataFrame:
-    """The orders to restate, with their date key and one customer key per fact.
+def _window_orders(warehouse: Warehouse, since: date | None) -> DataFrame:
+    stored = warehouse.table(ORDERS_CLEAN).read(partitions=lambda month: not since or month >= month_number(since))
+    return look_back(stored, "order_date", since).select("order_id", "customer_id", "order_date")
+
+
+def _with_keys(warehouse: Warehouse, orders: DataFrame, since: date | None, facts: Sequence[TableSpec]) -> DataFrame:
+    """Give orders their date key and one customer key per fact.
 
     Keys are looked up per order rather than per line, which saves the larger table a shuffle.
     """
-    orders = look_back(warehouse.read(ORDERS_CLEAN), "order_date", since).select("order_id", "customer_id", "order_date")
     if FACT_SALES in facts:
         orders = _customer_on_order_date(warehouse, orders, since)
         orders = orders.withColumnRenamed("customer_sk", _customer_column(FACT_SALES))
     if FACT_SALES_CURRENT in facts:
         orders = _customer_now(warehouse, orders)
         orders = orders.withColumnRenamed("customer_sk", _customer_column(FACT_SALES_CURRENT))
+    days = look_back(warehouse.read(DIM_CALENDAR), "data", since)
     # Two numbers per day of a calendar with four-digit years: this broadcast cannot grow with the data.
-    calendar = warehouse.read(DIM_CALENDAR).selectExpr("data AS order_date", "tempo_sk AS fk_tempo_sk")
-    return orders.join(F.broadcast(calendar), "order_date").drop("customer_id", "order_date")
+    calendar = F.broadcast(days.selectExpr("data AS order_date", "tempo_sk AS fk_tempo_sk"))
+    return orders.join(calendar, "order_date").drop("customer_id", "order_date")
 
 
-def _sold_lines(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """The stored lines of some orders, one per line id, with their product key and revenue."""
-    lines = warehouse.read(ORDER_ITEMS_CLEAN).select("order_item_id", *LINE_KEY, *LINE_AMOUNTS)
+def _candidate_lines(table: Table, orders: DataFrame, since: date | None) -> DataFrame:
+    """Stored lines that include all those of the window's orders.
+
+    An order can be redated into the window, so a line of any age may be needed. Once most months lie before the
+    window, only their order ids are shuffled to find those few, instead of years of whole lines.
+    """
+    old_months = {month for month in table.head.folders if since and month < month_number(since)}
+    if 2 * len(old_months) <= len(table.head.folders):
+        return table.read()
+    old = table.read(partitions=old_months.__contains__)
+    redated = materialize(old.select("order_id").distinct().join(orders, "order_id", "left_semi"))
+    recent = table.read(partitions=lambda month: month not in old_months)
+    return recent.unionByName(skew_join(old, redated, ["order_id"], "left_semi"))
+
+
+def _sold_lines(warehouse: Warehouse, since: date | None, facts: Sequence[TableSpec]) -> DataFrame:
+    """The stored lines of the window's orders, one per line id, with all their keys and their revenue."""
+    orders = _window_orders(warehouse, since)
+    lines = _candidate_lines(warehouse.table(ORDER_ITEMS_CLEAN), orders, since)
+    lines = require_keys(lines, ["order_item_id"]).select("order_item_id", *LINE_KEY, *LINE_AMOUNTS)
     products = warehouse.read(DIM_PRODUCT).selectExpr("nk_product_id AS product_id", "product_sk AS fk_product_sk")
-    sold = lookup(skew_join(require_keys(lines, ["order_item_id"]), orders, ["order_id"]), products, "product_id")
+    sold = lookup(skew_join(lines, _with_keys(warehouse, orders, since, facts), ["order_id"]), products, "product_id")
     revenue = {"revenue_gross": gross_revenue(F.col("quantity"), F.col("unit_price")), "revenue_net": line_net()}
     # Deduplicating last leaves the rows partitioned by the merge key.
     return latest_per_key(sold, ["order_item_id"], LINE_KEY).withColumns(revenue)
@@ -93,7 +115,7 @@ def merge_facts(warehouse: Warehouse, load: Load, facts: Sequence[TableSpec] = F
     if not facts:
         return []
     since = load.facts_since
-    sales = _sold_lines(warehouse, _keyed_orders(warehouse, since, facts))
+    sales = _sold_lines(warehouse, since, facts)
     if len(facts) > 1:
         sales = materialize(sales)
 

@@ -15,7 +15,8 @@ WITH offered AS (
          OR row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY customer_id ORDER BY opened_by, position)
 ), versions AS (
     SELECT
-        *, ifnull(lead(starts) OVER (PARTITION BY run_no, customer_id ORDER BY opened_by, position), '9999-12-31') AS ends
+        *,
+        ifnull(lead(starts) OVER (PARTITION BY run_no, customer_id ORDER BY opened_by, position), '9999-12-31') AS ends
     FROM load_runs JOIN openings ON opened_by <= run_no
 ), sales AS (
     SELECT DISTINCT ON (order_item_id) fk_tempo_sk, if(inherited_sk = 0, NULL, opened_by) AS origin

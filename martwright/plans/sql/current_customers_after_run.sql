@@ -10,7 +10,8 @@ WITH writes AS (
     UNION ALL BY NAME
     SELECT
         0 AS written_by, 0 AS customer_sk, '_UNKNOWN_' AS nk_customer_id, 'Desconhecido' AS customer_name,
-        '1900-01-01 00:00:00' AS effective_start, '9999-12-31 00:00:00' AS effective_end, sha256('_UNKNOWN_') AS row_hash
+        '1900-01-01 00:00:00' AS effective_start, '9999-12-31 00:00:00' AS effective_end,
+        sha256('_UNKNOWN_') AS row_hash
 )
 SELECT DISTINCT ON (run_no, nk_customer_id) run_no, writes.* EXCLUDE (written_by)
 FROM load_runs JOIN writes ON written_by <= run_no

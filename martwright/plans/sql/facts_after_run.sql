@@ -16,8 +16,8 @@ WITH keyed AS (
         * EXCLUDE (run_no, customer_id) REPLACE (if(fk_product_sk IS NULL, NULL, product_id) AS product_id),
         run_no AS written_by,
         sha256(concat_ws('||', order_id, order_item_id, fk_tempo_sk, fk_customer_sk, ifnull(fk_product_sk, 0),
-                         ifnull(quantity, 0), ifnull(unit_price, 0), ifnull(discount_amount, 0), ifnull(exact_gross, 0)))
-            AS row_hash
+                         ifnull(quantity, 0), ifnull(unit_price, 0), ifnull(discount_amount, 0),
+                         ifnull(exact_gross, 0))) AS row_hash
     FROM keyed
     QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY table_name, order_item_id ORDER BY run_no)
 ), kept AS (

@@ -6,7 +6,8 @@ WITH states AS (
 )
 SELECT
     customer_id, (row_number() OVER successive)::INT AS version, customer_name, email, city, state,
-    saved_at::VARCHAR AS effective_start, ifnull(lead(saved_at) OVER successive, '9999-12-31')::VARCHAR AS effective_end,
+    saved_at::VARCHAR AS effective_start,
+    ifnull(lead(saved_at) OVER successive, '9999-12-31')::VARCHAR AS effective_end,
     lead(saved_at) OVER successive IS NULL AS is_current
 FROM openings
 WINDOW successive AS (PARTITION BY customer_id ORDER BY saved_at)

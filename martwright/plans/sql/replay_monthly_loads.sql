@@ -1,7 +1,8 @@
 -- uses: ranked_customers
 WITH winners AS (
     SELECT DISTINCT ON (as_of, customer_id) *, ifnull(saved_at, as_of) AS starts
-    FROM generate_series(TIMESTAMP '2023-05-01 12:00:00', TIMESTAMP '2024-04-01 12:00:00', INTERVAL 1 MONTH) AS runs(as_of)
+    FROM generate_series(TIMESTAMP '2023-05-01 12:00:00', TIMESTAMP '2024-04-01 12:00:00', INTERVAL 1 MONTH)
+        AS runs(as_of)
     JOIN ranked_customers ON arrival <= as_of AND ifnull(saved_at, as_of) >= as_of::DATE - 90
     ORDER BY standing
 ), openings AS (

@@ -44,7 +44,8 @@ def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     known = require_keys(parents, [key]).select(key).distinct()
     orphans = named.join(known, key, "left_anti").withColumn("spelling", normalize_code(key))
     spellings = known.select(normalize_code(key).alias("spelling")).distinct().withColumn("near_match", F.lit(True))
-    return lookup(orphans, spellings, "spelling", {"near_match": False}).drop("spelling").withColumnRenamed(key, "key_value")
+    matched = lookup(orphans, spellings, "spelling", {"near_match": False})
+    return matched.drop("spelling").withColumnRenamed(key, "key_value")
 
 
 def arrival_lags(feed: Feed, raw: DataFrame, windows: Sequence[int]) -> DataFrame:
@@ -55,7 +56,9 @@ def arrival_lags(feed: Feed, raw: DataFrame, windows: Sequence[int]) -> DataFram
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     lags = raw.select(F.datediff(ARRIVAL, feed.time()).alias("lag")).groupBy(lag).count()
-    missed = [F.struct(F.lit(days).alias("window_days"), rows_with(lag > days).alias("missed_rows")) for days in windows]
+    missed = [
+        F.struct(F.lit(days).alias("window_days"), rows_with(lag > days).alias("missed_rows")) for days in windows
+    ]
     totals = lags.agg(
         F.array(*missed).alias("missed"),
         rows_with(lag.isNotNull()).alias("dated_rows"),

@@ -45,4 +45,6 @@ def lookup_customer_versions(spark: SparkSession, data_dir: str, bounds: Bounds
     orders = latest_orders(ORDERS.read(spark, data_dir)).select("order_id", "customer_id", "order_date")
     history = read_input(spark, data_dir, LEGACY_CUSTOMERS).select("customer_id", "customer_sk", "state", START, END)
     matched = match_all_versions(orders, history, "customer_id", "order_date", bounds)
-    return matched.fillna({"customer_sk": UNKNOWN_KEY}).select("order_id", "customer_sk", "order_date", "state", "matches")
+    return matched.fillna({"customer_sk": UNKNOWN_KEY}).select(
+        "order_id", "customer_sk", "order_date", "state", "matches"
+    )

@@ -22,10 +22,14 @@ def first_failure(feed: Feed) -> Column:
     """
     checks = [("null_key", name, F.col(name).isNull()) for name in feed.identifiers]
     checks += [("bad_time", feed.time_column, feed.time().isNull())]
-    checks += [("bad_number", name, F.col(name).isNotNull() & feed.number(name).isNull()) for name in feed.number_columns]
+    checks += [
+        ("bad_number", name, F.col(name).isNotNull() & feed.number(name).isNull()) for name in feed.number_columns
+    ]
 
     def failure(reason: str, column: str) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(column).alias("column_name"), F.col(column).alias("raw_value"))
+        return F.struct(
+            F.lit(reason).alias("reason"), F.lit(column).alias("column_name"), F.col(column).alias("raw_value")
+        )
 
     return F.coalesce(*(F.when(fails, failure(reason, column)) for reason, column, fails in checks))
 

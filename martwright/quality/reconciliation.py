@@ -57,9 +57,9 @@ def line_fates(raw_lines: DataFrame, raw_orders: DataFrame, load: Load) -> DataF
     orders = look_back(typed_orders(load.visible(raw_orders)), "order_time", load.orders_since)
     clean_orders = orders.select("order_id").distinct().withColumn("has_order", F.lit(True))
     later_fate = F.when(F.col("has_order").isNull(), "no_order").when(F.col("line_id").isNull(), "no_line_id")
-    judged = lookup(pairs.withColumn("losers", F.when(fate.isNull(), F.col("rows") - 1)), clean_orders, "order_id")
+    winners = lookup(pairs.withColumn("losers", F.when(fate.isNull(), F.col("rows") - 1)), clean_orders, "order_id")
     line_ids = (
-        judged.withColumn("fate", F.coalesce(fate, later_fate))
+        winners.withColumn("fate", F.coalesce(fate, later_fate))
         .groupBy(fate, F.when(fate.isNull(), F.col("line_id")))
         .agg(F.sum("losers").alias("losers"), F.sum(F.col("rows") - or_zero(F.col("losers"))).alias("rows"))
     )

@@ -3,7 +3,8 @@ WITH windows AS (
     SELECT *, unnest([1, 7, 30, 60, 90]) AS window_days
     FROM (SELECT unnest(['bronze_products', 'bronze_customers', 'bronze_orders', 'bronze_order_items']) AS table_name)
 ), lags AS (
-    SELECT table_name, arrival, arrival::DATE - parsed::DATE AS days FROM feed_rows LEFT JOIN time_readings USING (raw_text)
+    SELECT table_name, arrival, arrival::DATE - parsed::DATE AS days
+    FROM feed_rows LEFT JOIN time_readings USING (raw_text)
 )
 SELECT
     table_name, window_days, count(days) AS dated_rows, count(arrival) - count(days) AS undated_rows,

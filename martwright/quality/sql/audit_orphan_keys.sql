@@ -1,6 +1,7 @@
 -- uses: feed_rows
 WITH children AS (
-    SELECT 'order_customer' AS link, 'bronze_customers' AS parent, customer_id AS key_value, ingested_at FROM bronze_orders
+    SELECT 'order_customer' AS link, 'bronze_customers' AS parent, customer_id AS key_value, ingested_at
+    FROM bronze_orders
     UNION ALL SELECT 'line_order', 'bronze_orders', order_id, ingested_at FROM bronze_order_items
     UNION ALL SELECT 'line_product', 'bronze_products', product_id, ingested_at FROM bronze_order_items
 )

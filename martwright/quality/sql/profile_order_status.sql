@@ -1,4 +1,6 @@
-SELECT (row_number() OVER (ORDER BY count(*) DESC, order_status NULLS FIRST))::INT AS place, order_status, count(*) AS row_count
+SELECT
+    (row_number() OVER (ORDER BY count(*) DESC, order_status NULLS FIRST))::INT AS place,
+    order_status, count(*) AS row_count
 FROM bronze_orders
 GROUP BY order_status
 QUALIFY place <= 10

@@ -9,7 +9,9 @@ WITH checked AS (
     SELECT 'bronze_customers', ingested_at, 1, ['customer_id', 'last_update_date'], [customer_id, last_update_date]
     FROM bronze_customers
     UNION ALL
-    SELECT 'bronze_orders', ingested_at, 1, ['order_id', 'order_date', 'total_amount'], [order_id, order_date, total_amount]
+    SELECT 'bronze_orders', ingested_at, 1,
+           ['order_id', 'order_date', 'total_amount'],
+           [order_id, order_date, total_amount]
     FROM bronze_orders
     UNION ALL
     SELECT 'bronze_order_items', ingested_at, 3,

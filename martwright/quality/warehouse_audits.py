@@ -64,7 +64,9 @@ def star_findings(warehouse: Warehouse) -> DataFrame:
         for column, (dimension, key) in FOREIGN_KEYS.items():
             used = value_counts(tables[fact], [column])
             unknown = or_zero(F.col(column)) == UNKNOWN_KEY
-            dangling = used.where(~unknown).join(tables[dimension].select(F.col(key).alias(column)), column, "left_anti")
+            dangling = used.where(~unknown).join(
+                tables[dimension].select(F.col(key).alias(column)), column, "left_anti"
+            )
             findings.append(_finding(fact, f"{column} resolves", "error", dangling))
             if dimension is not DIM_CALENDAR:
                 findings.append(_finding(fact, f"{column} is known", "notice", used.where(unknown)))
@@ -81,7 +83,9 @@ def stale_facts(warehouse: Warehouse) -> DataFrame:
 def missed_sales(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame, since: date | None) -> DataFrame:
     """Per order day from `since` on: the sales in the feeds, and those that the fact lacks or holds out of date."""
     orders = latest_orders(raw_orders).select("order_id", "order_date")
-    lines = require_keys(latest_lines(raw_lines), ["order_item_id"]).select("order_item_id", *LINE_KEY, line_net().alias("net"))
+    lines = require_keys(latest_lines(raw_lines), ["order_item_id"]).select(
+        "order_item_id", *LINE_KEY, line_net().alias("net")
+    )
     sold = latest_per_key(skew_join(lines, orders, ["order_id"]), ["order_item_id"], LINE_KEY)
     expected = look_back(sold, "order_date", since)
     stored = warehouse.read(FACT_SALES).select("order_item_id", "fk_tempo_sk", "revenue_net")
@@ -112,4 +116,6 @@ def audit_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales fact and measure what its look-back windows cost, to tell when a backfill is due."""
     warehouse = run_loads(spark, data_dir, SALES_STAR)
-    return missed_sales(warehouse, ORDERS.read(spark, data_dir), ORDER_ITEMS.read(spark, data_dir), FIRST_LOAD.facts_since)
+    return missed_sales(
+        warehouse, ORDERS.read(spark, data_dir), ORDER_ITEMS.read(spark, data_dir), FIRST_LOAD.facts_since
+    )

@@ -44,7 +44,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def open_session(name: str = "martwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
-    return configure(SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(
+        SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    )
 
 
 @contextmanager

@@ -17,12 +17,13 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._to_path(self / name))
+
     def names(self, inside: str = "") -> list[str]:
-        """The names in the folder or a subfolder; none if it does not exist."""
-        folder = self._to_path(self / inside)
-        if not self._system.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(folder)]
+        """The names in the folder or a subfolder."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._to_path(self / inside))]
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""

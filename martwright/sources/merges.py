@@ -138,7 +138,10 @@ def keep_newest_in(table: Table, source: DataFrame, order: Sequence[str]) -> Mer
 
     Sources can be merged in any order and any number of times with the same result.
     """
-    return merge_changes(table, newer_rows(_with_origin(table, table.read()), source, table.spec.key, order, [ORIGIN]))
+    key = list(table.spec.key)
+    # An outer join cannot broadcast its small side, but this one can, and then the table is only scanned.
+    named = table.read().join(source.select(*key), key, "left_semi")
+    return merge_changes(table, newer_rows(_with_origin(table, named), source, key, order, [ORIGIN]))
 
 
 def insert_into(table: Table, source: DataFrame, *, surrogate: str | None = None) -> Merge:

@@ -29,7 +29,7 @@ WHOLE_TABLE = 0
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A split by a non-null day or month number, so that the calendar bounds the number of partitions.
+    """A split by a non-null number, such as a day or a month, whose values do not multiply with the rows.
 
     `derive` computes the column if it is not one of the table's own. With `clustered`, rows are shuffled by
     partition before a write, which keeps every task from leaving a small file in every partition.
@@ -67,20 +67,34 @@ class Commit:
     notes: Mapping[str, int | str] = field(default_factory=dict)
 
 
+def _commit_name(version: int) -> str:
+    return f"commits/{version:08d}.json"
+
+
 class Table:
-    """A stored table as of the moment it was opened, plus whatever this object has written since."""
+    """A stored table as of the moment it was opened or reloaded, plus whatever this object has written since."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, namespace: str):
         """Open the table, creating it empty if it is absent, and bring its catalog entry up to date."""
         self.spark, self.spec = configure(spark), spec
         self.name = f"{namespace}.{spec.name}"
         self.folder = Folder(spark, path)
-        commits = [name for name in self.folder.names("commits") if name.endswith(".json")]
-        self.head = self._read_commit(max((int(name.removesuffix(".json")) for name in commits), default=0))
+        self.head = Commit()
         self._written: set[str] = set()
         self._column = spec.partitioning.column if spec.partitioning else None
         self._stored_columns = {**spec.columns, self._column: "int"} if self._column else spec.columns
         self._entry = CatalogEntry(spark, self.name, self._stored_columns, self._column, self.folder.make("empty"))
+        self.reload()
+
+    def reload(self) -> None:
+        """Move on to the latest commit, found by doubling steps so that a long history need not be listed."""
+        latest, step = self.version, 1
+        while step:
+            if self.folder.has(_commit_name(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        self.head = self.commit(latest)
         self._update_catalog()
 
     @property
@@ -189,11 +203,11 @@ class Table:
     def _read_commit(self, version: int) -> Commit:
         if version == 0:
             return Commit()
-        stored = json.loads(self.folder.read_text(f"commits/{version:08d}.json"))
+        stored = json.loads(self.folder.read_text(_commit_name(version)))
         return Commit(**stored | {"folders": {int(value): name for value, name in stored["folders"].items()}})
 
     def _publish(self, commit: Commit) -> None:
-        self.folder.write_text(f"commits/{commit.version:08d}.json", json.dumps(asdict(commit), sort_keys=True))
+        self.folder.write_text(_commit_name(commit.version), json.dumps(asdict(commit), sort_keys=True))
         self.head = commit
         self._update_catalog()
 

@@ -46,9 +46,11 @@ class Warehouse:
         return self.prefix + layer
 
     def table(self, spec: TableSpec) -> Table:
-        """A table, created empty if absent, so that first and later loads take the same path."""
+        """A table as it is stored now; created empty if absent, so that first and later loads take the same path."""
         with self._opening:
-            if spec not in self._tables:
+            if spec in self._tables:
+                self._tables[spec].reload()
+            else:
                 path = self.path(spec.layer, spec.name)
                 self._tables[spec] = Table(self.spark, spec, path, self.namespace(spec.layer))
             return self._tables[spec]

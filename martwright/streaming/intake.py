@@ -11,7 +11,7 @@ from martwright.sources.feeds import ARRIVAL, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from martwright.sources.merges import keep_newest_in
 from martwright.sources.tables import Partitioning, TableSpec
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.jobs import StreamJob, append_job, file_job, merge_job
+from martwright.streaming.jobs import ARRIVAL_DISORDER, StreamJob, append_job, file_job, merge_job
 from martwright.streaming.replay import DELIVERIES, Replay
 
 LANDED_LINES = TableSpec(
@@ -61,7 +61,7 @@ def feed_health_job(warehouse: Warehouse, streams: Mapping[Feed, DataFrame], lat
             ARRIVAL,
             F.col(feed.row_key).isNull().alias("has_no_key"),
             (F.col(ARRIVAL) > feed.time() + F.make_dt_interval(F.lit(late_after_days))).alias("is_late"),
-        ).withWatermark(ARRIVAL, "1 hour")
+        ).withWatermark(ARRIVAL, ARRIVAL_DISORDER)
 
     counts = (
         union_all(observed(feed, raw) for feed, raw in streams.items())

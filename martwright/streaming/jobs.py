@@ -13,6 +13,9 @@ from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.tables import Partitioning, Table, TableSpec
 from martwright.sources.warehouse import Warehouse
 
+# How far a row's arrival stamp may lag behind those already seen, in jobs that keep a watermark.
+ARRIVAL_DISORDER = "1 hour"
+
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 # State lives in RocksDB, off the heap, and is saved with the job's progress, so any executor can take it over.
@@ -82,7 +85,10 @@ def merge_job(
 
 
 def append_job(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rows: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
     """Append each batch, after `finish`, as a partition of its own, which a repeated batch simply replaces."""
     by_batch = replace(spec, columns=spec.columns | {"batch": "int"}, partitioning=Partitioning("batch"))

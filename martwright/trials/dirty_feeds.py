@@ -64,7 +64,9 @@ def dirty_customers(customer: DataFrame, orders: DataFrame) -> DataFrame:
     """A customer feed with blanks, state variants and unreadable times. Some customers move on an order's day."""
     pick, nation = Picker(F.col("c_custkey")), F.col("c_nationkey")
     late_orders = orders.where(F.col("o_orderdate") > F.lit(date(2001, 7, 1)))
-    last_orders = late_orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(F.max("o_orderdate").alias("last_order"))
+    last_orders = late_orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
+        F.max("o_orderdate").alias("last_order")
+    )
 
     email = F.concat(F.replace("c_name", F.lit("#")), F.lit("@example.org"))
     code = Picker(nation).one_of(STATES)
@@ -99,7 +101,9 @@ def dirty_orders(orders: DataFrame) -> DataFrame:
             "order_id": _natural_key("O", "o_orderkey"),
             "customer_id": spoil(_natural_key("C", "o_custkey"), pick.every(20, 0)),
             "order_date": spoil(pick.time_text(F.col("o_orderdate")), pick.every(101, 0), "n/a"),
-            "order_status": spoil(spoil(status, pick.every(12, 1), F.upper(status)), pick.every(12, 2), F.initcap(status)),
+            "order_status": spoil(
+                spoil(status, pick.every(12, 1), F.upper(status)), pick.every(12, 2), F.initcap(status)
+            ),
             "total_amount": amount_text(F.col("o_totalprice"), pick.every(7, 0)),
         }
     )

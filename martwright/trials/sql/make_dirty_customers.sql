@@ -8,7 +8,8 @@ WITH copies AS (
 ), placed AS (
     SELECT
         *, revision = 1 AND k % 50 IN (0, 10, 20) AS moved,
-        ['SP', 'RJ', 'MG', 'PR', 'RS', 'SC', 'BA', 'PE', 'CE', 'DF'][(c_nationkey % 10 + 10 + moved::INT) % 10 + 1] AS code
+        (c_nationkey % 10 + 10 + moved::INT) % 10 AS entry,
+        ['SP', 'RJ', 'MG', 'PR', 'RS', 'SC', 'BA', 'PE', 'CE', 'DF'][entry + 1] AS code
     FROM copies
     WHERE revision = 0 OR k % 10 = 0
 )

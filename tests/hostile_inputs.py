@@ -89,7 +89,11 @@ class Generator(random.Random):
         end = self.choice((self.moment(), utc("9999-12-31")))
         start = self.choice((self.moment(), utc("2019-06-01"), utc("2023-07-01 00:00:00.000001")))
         validity = {"effective_start": start, "effective_end": end, "is_current": self.random() < 0.5}
-        stored = {"customer_sk": key, "customer_id": self.key("C", 36) or "", "row_hash": self.choice((None, None, "0" * 64))}
+        stored = {
+            "customer_sk": key,
+            "customer_id": self.key("C", 36) or "",
+            "row_hash": self.choice((None, None, "0" * 64)),
+        }
         return stored | self.person() | validity
 
     def inherited_product(self, number):
@@ -106,9 +110,15 @@ class Generator(random.Random):
             for _ in keys
         ]
         return {
-            "part": [{"p_partkey": k, "p_brand": "B", "p_size": k % 3 or None, "p_retailprice": self.double()} for k in keys],
+            "part": [
+                {"p_partkey": k, "p_brand": "B", "p_size": k % 3 or None, "p_retailprice": self.double()} for k in keys
+            ],
             "customer": [
-                {"c_custkey": k, "c_name": self.choice(("Customer#1", None)), "c_nationkey": self.choice((0, 9, -3, None))}
+                {
+                    "c_custkey": k,
+                    "c_name": self.choice(("Customer#1", None)),
+                    "c_nationkey": self.choice((0, 9, -3, None)),
+                }
                 for k in keys
             ],
             "orders": [

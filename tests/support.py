@@ -22,10 +22,14 @@ def _feed(names):
 
 
 SCHEMAS = {
-    "bronze_products": _feed("product_id product_name category subcategory brand cost_price list_price is_active last_update"),
+    "bronze_products": _feed(
+        "product_id product_name category subcategory brand cost_price list_price is_active last_update"
+    ),
     "bronze_customers": _feed("customer_id customer_name email city state last_update_date"),
     "bronze_orders": _feed("order_id customer_id order_date order_status total_amount"),
-    "bronze_order_items": _feed("order_item_id order_id product_id quantity unit_price discount_amount promotion_id updated_at"),
+    "bronze_order_items": _feed(
+        "order_item_id order_id product_id quantity unit_price discount_amount promotion_id updated_at"
+    ),
     "legacy_customer_scd": {"customer_sk": pa.int64()}
     | _texts("customer_id customer_name email city state")
     | {"effective_start": MOMENT, "effective_end": MOMENT, "is_current": pa.bool_(), "row_hash": pa.string()},
@@ -34,7 +38,8 @@ SCHEMAS = {
     | {"cost_price": MONEY, "list_price": MONEY, "is_active": pa.string()}
     | {"last_update": MOMENT, "row_hash": pa.string()},
     "state_names": _texts("state_code state_name"),
-    "part": {"p_partkey": pa.int64(), "p_size": pa.int32(), "p_retailprice": pa.float64()} | _texts("p_name p_brand p_type"),
+    "part": {"p_partkey": pa.int64(), "p_size": pa.int32(), "p_retailprice": pa.float64()}
+    | _texts("p_name p_brand p_type"),
     "customer": {"c_custkey": pa.int64(), "c_name": pa.string(), "c_nationkey": pa.int32()},
     "orders": dict.fromkeys(("o_orderkey", "o_custkey"), pa.int64())
     | {"o_totalprice": pa.float64(), "o_orderdate": pa.timestamp("us")},
@@ -57,12 +62,24 @@ def write_inputs(folder, **tables):
 
 
 def order(order_id, day, arrived=None, **columns):
-    row = {"order_id": order_id, "customer_id": "C1", "order_date": day, "order_status": "shipped", "total_amount": "10"}
+    row = {
+        "order_id": order_id,
+        "customer_id": "C1",
+        "order_date": day,
+        "order_status": "shipped",
+        "total_amount": "10",
+    }
     return row | {"ingested_at": utc(arrived or day)} | columns
 
 
 def line(order_item_id, order_id, day, arrived=None, **columns):
-    row = {"order_item_id": order_item_id, "order_id": order_id, "product_id": "P1", "quantity": "1", "unit_price": "10"}
+    row = {
+        "order_item_id": order_item_id,
+        "order_id": order_id,
+        "product_id": "P1",
+        "quantity": "1",
+        "unit_price": "10",
+    }
     return row | {"updated_at": day, "ingested_at": utc(arrived or day)} | columns
 
 

@@ -6,7 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from martwright.analytics.estimates import WATCHED_KEYS, approx_distinct_buyers, approx_hot_keys, approx_order_value_quantiles
+from martwright.analytics.estimates import (
+    WATCHED_KEYS,
+    approx_distinct_buyers,
+    approx_hot_keys,
+    approx_order_value_quantiles,
+)
 from martwright.crosscheck import duckdb_sql
 from martwright.operators.sketches import heavy_hitters
 from tests.support import duck, order, rows_of
@@ -71,6 +76,6 @@ def test_hot_keys_are_all_found_and_well_counted(spark, data_dir):
 
 
 def test_hot_keys_at_the_threshold_among_far_more_values_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 200 = 0 THEN 'hot' WHEN id % 200 = 1 THEN NULL WHEN id % 252 = 2 THEN 'warm' ELSE string(id) END"
+    key = "CASE id % 200 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE if(id % 252 = 2, 'warm', string(id)) END"
     found = rows_of(heavy_hitters(spark.range(0, 1_000_000, 1, 70).selectExpr(f"{key} AS key"), "key", 0.005))
     assert found == [(value, pytest.approx(5000, abs=500), 1_000_000) for value in (None, "hot")]

@@ -68,7 +68,9 @@ def test_numbers_are_rounded_half_away_from_zero(spark, values):
 
 
 def test_normalising_text(spark):
-    assert evaluate(spark, text.normalize_code, [" sp ", "São Paulo", "\tsp", None]) == ["SP", "SÃO PAULO", "\tSP", None]
+    assert evaluate(
+        spark, text.normalize_code, [" sp ", "São Paulo", "\tsp", None]
+    ) == ["SP", "SÃO PAULO", "\tSP", None]
     assert evaluate(spark, text.normalize_email, [" A@B.TEST"]) == [" a@b.test"]
     assert evaluate(spark, text.normalize_flag, ["yes ", "1"]) == ["YES ", "1"]
     assert evaluate(spark, text.read_flag, [" YES ", "0", "False", "y", None]) == [True, False, False, None, None]
@@ -80,7 +82,9 @@ def test_folding_drops_accents_however_they_are_encoded(spark):
 
 
 def test_labels_are_null_outside_their_list(spark):
-    assert evaluate(spark, lambda value: text.label(value, "ab", 1), [0, 1, 2, 3, None], "int") == [None, "a", "b", None, None]
+    assert evaluate(
+        spark, lambda value: text.label(value, "ab", 1), [0, 1, 2, 3, None], "int"
+    ) == [None, "a", "b", None, None]
 
 
 def test_date_keys_give_their_days_back(spark):
@@ -124,9 +128,12 @@ def test_the_hash_recipe_is_fixed(spark):
 
 def test_each_type_has_its_own_text_in_a_hash(spark):
     rows = spark.createDataFrame(
-        [(None, None, None, None, utc("2001-07-10 01:02:03.9"))], "a bigint, b decimal(37,4), c boolean, d date, e timestamp"
+        [(None, None, None, None, utc("2001-07-10 01:02:03.9"))],
+        "a bigint, b decimal(37,4), c boolean, d date, e timestamp",
     )
-    assert with_row_hash(rows, rows.columns).first().row_hash == sha256(b"0||0.0000||false||||2001-07-10 01:02:03").hexdigest()
+    assert with_row_hash(rows, rows.columns).first().row_hash == sha256(
+        b"0||0.0000||false||||2001-07-10 01:02:03"
+    ).hexdigest()
 
 
 def test_filling_keeps_stored_hashes_and_accepts_a_missing_column(spark):

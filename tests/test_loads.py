@@ -12,10 +12,18 @@ from martwright.plans.loads import load_orders_clean
 from martwright.plans.refresh import run_loads
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD, Load
 from martwright.quality.quarantine import ACCEPTED, QUARANTINED, quarantine_bronze_rows
-from martwright.sources.feeds import CUSTOMERS, FEEDS, LEGACY_CUSTOMERS, LEGACY_PRODUCTS, ORDER_ITEMS, ORDERS, read_input
+from martwright.sources.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    LEGACY_CUSTOMERS,
+    LEGACY_PRODUCTS,
+    ORDER_ITEMS,
+    ORDERS,
+    read_input,
+)
 from martwright.sources.merges import fill_stored_hashes, insert_into, merge_changes
 from martwright.trials.sampling import sample_customer_slice
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import assert_same_rows, line, order, rows_of, utc
 
 
 def test_landing_twice_stores_each_feed_exactly(spark, warehouse, hostile_dir, capsys):
@@ -40,6 +48,18 @@ def test_incremental_landing_holds_what_the_load_sees_and_pruning_loses_nothing(
     assert len(old_month) == 1
 
 
+def test_an_order_redated_into_the_window_takes_its_old_lines_along(spark, inputs):
+    days = [f"2023-{month:02d}-05" for month in range(1, 7)]
+    data_dir = inputs(
+        bronze_orders=[*(order(day, day) for day in days), order(days[0], "2024-03-01"), order("new", "2024-03-02")],
+        bronze_order_items=[*(line(day, day, day) for day in days), line("new", "new", "2024-03-02")],
+    )
+    first = Load(FIRST_LOAD.as_of, order_days=None, fact_days=None)
+    facts = run_loads(spark, data_dir, layout.SALES_STAR, [first, LAST_LOAD]).read(layout.FACT_SALES)
+    unmoved = {day: int(day.replace("-", "")) for day in days}
+    assert rows_of(facts, "order_id", "fk_tempo_sk") == sorted((unmoved | {days[0]: 20240301, "new": 20240302}).items())
+
+
 def test_windows_start_whole_days_before_the_load():
     assert (LAST_LOAD.orders_since, LAST_LOAD.customers_since) == (date(2024, 2, 1), date(2024, 1, 2))
     assert Load.backfill(LAST_LOAD.as_of).facts_since is None

@@ -22,7 +22,12 @@ def test_only_null_keys_are_dropped(spark):
 
 
 def test_a_window_starts_at_midnight_and_has_no_end(spark):
-    times = {"before": utc("2001-06-01 23:59:59"), "edge": utc("2001-06-02"), "ahead": utc("2031-09-01"), "undated": None}
+    times = {
+        "before": utc("2001-06-01 23:59:59"),
+        "edge": utc("2001-06-02"),
+        "ahead": utc("2031-09-01"),
+        "undated": None,
+    }
     rows = spark.createDataFrame(times.items(), "name string, time timestamp")
 
     def kept(since, **options):
@@ -44,7 +49,8 @@ def test_an_upsert_replaces_only_where_the_hash_is_null_or_differs(spark):
     target = spark.createDataFrame([("A", 1, "a"), ("B", 1, "b"), ("C", 1, "c"), ("D", 1, None)], HASHED)
     source = spark.createDataFrame([("A", 2, "a"), ("B", 2, "x"), ("D", 2, "d"), ("E", 2, "e")], HASHED)
     assert dict(rows_of(upsert(target, source, ["key"]), "key", "value")) == {"A": 1, "B": 2, "C": 1, "D": 2, "E": 2}
-    assert rows_of(change_images(target, changed_rows(target, source, ["key"]), ["key"]), "key", "value", "change_type") == [
+    images = change_images(target, changed_rows(target, source, ["key"]), ["key"])
+    assert rows_of(images, "key", "value", "change_type") == [
         ("B", 1, "update_before"),
         ("B", 2, "update_after"),
         ("D", 1, "update_before"),
@@ -76,15 +82,21 @@ def test_a_source_that_repeats_a_key_is_refused(spark, merge):
 
 
 def test_only_greater_rows_are_newer(spark):
-    target = spark.createDataFrame([("equal", 1), ("greater", 1), ("less", 1), ("was null", None)], "key string, time int")
-    source = spark.createDataFrame([("equal", 1), ("greater", 2), ("less", None), ("was null", 0), ("new", None)], target.schema)
+    target = spark.createDataFrame(
+        [("equal", 1), ("greater", 1), ("less", 1), ("was null", None)], "key string, time int"
+    )
+    source = spark.createDataFrame(
+        [("equal", 1), ("greater", 2), ("less", None), ("was null", 0), ("new", None)], target.schema
+    )
     changes = newer_rows(target, source, ["key"], ["time"])
     assert dict(rows_of(changes, "key", "_action")) == {"greater": "update", "was null": "update", "new": "insert"}
 
 
 def test_a_history_follows_hashes_and_not_times(spark):
     def load(history, state, day):
-        source = spark.createDataFrame([("C1", state, utc(day))], "key string, row_hash string, effective_start timestamp")
+        source = spark.createDataFrame(
+            [("C1", state, utc(day))], "key string, row_hash string, effective_start timestamp"
+        )
         return materialize(apply_to_history(history, source, "key", "sk"))
 
     empty = spark.createDataFrame([], f"{HISTORY}, is_current boolean")

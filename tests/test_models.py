@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, and must not depend on it."""
+"""Models are scored on data that they did not learn from, and must not depend on it."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -49,10 +49,13 @@ def test_segments_are_tight_and_each_customer_is_in_its_nearest(spark, supplied)
 def test_loss_scores_rank_new_orders_and_are_calibrated(spark, supplied):
     scores = predict_order_loss(spark, supplied).toPandas()
     lost = "(order_status IN ('CANCELLED', 'RETURNED')) IS TRUE"
-    expected = exact(supplied, "sales_detail", f"SELECT DISTINCT order_id, {lost} FROM result WHERE order_date >= '{MARCH}'")
+    expected = exact(
+        supplied, "sales_detail", f"SELECT DISTINCT order_id, {lost} FROM result WHERE order_date >= '{MARCH}'"
+    )
     assert_same_rows(list(zip(scores.order_id, scores.lost, strict=True)), expected)
     positives, negatives = scores.lost.sum(), (~scores.lost).sum()
-    area = (scores.loss_probability.rank()[scores.lost].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    rank_sum = scores.loss_probability.rank()[scores.lost].sum()
+    area = (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
     assert area >= 0.65
     assert scores.loss_probability.mean() == pytest.approx(scores.lost.mean(), abs=0.04)
 
@@ -62,7 +65,9 @@ def test_loss_scores_ignore_the_statuses_of_the_scored_orders(spark, hostile_dir
     all_returned = F.when(F.col("order_date") >= F.lit(MARCH), "RETURNED").otherwise(F.col("order_status"))
     scores = rows_of(loss_probabilities(sales, MARCH).drop("lost"))
     assert scores and all(0 <= probability <= 1 for _, probability in scores)
-    assert_same_rows(rows_of(loss_probabilities(sales.withColumn("order_status", all_returned), MARCH).drop("lost")), scores)
+    assert_same_rows(
+        rows_of(loss_probabilities(sales.withColumn("order_status", all_returned), MARCH).drop("lost")), scores
+    )
 
 
 def test_the_forecast_beats_the_baseline(spark, supplied):
@@ -73,7 +78,12 @@ def test_the_forecast_beats_the_baseline(spark, supplied):
     assert_same_rows(
         [(category, (day - FORECAST_START).days, actual, baseline) for category, day, actual, baseline, _ in result],
         [
-            (category, offset, demand.get((category, offset), 0), sum(demand.get((category, -n), 0) for n in range(1, 29)) / 28)
+            (
+                category,
+                offset,
+                demand.get((category, offset), 0),
+                sum(demand.get((category, -n), 0) for n in range(1, 29)) / 28,
+            )
             for category in known
             for offset in range(14)
         ],
@@ -114,7 +124,9 @@ def test_suggestions_beat_the_most_popular_products(spark, supplied):
     buyers = Counter(product_id for owned in earlier.values() for product_id in owned)
     popular = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
     hits = sum(not later[customer_id].isdisjoint(suggested[customer_id]) for customer_id in earlier)
-    plain = {customer_id: [each for each in popular if each not in owned][:10] for customer_id, owned in earlier.items()}
+    plain = {
+        customer_id: [each for each in popular if each not in owned][:10] for customer_id, owned in earlier.items()
+    }
     assert hits > sum(not later[customer_id].isdisjoint(plain[customer_id]) for customer_id in earlier)
 
 
@@ -132,7 +144,9 @@ def test_most_held_out_subcategories_are_recovered_without_being_seen(spark, sup
         SELECT product_id, if(subcategory <> '', 'test', 'missing') AS role FROM result
         WHERE role = 'missing' OR sha256(product_id) < '3'
     """
-    assert_same_rows(rows_of(result.dropna(subset="predicted"), "product_id", "role"), exact(supplied, "latest_products", statement))
+    assert_same_rows(
+        rows_of(result.dropna(subset="predicted"), "product_id", "role"), exact(supplied, "latest_products", statement)
+    )
 
     hidden = F.when(role() == "test", "hidden").otherwise(F.col("subcategory"))
     blind = predicted_subcategories(latest_products(PRODUCTS.read(spark, supplied)).withColumn("subcategory", hidden))

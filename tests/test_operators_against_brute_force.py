@@ -34,7 +34,8 @@ def test_running_values(spark, dice, either_way):
     rows = [(dice.choice(keys), time, dice.choice([None, *range(-3, 9)])) for time in range(200)]
     rows += [("all null", time, None) for time in range(60)] + [("alone", 0, 1)]
     value = F.col("value")
-    found = sequences.Sequences.of(spark.createDataFrame(rows, "key string, time int, value int"), ["key"], ["time"]).add(
+    frame = spark.createDataFrame(rows, "key string, time int, value int")
+    found = sequences.Sequences.of(frame, ["key"], ["time"]).add(
         place=sequences.row_number(),
         previous=sequences.previous(value),
         sum_before=sequences.sum_before(value),
@@ -81,7 +82,9 @@ def test_medians_and_rank_scores(spark, dice, either_way):
 def test_lookups_in_a_history_with_gaps_overlaps_and_backward_intervals(spark, dice, bounds):
     first = utc("2024-01-01")
     starts = [first + timedelta(hours=dice.randrange(24 * 30)) for _ in range(60)]
-    versions = [(dice.choice("aab"), sk, at, at + timedelta(hours=dice.randrange(-30, 70))) for sk, at in enumerate(starts)]
+    versions = [
+        (dice.choice("aab"), sk, at, at + timedelta(hours=dice.randrange(-30, 70))) for sk, at in enumerate(starts)
+    ]
     probes = [(key, date(2023, 12, 30) + timedelta(day)) for key in ("a", "a", "b", "c", None) for day in range(36)]
     history = spark.createDataFrame(versions, "key string, sk int, effective_start timestamp, effective_end timestamp")
     rows = spark.createDataFrame(probes, "key string, day date")
@@ -141,7 +144,9 @@ def test_itemsets_wherever_small_baskets_end(spark, dice, small_basket):
     by_size = defaultdict(list)
     for items, count in support.items():
         if count >= 7 and len(items) > 1:
-            by_size[len(items)].append(("".join(items), count, count / 70 / prod(support[item,] / 70 for item in items)))
+            by_size[len(items)].append(
+                ("".join(items), count, count / 70 / prod(support[item,] / 70 for item in items))
+            )
     assert set(by_size) == {2, 3, 4}
 
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]

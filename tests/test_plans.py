@@ -18,7 +18,9 @@ from tests.support import final_plan
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, as_if_large):
-    facts = spark.range(0, 120_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS payload")
+    facts = spark.range(0, 120_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS payload"
+    )
     dimension = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).agg(F.max("id").alias("value"))
     small_tasks = {
         "spark.sql.shuffle.partitions": "32",
@@ -26,7 +28,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, as_i
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with overridden(spark, small_tasks):
-        per_task = lookup(facts, dimension, "key").groupBy(F.spark_partition_id()).agg(F.count("value"), F.max("payload"))
+        per_task = lookup(facts, dimension, "key").groupBy(F.spark_partition_id()).agg(
+            F.count("value"), F.max("payload")
+        )
         assert "skew=true" in final_plan(per_task)
         sizes = [row[1] for row in per_task.collect()]
     assert sum(sizes) == 120_000 and max(sizes) < 12_000
@@ -39,12 +43,16 @@ def test_join_keys_of_different_types_are_refused(spark):
 
 def test_the_best_of_a_group_are_picked_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", final_plan(top_per_group(rows, ["group"], [F.desc("id")], 10)))
+    assert re.search(
+        r"WindowGroupLimit .*, 10, Partial", final_plan(top_per_group(rows, ["group"], [F.desc("id")], 10))
+    )
 
 
 def test_a_load_filters_in_the_scan_and_deduplicates_before_its_only_shuffle(spark, hostile_dir):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(staging.latest_orders(FIRST_LOAD.visible(ORDERS.read(spark, hostile_dir)), date(2023, 12, 17)))
+        plan = final_plan(
+            staging.latest_orders(FIRST_LOAD.visible(ORDERS.read(spark, hostile_dir)), date(2023, 12, 17))
+        )
     assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(ingested_at", plan)
     assert plan.count("Exchange") == 1 and "partial_max" in plan
 
@@ -54,7 +62,9 @@ def test_a_profile_reads_only_its_column(spark, hostile_dir):
 
 
 def test_sales_are_assembled_without_broadcasts_cross_joins_or_python(spark, hostile_dir, as_if_large):
-    assert not re.search("Broadcast|Cartesian|NestedLoop|Python", final_plan(read_categorized_sales(spark, hostile_dir)))
+    assert not re.search(
+        "Broadcast|Cartesian|NestedLoop|Python", final_plan(read_categorized_sales(spark, hostile_dir))
+    )
 
 
 def test_jobs_that_run_together_all_finish_before_a_failure_is_raised(spark):

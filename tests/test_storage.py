@@ -65,17 +65,29 @@ def test_a_merge_rewrites_only_affected_partitions_and_drops_emptied_ones(wareho
     untouched = {file: file.stat().st_mtime_ns for file in local(table.folder / table.head.folders[1]).iterdir()}
 
     merge = upsert_into(table, frame(("stays", 1, "x"), ("leaves", 4, "y"), ("changes", 3, "y"), ("new", 4, "y")))
-    assert in_sql(table) == [("bystander", 3, "x"), ("changes", 3, "y"), ("leaves", 4, "y"), ("new", 4, "y"), ("stays", 1, "x")]
+    assert in_sql(table) == [
+        ("bystander", 3, "x"),
+        ("changes", 3, "y"),
+        ("leaves", 4, "y"),
+        ("new", 4, "y"),
+        ("stays", 1, "x"),
+    ]
     assert rows_of(merge_report([merge])) == [("by_day", 1, 2, 5)]
     assert rows_of(warehouse.spark.sql(f"SHOW PARTITIONS {table.name}")) == [("day=1",), ("day=3",), ("day=4",)]
-    assert {file: file.stat().st_mtime_ns for file in local(table.folder / table.head.folders[1]).iterdir()} == untouched
+    assert {
+        file: file.stat().st_mtime_ns for file in local(table.folder / table.head.folders[1]).iterdir()
+    } == untouched
 
 
 def test_a_row_can_move_out_of_a_partition_older_than_the_window(warehouse, frame):
     table = warehouse.table(BY_DAY)
     upsert_into(table, frame(("old", 1, "x"), ("moves", 1, "x"), ("recent", 5, "x")))
     merge = upsert_into(table, frame(("moves", 6, "y"), ("recent", 5, "x")), first_partition=5)
-    assert rows_of(merge.outcome(), "key", "day", "_action") == [("moves", 6, "update"), ("old", 1, None), ("recent", 5, None)]
+    assert rows_of(merge.outcome(), "key", "day", "_action") == [
+        ("moves", 6, "update"),
+        ("old", 1, None),
+        ("recent", 5, None),
+    ]
 
 
 @either_layout
@@ -117,6 +129,13 @@ def test_the_second_of_two_writers_fails(warehouse, frame):
     assert in_sql(warehouse.reopened().table(PLAIN)) == [("first", 1, "x")]
 
 
+def test_a_long_lived_warehouse_sees_what_others_have_stored(warehouse, frame):
+    assert rows_of(warehouse.read(PLAIN)) == []
+    for day in range(6):
+        warehouse.reopened().store(PLAIN, frame(("a", day, "x")))
+    assert rows_of(warehouse.read(PLAIN)) == in_sql(warehouse.table(PLAIN)) == [("a", 5, "x")]
+
+
 def test_a_catalog_name_of_another_warehouse_is_refused(spark, warehouse, tmp_path):
     warehouse.table(PLAIN)
     with pytest.raises(ValueError, match="stored somewhere else"):
@@ -171,7 +190,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark
 
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert scratch_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)) == "hdfs:/work"
+    assert scratch_root(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)
+    ) == "hdfs:/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
 

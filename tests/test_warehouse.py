@@ -23,7 +23,11 @@ from tests.support import customer, line, order, product, rows_of, write_inputs
 def shop(tmp_path_factory):
     return write_inputs(
         tmp_path_factory.mktemp("shop"),
-        bronze_products=[product("P1", "2023-01-01"), product("P1", "2024-03-01", list_price="3"), product("P0", "2024-03-01")],
+        bronze_products=[
+            product("P1", "2023-01-01"),
+            product("P1", "2024-03-01", list_price="3"),
+            product("P0", "2024-03-01"),
+        ],
         bronze_customers=[
             customer("C1", "sp ", "2024-01-05"),
             customer("C1", "RJ", "2024-03-10 15:00:00"),
@@ -75,7 +79,15 @@ def versions_of(warehouse, fact):
 
 
 def test_a_sale_gets_one_version_and_on_the_day_of_a_change_the_new_one(loaded):
-    assert versions_of(loaded, layout.FACT_SALES) == {"L1": 1, "L2": None, "L3": 1, "L3b": 1, "L4": 1, "L5": 2, "L6": None}
+    assert versions_of(loaded, layout.FACT_SALES) == {
+        "L1": 1,
+        "L2": None,
+        "L3": 1,
+        "L3b": 1,
+        "L4": 1,
+        "L5": 2,
+        "L6": None,
+    }
 
 
 def test_the_current_fact_follows_the_customer_only_for_restated_sales(loaded):
@@ -84,7 +96,9 @@ def test_the_current_fact_follows_the_customer_only_for_restated_sales(loaded):
 
 
 def test_a_changed_product_keeps_its_key(loaded):
-    assert rows_of(loaded.read(layout.DIM_PRODUCT), "product_sk", "nk_product_id", "list_price") == [(1, "P1", 3), (2, "P0", 2)]
+    assert rows_of(
+        loaded.read(layout.DIM_PRODUCT), "product_sk", "nk_product_id", "list_price"
+    ) == [(1, "P1", 3), (2, "P0", 2)]
 
 
 def test_the_unknown_customer_is_added_once(loaded):
@@ -151,7 +165,9 @@ def test_repairing_damaging_and_rebuilding(spark, loaded, shop):
     warehouse, _ = refreshed(spark, shop)
     hashes = set(rows_of(warehouse.read(layout.FACT_SALES), "order_item_id", "row_hash"))
     assert rows_of(rekey_sales(warehouse)) == [("L2", 20240111, "late", 1, False, 10)]
-    assert [key for key, _ in set(rows_of(warehouse.read(layout.FACT_SALES), "order_item_id", "row_hash")) - hashes] == ["L2"]
+    assert [
+        key for key, _ in set(rows_of(warehouse.read(layout.FACT_SALES), "order_item_id", "row_hash")) - hashes
+    ] == ["L2"]
     assert rows_of(control_totals(warehouse)) == rows_of(control_totals(loaded))
     assert rekey_sales(warehouse).isEmpty()
 
