@@ -1,8 +1,11 @@
 """All sales ever made, deduplicated straight from the feeds, and their totals by time, category and promotion."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
@@ -83,38 +86,55 @@ def status_split(sales: DataFrame) -> DataFrame:
     )
 
 
-def _roll_up(
-    rows: DataFrame, within: Sequence[str], hierarchy: Sequence[str], level: str, sums: Sequence[str]
-) -> DataFrame:
-    """Add up at every depth of a hierarchy, from 0 for none of its columns, inside fixed groups."""
-    groupings = [[*within, *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
-    depth = len(hierarchy) - sum(F.grouping(name) for name in hierarchy)
-    return rows.groupingSets(groupings, *within, *hierarchy).agg(
-        depth.alias(level), *(F.sum(name).alias(name) for name in sums)
-    )
+def _add_up(rows: DataFrame, groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _first_of(owner: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    """1 on an owner's first row in each group and 0 on the others, so that a sum counts distinct owners.
+
+    `order` must start with the group's columns. Marks that share an order share a sort.
+    """
+    window = Window.partitionBy(owner).orderBy(*order)
+    continues = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in (owner, *group)))
+    return (~continues & F.col(owner).isNotNull()).cast("int")
 
 
 def rollup(sales: DataFrame) -> DataFrame:
     """Lines, orders, buyers, units and revenue at every pair of a calendar level and a product level.
 
-    Counting distinct orders and buyers in one go would copy each line 36 times. An order has a single day and
-    customer, so lines are folded into orders first, orders into customers next, and the customers counted last.
+    Grouping sets with two distinct counts would copy each line 36 times. Instead each order and customer is
+    marked once per level, which makes its count a plain sum, and only the finest totals are copied. Both are
+    added up per month and subcategory before they are marked, so no window is larger than the result.
     """
-    sums = ["line_count", "units", "revenue_net"]
-    calendar = dict(
-        zip(TIME_LEVELS, (F.year("order_date"), F.quarter("order_date"), F.month("order_date")), strict=True)
-    )
+    cell, sums = [*TIME_LEVELS, *PRODUCT_LEVELS], ["line_count", "units", "revenue_net"]
+    levels = list(product(range(len(TIME_LEVELS) + 1), range(len(PRODUCT_LEVELS) + 1)))
+    calendar = {"ano": F.year("order_date"), "trimestre": F.quarter("order_date"), "mes": F.month("order_date")}
     lines = sales.withColumns(calendar | {"line_count": F.lit(1), "units": F.col("quantity")})
-    orders = _roll_up(lines, ["order_id", "customer_id", *TIME_LEVELS], PRODUCT_LEVELS, "product_level", sums)
 
-    sums.append("order_count")
-    products = ["product_level", *PRODUCT_LEVELS]
-    customers = _roll_up(
-        orders.withColumn("order_count", F.lit(1)), ["customer_id", *products], TIME_LEVELS, "time_level", sums
-    )
-    return customers.groupBy("time_level", *TIME_LEVELS, *products).agg(
-        F.count("customer_id").alias("buyers"), *(F.sum(name).alias(name) for name in sums)
-    )
+    order_marks, buyer_marks = {}, {}
+    for time_level, product_level in levels:
+        period, products = TIME_LEVELS[:time_level], PRODUCT_LEVELS[:product_level]
+        order_marks[f"orders_{product_level}"] = _first_of("order_id", products, PRODUCT_LEVELS)
+        buyer_marks[f"buyers_{time_level}_{product_level}"] = _first_of(
+            "customer_id", products + period, products + TIME_LEVELS
+        )
+    orders = _add_up(lines, ["order_id", "customer_id", *cell], sums).withColumns(order_marks)
+    customers = _add_up(orders, ["customer_id", *cell], [*sums, *order_marks]).withColumns(buyer_marks)
+    cells = _add_up(customers, cell, [*sums, *order_marks, *buyer_marks])
+
+    def at_level(time_level: int, product_level: int) -> Column:
+        kept = TIME_LEVELS[:time_level] + PRODUCT_LEVELS[:product_level]
+        return F.struct(
+            F.lit(time_level).alias("time_level"),
+            F.lit(product_level).alias("product_level"),
+            *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in cell),
+            F.col(f"orders_{product_level}").alias("order_count"),
+            F.col(f"buyers_{time_level}_{product_level}").alias("buyers"),
+        )
+
+    copies = cells.select(F.inline(F.array(*(at_level(*level) for level in levels))), *sums)
+    return _add_up(copies, ["time_level", "product_level", *cell], [*sums, "order_count", "buyers"])
 
 
 def promotion_totals(lines: DataFrame) -> DataFrame:

@@ -29,16 +29,19 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session. Every reader of this package calls it."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
-    if spark.conf.get(_LISTING_TASKS, None) is None:
+    """Apply the required settings, and some defaults where nothing is set. Every reader of this package calls it."""
+    defaults = {
+        # A hot key compresses so well that Spark's own thresholds would leave tens of millions of rows to one task.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         # Left alone, Spark starts one task per partition folder just to list it.
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 

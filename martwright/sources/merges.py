@@ -87,6 +87,7 @@ def merge_changes(table: Table, changes: DataFrame) -> Merge:
     saved = table.save_changes(conform(changes, columns))
     changes = table.spark.read.schema(ddl(columns)).parquet(table.folder / saved)
     partitions = changes.select(F.explode(F.array(spec.partition(), ORIGIN)).alias("partition"))
+    # One number per partition, such as a day or a month, however many rows change.
     touched = set(partitions.agg(F.collect_set("partition")).first()[0])
     if touched:
         rows = apply_changes(table.read(partitions=touched.__contains__), changes, spec.key)

@@ -12,7 +12,7 @@ from martwright.sources.merges import keep_newest_in
 from martwright.sources.tables import Partitioning, TableSpec
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.jobs import ARRIVAL_DISORDER, StreamJob, append_job, file_job, merge_job
-from martwright.streaming.replay import DELIVERIES, Replay
+from martwright.streaming.replay import Replay
 
 LANDED_LINES = TableSpec(
     BRONZE,
@@ -77,8 +77,8 @@ def feed_health_job(warehouse: Warehouse, streams: Mapping[Feed, DataFrame], lat
     return merge_job(warehouse, FEED_HEALTH, counts, lambda table, rows, _: keep_newest_in(table, rows, ["row_count"]))
 
 
-def stream_land_order_items(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Replay the order lines through `landing_job`, and count what each arrival day holds."""
+def stream_land_order_items(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Land the order lines as a stream, each exactly once across restarts, and count what each arrival day holds."""
     replay = Replay(spark, data_dir, [ORDER_ITEMS], deliveries)
     landed = replay.run(landing_job(Warehouse.temporary(spark), replay.stream(ORDER_ITEMS)))
     return landed.groupBy("ingest_date").agg(
@@ -88,13 +88,13 @@ def stream_land_order_items(spark: SparkSession, data_dir: str, deliveries: int
     )
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Replay the orders through `first_deliveries_job`, so that consumers see each message only once."""
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Stream the orders and pass each message on at its first delivery only, so that consumers never see a copy."""
     replay = Replay(spark, data_dir, [ORDERS], deliveries)
     return replay.run(first_deliveries_job(Warehouse.temporary(spark), replay.stream(ORDERS)))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Replay all four feeds through `feed_health_job`, to show when a source began to send faulty or late rows."""
+def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Stream all four feeds into sliding daily counts that show when a source began to send faulty or late rows."""
     replay = Replay(spark, data_dir, FEEDS, deliveries)
     return replay.run(feed_health_job(Warehouse.temporary(spark), {feed: replay.stream(feed) for feed in FEEDS}))
