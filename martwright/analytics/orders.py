@@ -20,9 +20,9 @@ MILESTONES = ("processing", "shipped", "delivered", "cancelled", "returned")
 SCORING_DAY = LAST_LOAD.as_of.date()
 
 
-def read_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest orders, of any status, that name a customer."""
-    return require_keys(latest_orders(ORDERS.read(spark, data_dir)), ["customer_id"])
+def read_customer_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The latest orders, of any status, that name a customer: with that customer, their day and further columns."""
+    return require_keys(latest_orders(ORDERS.read(spark, data_dir), only=["customer_id", *columns]), ["customer_id"])
 
 
 def milestones(raw: DataFrame) -> DataFrame:
@@ -77,6 +77,6 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
     """Score each customer from 1 (worst fifth) to 5 (best fifth) for recency, frequency and spend."""
-    activity = materialize(customer_activity(read_customer_orders(spark, data_dir), day))
+    activity = materialize(customer_activity(read_customer_orders(spark, data_dir, "total_amount"), day))
     measures = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("spend")}
     return with_rank_scores(activity, measures, levels=5)

@@ -113,7 +113,7 @@ def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 3, one_in: int = 5000, max_size: int = 4
 ) -> DataFrame:
     """Find the products that are ordered together in at least `min_baskets` orders and one in `one_in` of all."""
-    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir)).selectExpr("order_id AS basket", "product_id AS item")
+    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir), only=[]).select(*LINE_KEY).toDF("basket", "item")
     sets = frequent_itemsets(lines, lambda baskets: max(min_baskets, (baskets + one_in - 1) // one_in), max_size)
     members = [F.get("items", place).alias(f"product_{place + 1}") for place in range(max_size)]
     return sets.select(*members, F.size("items").alias("set_size"), "baskets", "lift")

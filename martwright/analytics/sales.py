@@ -50,16 +50,21 @@ def is_lost() -> Column:
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latest line that has a latest order, with the order's day, customer and status and its own revenue."""
-    orders = latest_orders(ORDERS.read(spark, data_dir)).select("order_id", "order_date", "customer_id", "order_status")
-    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir)).select(
-        *LINE_KEY, *LINE_AMOUNTS, line_net().alias("revenue_net")
-    )
+    orders = latest_orders(ORDERS.read(spark, data_dir), only=["customer_id", "order_status"]).drop("order_time")
+    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir)).select(*LINE_KEY, *LINE_AMOUNTS)
+    return skew_join(lines.withColumn("revenue_net", line_net()), orders, ["order_id"])
+
+
+def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `read_sales` with only who bought what and when, which spares reading any amount."""
+    orders = latest_orders(ORDERS.read(spark, data_dir), only=["customer_id"]).drop("order_time")
+    lines = latest_lines(ORDER_ITEMS.read(spark, data_dir), only=[]).select(*LINE_KEY)
     return skew_join(lines, orders, ["order_id"])
 
 
 def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest category and subcategory of each product."""
-    return latest_products(PRODUCTS.read(spark, data_dir)).select("product_id", *PRODUCT_LEVELS)
+    return latest_products(PRODUCTS.read(spark, data_dir), only=PRODUCT_LEVELS)
 
 
 def read_categorized_sales(spark: SparkSession, data_dir: str) -> DataFrame:

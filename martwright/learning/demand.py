@@ -6,9 +6,10 @@ from math import exp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.analytics.sales import read_categorized_sales
+from martwright.analytics.sales import read_categories, read_purchases
 from martwright.functions.money import or_zero
 from martwright.operators.dedup import require_keys
+from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
 # Growth and the weekly rhythm are learned from this many weeks, and each category's level from the last few.
@@ -67,4 +68,5 @@ def forecast_category_demand(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 4), horizon: int = 14
 ) -> DataFrame:
     """Forecast two weeks of order lines per category as of a past day, so that it can be held against the facts."""
-    return demand_forecast(read_categorized_sales(spark, data_dir), cutoff, horizon)
+    sales = lookup(read_purchases(spark, data_dir), read_categories(spark, data_dir), "product_id")
+    return demand_forecast(sales, cutoff, horizon)

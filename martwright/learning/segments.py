@@ -58,4 +58,5 @@ def segments(activity: DataFrame, count: int) -> DataFrame:
 
 def segment_customers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Learn segments of customers who buy alike, so that each can be addressed in its own way."""
-    return segments(materialize(customer_activity(read_customer_orders(spark, data_dir), SCORING_DAY)), count)
+    activity = customer_activity(read_customer_orders(spark, data_dir, "total_amount"), SCORING_DAY)
+    return segments(materialize(activity), count)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.analytics.sales import read_sales
+from martwright.analytics.sales import read_purchases
 from martwright.operators.dedup import require_keys
 from martwright.operators.joins import skew_join, union_all
 from martwright.operators.ranking import top_per_group
@@ -78,5 +78,5 @@ def recommend_products(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1), count: int = 10
 ) -> DataFrame:
     """Suggest new products to every customer from the purchases before a day, so that later ones can test them."""
-    purchases = require_keys(read_sales(spark, data_dir), ["customer_id"]).where(F.col("order_date") < F.lit(cutoff))
-    return suggestions(purchases, count)
+    purchases = require_keys(read_purchases(spark, data_dir), ["customer_id"])
+    return suggestions(purchases.where(F.col("order_date") < F.lit(cutoff)), count)

@@ -22,12 +22,20 @@ def look_back(rows: DataFrame, time: str, since: date | None, *, keep_undated: b
     return rows.where(F.coalesce(recent, F.lit(True)) if keep_undated else recent)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], only: Sequence[str] | None = None
+) -> DataFrame:
     """Keep each key's greatest row by the `order` columns, nulls lowest.
 
     The remaining columns break ties, so the winner never depends on row order. Every input partition picks
     its own winners before the shuffle, which makes a key with very many rows no dearer than any other.
+
+    `only` names the columns wanted beside the keys. Those that rank after all of them cannot affect the
+    result and are not even read, which Spark could not work out by itself.
     """
     ranked = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
+    wanted = rows.columns if only is None else [*keys, *only]
+    if only is not None:
+        ranked = ranked[: max(map(ranked.index, only), default=0) + 1]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"))
-    return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
+    return winners.select(*(name if name in keys else f"_winner.{name}" for name in wanted))

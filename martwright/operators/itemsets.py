@@ -5,7 +5,7 @@ many, so it is instead asked about candidates: the sets that small baskets hold
 to make up the difference, and the sets that the large ones might make frequent on their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,14 +54,39 @@ def _supersets(sets: DataFrame, size: int) -> DataFrame:
     return joined
 
 
-def _count_in_large_baskets(candidates: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Start from the large baskets that hold a candidate's first, rarest item, and check the others in turn."""
+def _with_large_baskets(candidates: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Add to candidates the number of `large` baskets that hold them, and of all `baskets`.
+
+    The search starts from the baskets with a candidate's first, rarest item, and checks the others in turn.
+    """
     first, *others = places = _places(size)
     held = members.select("basket", "code")
     found = skew_join(candidates.select(*places), held.toDF("basket", first), [first])
     for place in others:
         found = skew_join(found, held.toDF("basket", place), ["basket", place], "left_semi")
-    return found.groupBy(*places).agg(F.count("*").alias("large"))
+    counted = candidates.join(found.groupBy(*places).agg(F.count("*").alias("large")), places, "left").fillna(0)
+    return counted.select(*places, "large", (F.col("small") + F.col("large")).alias("baskets"))
+
+
+def _frequent_levels(members: DataFrame, items: DataFrame, min_support: int, max_size: int) -> Iterator[DataFrame]:
+    """For each size from two: the frequent sets as `codes`, with their number of `baskets`."""
+    large_members = members.where(F.col("is_large"))
+    small = members.where(~F.col("is_large")).groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest"))
+    subsets = _extend(materialize(small.where(F.size("rest") > 1).select("rest")), "code_0")
+    large_only = _pairs_of_large_baskets(large_members, min_support)
+    for size in range(2, max_size + 1):
+        places = _places(size)
+        subsets = _extend(subsets, places[-1])
+        seen = subsets.select(*places, F.lit(1).alias("small")).unionByName(large_only.withColumn("small", F.lit(0)))
+        counted = seen.groupBy(*places).agg(F.sum("small").alias("small"))
+        bounded = lookup(counted, items.selectExpr("code AS code_0", "in_large"), "code_0")
+        candidates = materialize(bounded.where(F.col("small") + F.col("in_large") >= min_support))
+        totals = _with_large_baskets(candidates, large_members, size)
+        frequent = materialize(totals.where(F.col("baskets") >= min_support))
+        yield frequent.select(F.array(*places).alias("codes"), "baskets")
+
+        subsets = skew_join(subsets, frequent, places, "left_semi")
+        large_only = _supersets(frequent.where(F.col("large") >= min_support), size + 1)
 
 
 def frequent_itemsets(
@@ -75,7 +100,7 @@ def frequent_itemsets(
     """
     rows = materialize(rows)
     sizes = materialize(rows.groupBy("basket").count())
-    basket_count = sizes.count()
+    basket_count = max(1, sizes.count())
     needed = max(1, min_support(basket_count))
 
     large_baskets = sizes.where(F.col("count") > small_basket).select("basket", F.lit(True).alias("is_large"))
@@ -83,30 +108,12 @@ def frequent_itemsets(
     items = rows.groupBy("item").agg(F.count("*").alias("support"), F.count_if("is_large").alias("in_large"))
     items = number_rows(items.where(F.col("support") >= needed), ["in_large", "support", "item"], "code")
     members = materialize(skew_join(rows, items, ["item"]).select("basket", "is_large", "code", "in_large"))
-    large_members = members.where(F.col("is_large"))
-    small = members.where(~F.col("is_large")).groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest"))
-
-    subsets = _extend(materialize(small.where(F.size("rest") > 1).select("rest")), "code_0")
-    large_only = _pairs_of_large_baskets(large_members, needed)
-    levels = []
-    for size in range(2, max_size + 1):
-        places = _places(size)
-        subsets = _extend(subsets, places[-1])
-        seen = subsets.select(*places, F.lit(1).alias("small")).unionByName(large_only.withColumn("small", F.lit(0)))
-        counted = seen.groupBy(*places).agg(F.sum("small").alias("small"))
-        bounded = lookup(counted, items.selectExpr("code AS code_0", "in_large"), "code_0")
-        candidates = materialize(bounded.where(F.col("small") + F.col("in_large") >= needed))
-        totals = candidates.join(_count_in_large_baskets(candidates, large_members, size), places, "left").fillna(0)
-        totals = totals.select(*places, "large", (F.col("small") + F.col("large")).alias("baskets"))
-        frequent = materialize(totals.where(F.col("baskets") >= needed))
-        levels.append(frequent.select(F.array(*places).alias("codes"), "baskets"))
-        subsets = skew_join(subsets, frequent, places, "left_semi")
-        large_only = _supersets(frequent.where(F.col("large") >= needed), size + 1)
 
-    named = lookup(union_all(levels).withColumn("code", F.explode("codes")), items, "code")
-    expected_share = F.product(F.col("support") / max(basket_count, 1))
+    sets = union_all(_frequent_levels(members, items, needed, max_size))
+    lift = F.col("baskets") / basket_count / F.product(F.col("support") / basket_count)
     return (
-        named.groupBy("codes", "baskets")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"), expected_share.alias("expected_share"))
-        .select("items", "baskets", (F.col("baskets") / max(basket_count, 1) / F.col("expected_share")).alias("lift"))
+        lookup(sets.withColumn("code", F.explode("codes")), items, "code")
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"), lift.alias("lift"))
+        .select("items", "baskets", "lift")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import OPEN_END
-from martwright.functions.money import or_zero
 from martwright.operators.history import END, START
 from martwright.operators.joins import skew_join
 
@@ -62,11 +61,13 @@ def match_all_versions(rows: DataFrame, history: DataFrame, key: str, day: str,
     """Repeat each row for every version that is valid on its day, with their number in `matches`.
 
     A row without any appears once, with nulls and 0 matches. Only distinct days and distinct spans are
-    compared; rows and versions are then attached by equality.
+    compared; rows and versions are then attached by equality. `rows` is read several times.
     """
     versions = _with_days(history, bounds)
     spans = versions.groupBy(key, FIRST_DAY, LAST_DAY).agg(F.count("*").alias("matches"))
     covering = skew_join(rows.select(key, day).distinct(), spans, [key], where=_covers(day))
     counted = covering.withColumn("matches", F.sum("matches").over(Window.partitionBy(key, day)))
     valid = skew_join(counted, versions, [key, FIRST_DAY, LAST_DAY]).drop(FIRST_DAY, LAST_DAY)
-    return skew_join(rows, valid, [key, day], "left").withColumn("matches", or_zero(F.col("matches")))
+    # Not one outer join, in which Spark could split a day with very many rows but not one with very many versions.
+    unmatched = skew_join(rows, covering, [key, day], "left_anti").withColumn("matches", F.lit(0))
+    return skew_join(rows, valid, [key, day]).unionByName(unmatched, allowMissingColumns=True)

@@ -15,6 +15,9 @@ from martwright.plans.layout import CUSTOMER_ATTRIBUTES, LINE_AMOUNTS, ORDER_ATT
 from martwright.plans.schedule import Load
 from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
+# The columns that a caller needs of a winner, beside its key; `None` for all.
+Wanted = Sequence[str] | None
+
 LINE_KEY = ("order_id", "product_id")
 
 # Of the rows with one key, the greatest by these columns wins.
@@ -66,29 +69,35 @@ def typed_customers(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return require_keys(raw, ["customer_id"]).select("customer_id", saved_at, *customer_attributes(), *carry)
 
 
-def _latest_dated(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], since: date | None) -> DataFrame:
-    """Each key's winner among its dated rows from `since` on. The ranking starts with the time."""
+def _latest_dated(
+    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], since: date | None, only: Wanted
+) -> DataFrame:
+    """Each key's winner among its dated rows from `since` on. The ranking starts with the time, which is kept."""
+    time = ranking[0]
+    only = None if only is None else [time, *only]
     if since is None:
         # An undated row wins only where there is no dated one. Dropping such winners parses each time once,
         # whereas a filter ahead of the shuffle would parse it twice to drop very little.
-        return look_back(latest_per_key(rows, keys, ranking), ranking[0], None)
-    return latest_per_key(look_back(rows, ranking[0], since), keys, ranking)
+        return look_back(latest_per_key(rows, keys, ranking, only), time, None)
+    return latest_per_key(look_back(rows, time, since), keys, ranking, only)
 
 
-def latest_orders(raw: DataFrame, since: date | None = None) -> DataFrame:
+def latest_orders(raw: DataFrame, since: date | None = None, only: Wanted = None) -> DataFrame:
     """The winning dated row of each order, with its day as `order_date`."""
-    winners = _latest_dated(typed_orders(raw), ["order_id"], ORDER_RANKING, since)
+    winners = _latest_dated(typed_orders(raw), ["order_id"], ORDER_RANKING, since, only)
     return winners.withColumn("order_date", F.to_date("order_time"))
 
 
-def latest_lines(raw: DataFrame, since: date | None = None, carry: Sequence[str] = ()) -> DataFrame:
+def latest_lines(
+    raw: DataFrame, since: date | None = None, only: Wanted = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The winning dated row of each pair of order and product. Losing rows are dropped, not added up."""
-    return _latest_dated(typed_lines(raw, carry), LINE_KEY, LINE_RANKING, since)
+    return _latest_dated(typed_lines(raw, carry), LINE_KEY, LINE_RANKING, since, only)
 
 
-def latest_products(raw: DataFrame) -> DataFrame:
+def latest_products(raw: DataFrame, only: Wanted = None) -> DataFrame:
     """The winning row of each product. An undated row wins only among undated rows."""
-    return latest_per_key(typed_products(raw), ["product_id"], PRODUCT_RANKING)
+    return latest_per_key(typed_products(raw), ["product_id"], PRODUCT_RANKING, only)
 
 
 def latest_customers(raw: DataFrame, since: date | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from martwright.operators.sequences import Sequences, max_after, max_before
 from martwright.operators.timelines import Bounds, match_all_versions
 from martwright.plans.staging import latest_orders
 from martwright.sources.feeds import LEGACY_CUSTOMERS, ORDERS, read_input
+from martwright.sources.scratch import materialize
 
 
 def interval_issues(history: DataFrame, key: str, surrogate: str) -> DataFrame:
@@ -42,7 +43,7 @@ def audit_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_customer_versions(spark: SparkSession, data_dir: str, bounds: Bounds = "closed") -> DataFrame:
     """Pair each order with every inherited version valid on its day; more than one match would double its revenue."""
-    orders = latest_orders(ORDERS.read(spark, data_dir)).select("order_id", "customer_id", "order_date")
+    orders = materialize(latest_orders(ORDERS.read(spark, data_dir), only=["customer_id"]).drop("order_time"))
     history = read_input(spark, data_dir, LEGACY_CUSTOMERS).select("customer_id", "customer_sk", "state", START, END)
     matched = match_all_versions(orders, history, "customer_id", "order_date", bounds)
     return matched.fillna({"customer_sk": UNKNOWN_KEY}).select(

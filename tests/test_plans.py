@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.analytics.sales import read_categorized_sales
+from martwright.analytics.sales import read_categorized_sales, read_purchases
 from martwright.operators.joins import lookup, skew_join
 from martwright.operators.ranking import top_per_group
 from martwright.plans import staging
@@ -61,6 +61,10 @@ def test_a_profile_reads_only_its_column(spark, hostile_dir):
     assert "ReadSchema: struct<order_status:string>" in final_plan(QUERIES["profile_order_status"](spark, hostile_dir))
 
 
+def test_tie_breakers_that_cannot_matter_are_not_read(spark, hostile_dir):
+    assert not re.search("quantity|order_item_id|total_amount", final_plan(read_purchases(spark, hostile_dir)))
+
+
 def test_sales_are_assembled_without_broadcasts_cross_joins_or_python(spark, hostile_dir, as_if_large):
     assert not re.search(
         "Broadcast|Cartesian|NestedLoop|Python", final_plan(read_categorized_sales(spark, hostile_dir))
