@@ -93,6 +93,14 @@ FACTS = (FACT_SALES, FACT_SALES_CURRENT)
 GOLD_TABLES = (*DIMENSIONS, *FACTS)
 ALL_TABLES = (*SILVER_TABLES, *GOLD_TABLES)
 
+# Each silver table with the dimensions that are built from it alone.
+BRANCHES = (
+    (ORDERS_CLEAN, DIM_CALENDAR),
+    (ORDER_ITEMS_CLEAN,),
+    (PRODUCTS_CLEAN, DIM_PRODUCT),
+    (CUSTOMER_HISTORY, DIM_CUSTOMER, DIM_CUSTOMER_VERSIONS),
+)
+
 # Each fact with the tables that it is built from.
 SALES_STAR = (*SILVER_TABLES, DIM_CALENDAR, DIM_PRODUCT, DIM_CUSTOMER_VERSIONS, FACT_SALES)
 CURRENT_SALES_STAR = (*SILVER_TABLES, DIM_CALENDAR, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES_CURRENT)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.plans import bronze
 from martwright.plans.dimensions import DIMENSION_MERGES
 from martwright.plans.facts import merge_facts
-from martwright.plans.layout import ALL_TABLES, BRONZE, FACTS, GOLD, SILVER
+from martwright.plans.layout import ALL_TABLES, BRANCHES, BRONZE, FACTS, GOLD, SILVER
 from martwright.plans.schedule import SCHEDULE, Load
 from martwright.plans.silver import SILVER_MERGES
 from martwright.plans.views import publish_reports
@@ -84,6 +84,21 @@ def discard(warehouse: Warehouse, tables: Collection[TableSpec]) -> None:
             warehouse.table(spec).discard()
 
 
+def run_load(warehouse: Warehouse, load: Load, data_dir: str, tables: Collection[TableSpec]) -> dict[TableSpec, Merge]:
+    """Refresh some silver and gold tables straight from the feeds, and return each one's merge.
+
+    With no gate between the layers, a dimension starts as soon as its own silver table is stored.
+    """
+
+    def refresh_branch(branch: Collection[TableSpec]) -> list[Merge]:
+        wanted = [spec for spec in branch if spec in tables]
+        return refresh_silver(warehouse, load, data_dir, wanted) + refresh_gold(warehouse, load, wanted)
+
+    merges = [*run_together(warehouse.spark, refresh_branch, BRANCHES), refresh_branch(FACTS)]
+    publish_reports(warehouse, tables)
+    return {merge.table.spec: merge for branch in merges for merge in branch}
+
+
 def run_loads(
     spark: SparkSession, data_dir: str, tables: Collection[TableSpec], loads: Iterable[Load] = SCHEDULE
 ) -> Warehouse:
@@ -92,9 +107,3 @@ def run_loads(
     for load in loads:
         run_load(warehouse, load, data_dir, tables)
     return warehouse
-
-
-def run_load(warehouse: Warehouse, load: Load, data_dir: str, tables: Collection[TableSpec]) -> dict[TableSpec, Merge]:
-    """Refresh some silver and gold tables straight from the feeds, and return each one's merge."""
-    merges = refresh_silver(warehouse, load, data_dir, tables) + refresh_gold(warehouse, load, tables)
-    return {merge.table.spec: merge for merge in merges}
