@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from martwright.plans.bronze import BRONZE_TABLES
-from martwright.plans.layout import ALL_TABLES
+from martwright.plans.layout import ALL_TABLES, GOLD
 from martwright.plans.operations import control_totals
 from martwright.plans.refresh import discard, refresh
 from martwright.plans.reports import attribution_shifts, revenue_by_state_then
@@ -17,6 +17,7 @@ from martwright.quality.warehouse_audits import stale_facts, star_findings
 from martwright.queries import QUERIES, TOPICS
 from martwright.session import open_session
 from martwright.sources.feeds import CUSTOMERS, FEEDS, LEGACY_CUSTOMERS, ORDER_ITEMS, ORDERS, Feed, read_input
+from martwright.sources.files import Folder
 from martwright.sources.merges import merge_report
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
@@ -56,6 +57,14 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(open_session(), args.warehouse, args.prefix)
 
 
+def _stored_warehouse(args: argparse.Namespace) -> Warehouse:
+    """A warehouse to read. A mistyped folder must not pass for an empty, faultless one."""
+    warehouse = _warehouse(args)
+    if not Folder(warehouse.spark, warehouse.root).has(GOLD):
+        raise SystemExit(f"There is no warehouse in {args.warehouse}")
+    return warehouse
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -74,19 +83,19 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Read a report from a stored warehouse."""
-    _deliver(REPORTS[args.name](_warehouse(args)), args)
+    _deliver(REPORTS[args.name](_stored_warehouse(args)), args)
 
 
 def _check(args: argparse.Namespace) -> int:
     """Test the keys and links of a stored warehouse; the exit status is 1 if it is damaged."""
-    findings = materialize(star_findings(_warehouse(args)).where("failing_rows > 0"))
+    findings = materialize(star_findings(_stored_warehouse(args)).where("failing_rows > 0"))
     findings.show(truncate=False)
     return 0 if findings.where("severity = 'error'").isEmpty() else 1
 
 
 def _unused(args: argparse.Namespace) -> None:
     """Print the folders that the latest versions of the tables no longer use. Nothing is removed."""
-    warehouse = _warehouse(args)
+    warehouse = _stored_warehouse(args)
     for spec in (*BRONZE_TABLES.values(), *ALL_TABLES):
         for path in warehouse.table(spec).unused_paths(args.keep_versions):
             print(path)

@@ -105,5 +105,7 @@ BRANCHES = (
 SALES_STAR = (*SILVER_TABLES, DIM_CALENDAR, DIM_PRODUCT, DIM_CUSTOMER_VERSIONS, FACT_SALES)
 CURRENT_SALES_STAR = (*SILVER_TABLES, DIM_CALENDAR, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES_CURRENT)
 
-# The tables that hold customer surrogate keys, and so can only be rebuilt together.
 CUSTOMER_KEYED_TABLES = (CUSTOMER_HISTORY, DIM_CUSTOMER, DIM_CUSTOMER_VERSIONS, *FACTS)
+
+# Each table that hands out surrogate keys, with the tables that hold them.
+KEY_HOLDERS = {CUSTOMER_HISTORY: CUSTOMER_KEYED_TABLES, DIM_PRODUCT: FACTS}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.plans import bronze
 from martwright.plans.dimensions import DIMENSION_MERGES
 from martwright.plans.facts import merge_facts
-from martwright.plans.layout import ALL_TABLES, BRANCHES, BRONZE, FACTS, GOLD, SILVER
+from martwright.plans.layout import ALL_TABLES, BRANCHES, BRONZE, FACTS, GOLD, KEY_HOLDERS, SILVER
 from martwright.plans.schedule import SCHEDULE, Load
 from martwright.plans.silver import SILVER_MERGES
 from martwright.plans.views import publish_reports
@@ -77,8 +77,12 @@ def refresh(
 def discard(warehouse: Warehouse, tables: Collection[TableSpec]) -> None:
     """Empty some tables, so that the next refresh builds them as in a first load. An absent one is no error.
 
-    Dependent tables go first, so that an interruption leaves no key pointing into an emptied table.
+    A rebuilt table hands out its surrogate keys anew, so the tables that hold them must be discarded with it.
+    They go first, so that an interruption leaves no key pointing into an emptied table.
     """
+    for spec in tables:
+        if left := [holder.name for holder in KEY_HOLDERS.get(spec, ()) if holder not in tables]:
+            raise ValueError(f"Discarding {spec.name} would leave wrong keys in {', '.join(left)}")
     for spec in reversed(ALL_TABLES):
         if spec in tables:
             warehouse.table(spec).discard()

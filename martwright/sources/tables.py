@@ -26,6 +26,9 @@ from martwright.sources.schemas import Columns, conform, ddl, no_rows
 # The single partition of a table that has no partitioning.
 WHOLE_TABLE = 0
 
+# The folder of a write is named like a partition, so that one scan can read the folders of several writes.
+_WRITE = "write"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -115,7 +118,9 @@ class Table:
         paths = [self.folder / folders[value] for value in folders if partitions is None or partitions(value)]
         if not paths:
             return no_rows(self.spark, self.spec.columns)
-        reader = self.spark.read.schema(ddl(self._stored_columns)).option("basePath", self.folder.path)
+        # Undeclared, the write's id would have its type guessed, and one like 12e34567890 expanded as a number.
+        schema = ddl({**self._stored_columns, _WRITE: "string"})
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.spec.columns)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, int | str] | None = None) -> None:
@@ -164,7 +169,7 @@ class Table:
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders of any run that the latest versions do not use, for the storage owner to expire."""
-        stored = [name for name in self.folder.names() if name.startswith(("write=", "changes-"))]
+        stored = [name for name in self.folder.names() if name.startswith((f"{_WRITE}=", "changes-"))]
         in_use = self._in_use(keep_versions)
         partly_used = {name.partition("/")[0] for name in in_use if "/" in name}
         names = [name for name in stored if name not in partly_used]
@@ -178,7 +183,7 @@ class Table:
         return {name for commit in commits for name in (*commit.folders.values(), commit.changes) if name}
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
-        name = self.folder.claim("write=")
+        name = self.folder.claim(f"{_WRITE}=")
         rows = conform(rows, self.spec.columns)
         if self._column is None:
             rows.write.parquet(self.folder / name)

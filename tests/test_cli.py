@@ -31,6 +31,12 @@ def test_generated_feeds_load_into_a_sound_warehouse(spark, feeds, tmp_path, cap
     assert "/silver/dim_customer_scd/write=" in capsys.readouterr().out
 
 
+def test_checking_a_folder_without_a_warehouse_fails(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["check", "--warehouse", str(tmp_path / "typo")])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_a_stream_catches_up_once(spark, feeds, tmp_path):
     for _ in range(2):
         main(["stream", "first-deliveries", "--data", feeds, "--warehouse", str(tmp_path), "--prefix", "cli_stream_"])

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.operators.merge import RepeatedKeyError
+from martwright.sources import files
 from martwright.sources.feeds import ORDERS
 from martwright.sources.files import Folder
 from martwright.sources.merges import fill_stored_hashes, insert_into, merge_report, upsert_into
@@ -121,6 +123,15 @@ def test_files_without_a_commit_are_never_read(warehouse, frame):
     assert reopened.unused_paths() == [table.folder / "write=abandoned"]
 
 
+@either_layout
+def test_a_write_id_that_looks_like_a_number_is_read_as_text(warehouse, frame, spec, monkeypatch):
+    """With a longer exponent, reading the id as a number would take hours."""
+    monkeypatch.setattr(files, "uuid4", lambda: SimpleNamespace(hex="12e3"))
+    stored = warehouse.store(spec, frame(("a", 1, "x")))
+    assert re.search(r"write: string", stored._jdf.queryExecution().analyzed().child().schemaString())
+    assert rows_of(stored) == [("a", 1, "x")]
+
+
 def test_the_second_of_two_writers_fails(warehouse, frame):
     first, second = warehouse.table(PLAIN), warehouse.reopened().table(PLAIN)
     first.replace(frame(("first", 1, "x")))
@@ -182,9 +193,9 @@ def test_pruning_keeps_what_recent_versions_use(warehouse, frame):
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark):
     lasting = scratch_folder(spark, "test")
     with scratch_scope(spark):
-        files = materialize(spark.range(3)).inputFiles()
-        assert files and all(local(file).exists() for file in files)
-    assert not any(local(file).exists() for file in files)
+        written = materialize(spark.range(3)).inputFiles()
+        assert written and all(local(file).exists() for file in written)
+    assert not any(local(file).exists() for file in written)
     assert local(lasting).exists() and local(lasting).parent == local(Folder(spark, scratch_root(spark)).path)
 
 

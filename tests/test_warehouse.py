@@ -195,6 +195,13 @@ def test_discarding_absent_tables_is_no_error(warehouse):
     assert not any(contents(warehouse).values())
 
 
+@pytest.mark.parametrize("spec", layout.KEY_HOLDERS, ids=lambda spec: spec.name)
+def test_a_table_that_hands_out_keys_cannot_be_discarded_alone(loaded, spec):
+    with pytest.raises(ValueError, match="wrong keys in .*fact_vendas"):
+        discard(loaded, [spec])
+    assert not loaded.read(spec).isEmpty()
+
+
 def test_the_calendar_spans_the_orders_or_else_twelve_years(spark):
     orders = spark.createDataFrame([(date(2024, 2, 28),), (date(2024, 3, 3),)], "order_date date")
     days = rows_of(calendar_days(orders))
