@@ -37,7 +37,7 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         # Left alone, Spark starts one task per partition folder just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
     }
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in (unset | REQUIRED_SETTINGS).items():
@@ -52,6 +52,11 @@ def open_session(name: str = "martwright", settings: Mapping[str, str] | None =
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

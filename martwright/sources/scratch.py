@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import is_local
 from martwright.sources.files import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -17,7 +18,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file://{tempfile.gettempdir()}"
 

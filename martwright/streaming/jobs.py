@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.session import overridden
+from martwright.session import is_local, overridden
 from martwright.sources.schemas import conform, ddl
 from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.tables import Partitioning, Table, TableSpec
@@ -27,6 +27,15 @@ _STATE_SETTINGS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a new job's state is split, once and for all: the session's shuffle width.
+
+    Each part costs every batch a commit and none is ever coalesced, so a single machine gets one per core at most.
+    """
+    width = int(spark.conf.get(_SHUFFLE_WIDTH))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream with its sink. It can be started any number of times, and resumes from its saved progress."""
@@ -37,9 +46,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger, such as `processingTime="5 minutes"`."""
-        # State is split once and for all by the shuffle width, and every part costs every batch a commit.
-        width = self.spark.conf.get(_SHUFFLE_WIDTH, None) or str(self.spark.sparkContext.defaultParallelism)
-        with overridden(self.spark, _STATE_SETTINGS | {_SHUFFLE_WIDTH: width}):
+        with overridden(self.spark, _STATE_SETTINGS | {_SHUFFLE_WIDTH: str(state_partitions(self.spark))}):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
