@@ -21,7 +21,9 @@ def skew_join(
     Adaptive execution splits an oversized partition only if both inputs come straight from a shuffle. An
     input that was just grouped by the join key would keep its partitioning and so switch the split off.
     Joining on the key's hash as well gives both inputs a shuffle of their own. An input that Spark measures
-    as small is still broadcast instead. The result has the key columns of `left`.
+    as small is still broadcast instead. The finest split is one upstream task's share of the key.
+
+    The result has the key columns of `left`.
     """
     renamed = [f"_right_{key}" for key in keys]
     conditions = [F.xxhash64(*keys) == F.xxhash64(*renamed)]

@@ -91,17 +91,12 @@ def merge_job(
     return StreamJob(spark, writer, lambda: warehouse.read(spec))
 
 
-def append_job(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    rows: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> StreamJob:
-    """Append each batch, after `finish`, as a partition of its own, which a repeated batch simply replaces."""
+def append_job(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> StreamJob:
+    """Append the updates of an aggregate, which a file sink refuses. A repeated batch replaces its own partition."""
     by_batch = replace(spec, columns=spec.columns | {"batch": "int"}, partitioning=Partitioning("batch"))
 
     def append(table: Table, batch: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(finish(batch).withColumn("batch", F.lit(batch_id)), [batch_id])
+        table.replace_partitions(batch.withColumn("batch", F.lit(batch_id)), [batch_id])
 
     job = merge_job(warehouse, by_batch, rows, append)
     return replace(job, read=lambda: job.read().drop("batch"))
