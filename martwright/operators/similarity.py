@@ -2,10 +2,10 @@
 
 Cut a text into k + 1 pieces, and k edits leave one of them whole at nearly the same position (Li et al., 2011,
 "Pass-Join"). So only texts that share such a piece are compared. Where many do, as with a common first name,
-the piece is taken out and the rest is cut again. No pair is lost either way.
+the piece is taken out and the rest is cut again, where those texts differ. No pair is lost either way.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join, union_all
@@ -16,11 +16,19 @@ COMPARISONS_PER_TEXT = 32
 
 
 def _entries(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each text once as the shorter of a pair, and once for each `surplus` in length that it may have as the longer."""
+    """Each text once as the shorter of a pair, and once for each `surplus` in length that it may have as the longer.
+
+    `cuts` are the places between its pieces, which start out equally long.
+    """
     surpluses = F.array(F.lit(None), *map(F.lit, range(max_edits + 1)))
-    return texts.withColumns({"bucket": F.xxhash64("block"), "rest": F.col("text")}).withColumn(
-        "surplus", F.explode(surpluses)
-    )
+    entries = texts.select("*", F.explode(surpluses).alias("surplus"), F.col("text").alias("rest"))
+    even_cuts = F.array(*(F.floor(_size() * piece / (max_edits + 1)) for piece in range(1, max_edits + 1)))
+    return entries.where(_size() >= 0).withColumns({"bucket": F.xxhash64("block"), "cuts": even_cuts})
+
+
+def _size() -> Column:
+    """The length of the shorter rest of the pairs that an entry looks for."""
+    return F.length("rest") - F.coalesce("surplus", F.lit(0))
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -35,25 +43,37 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-piece, piece + 1)
     ]
     piece, shift, surplus, rest = map(F.col, ("piece", "shift", "surplus", "rest"))
+    start = F.coalesce(F.get("cuts", piece - 1), F.lit(0)).cast("int") + shift
+    end = F.coalesce(F.get("cuts", piece), _size()).cast("int") + shift
     possible = F.coalesce(F.abs(surplus - shift) <= max_edits - piece, shift == 0)
-    placed = (
-        entries.withColumn("size", F.length(rest) - F.coalesce(surplus, F.lit(0)))
-        .where(F.col("size") >= 0)
-        .select("*", F.inline(F.array(*placements)))
-        .where(possible)
-        .withColumn("start", F.expr(f"int(piece * size div {max_edits + 1}) + shift"))
-        .withColumn("end", F.expr(f"int((piece + 1) * size div {max_edits + 1}) + shift"))
-    )
-    start, end = F.col("start"), F.col("end")
-    return placed.where((start >= 0) & (end <= F.length(rest))).select(
+    placed = entries.select("*", F.inline(F.array(*placements)))
+    return placed.where(possible & (start >= 0) & (end <= F.length(rest))).select(
         "block",
         "text",
         "surplus",
-        F.xxhash64("bucket", "size", piece, rest.substr(start + 1, end - start)).alias("bucket"),
+        F.xxhash64("bucket", _size(), piece, rest.substr(start + 1, end - start)).alias("bucket"),
         F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
     )
 
 
+def _telling_cuts(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Per bucket: `cuts` that give each piece an equal share of the variety among its letters.
+
+    Any cuts find all pairs, but a piece that every text shares would only copy the bucket.
+    """
+    shorter = entries.where(F.col("surplus").isNull())
+    letters = shorter.select("bucket", F.posexplode(F.split("rest", "")).alias("position", "letter"))
+    count = F.col("count").cast("double")
+    variety = F.log(F.sum(count) ** 2 / F.sum(count**2)) + 0.001
+    positions = letters.groupBy(*letters.columns).count().groupBy("bucket", "position").agg(variety.alias("variety"))
+
+    whole = Window.partitionBy("bucket")
+    reached = F.sum("variety").over(whole.orderBy("position")) - F.col("variety") / 2
+    shares = positions.withColumn("share", reached / F.sum("variety").over(whole))
+    cuts = [F.count_if(F.col("share") < piece / (max_edits + 1)) for piece in range(1, max_edits + 1)]
+    return shares.groupBy("bucket").agg(F.array(*cuts).alias("cuts"))
+
+
 def _crowded_buckets(entries: DataFrame, max_edits: int, limit: int) -> DataFrame:
     """The buckets worth cutting again. Once the rests are as short as the edits allowed, a cut rules out nothing."""
     shorter = F.count_if(F.col("surplus").isNull() & (F.length("rest") > max_edits)).cast("double")
@@ -68,17 +88,19 @@ def close_texts(texts: DataFrame, max_edits: int, limit: int = COMPARISONS_PER_T
     entries = _cut(_entries(texts, max_edits), max_edits)
     while not (crowded := materialize(_crowded_buckets(entries, max_edits, limit))).isEmpty():
         settled.append(skew_join(entries, crowded, ["bucket"], "left_anti"))
-        entries = _cut(materialize(skew_join(entries, crowded, ["bucket"], "left_semi")), max_edits)
+        entries = materialize(skew_join(entries, crowded, ["bucket"], "left_semi"))
+        entries = _cut(skew_join(entries, materialize(_telling_cuts(entries, max_edits)), ["bucket"]), max_edits)
         # Every cut multiplies the entries, so it has to promise more to be worth it.
         limit *= 2
     entries = union_all([*settled, entries])
 
     surplus = F.col("surplus")
-    shorter = entries.where(surplus.isNull()).select("bucket", "block", "text")
-    longer = entries.where(surplus.isNotNull()).select("bucket", "block", F.col("text").alias("other"), surplus)
+    shorter = entries.where(surplus.isNull()).drop("surplus")
+    longer = entries.where(surplus.isNotNull()).withColumnsRenamed({"text": "other", "rest": "other_rest"})
     met = skew_join(shorter, longer, ["bucket", "block"], where=(surplus > 0) | (F.col("text") < F.col("other")))
-    measured = met.select("block", "text", "other", F.levenshtein("text", "other", max_edits).alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
+    # Rests are quicker to compare than whole texts, and close texts have close rests in at least one bucket.
+    distance = F.when(F.levenshtein("rest", "other_rest", max_edits) >= 0, F.levenshtein("text", "other", max_edits))
+    return met.select("block", "text", "other", distance.alias("distance")).where(F.col("distance") >= 0).distinct()
 
 
 def close_rows(rows: DataFrame, max_edits: int, limit: int = COMPARISONS_PER_TEXT) -> DataFrame:

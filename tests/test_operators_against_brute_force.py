@@ -9,7 +9,7 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import sequences
+from martwright.operators import sequences, similarity
 from martwright.operators.components import roots_by_shared_value
 from martwright.operators.itemsets import frequent_itemsets
 from martwright.operators.ranking import medians, with_rank_scores
@@ -122,7 +122,7 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "limit"), [(2, 32), (2, 1), (1, 1), (3, 2)])
+@pytest.mark.parametrize(("max_edits", "limit"), [(2, 32), (2, 1), (1, 1), (3, 2), (0, 1)])
 def test_close_texts_however_often_their_buckets_are_cut(spark, dice, max_edits, limit):
     def mistyped(word):
         for _ in range(dice.randrange(4)):
@@ -137,6 +137,15 @@ def test_close_texts_however_often_their_buckets_are_cut(spark, dice, max_edits,
     assert_same_rows(rows_of(found), [pair for pair in distances if pair[2] <= max_edits])
 
 
+def test_a_long_shared_prefix_takes_only_one_more_cut(spark, monkeypatch):
+    cut, cuts = similarity._cut, []
+    monkeypatch.setattr(similarity, "_cut", lambda *arguments: cuts.append(1) or cut(*arguments))
+    text = "concat(if(id = 2000, 'X', 'L'), repeat('orem ipsum l', 25), md5(string(id % 2000)))"
+    rows = spark.range(2001).selectExpr("id", "'x' AS block", f"{text} AS text")
+    assert rows_of(close_rows(rows, 2)) == [(0, 2000, 1)]
+    assert len(cuts) == 2
+
+
 @pytest.mark.parametrize("small_basket", [0, 4, 32])
 def test_itemsets_wherever_small_baskets_end(spark, dice, small_basket):
     baskets = [sorted(dice.sample("abcdefghijkl", dice.choice([1, 2, 3, 4, 4, 4, 6, 9, 11]))) for _ in range(70)]
