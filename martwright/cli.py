@@ -94,7 +94,7 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """Print the folders that the latest versions of the tables no longer use. Nothing is removed."""
+    """Print, without removing them, the folders that no recent version uses. Run it between refreshes only."""
     warehouse = _stored_warehouse(args)
     for spec in (*BRONZE_TABLES.values(), *ALL_TABLES):
         for path in warehouse.table(spec).unused_paths(args.keep_versions):

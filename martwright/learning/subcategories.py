@@ -48,12 +48,9 @@ def predicted_subcategories(products: DataFrame) -> DataFrame:
     most_common = classes.agg(F.max(F.struct("members", "predicted"))["predicted"]).first()[0]
 
     targets = products.where(~is_training)
+    observed = targets.select("product_id", F.size("clues").alias("size"), F.explode("clues").alias("clue"))
     evidence = (
-        skew_join(
-            targets.select("product_id", F.size("clues").alias("size"), F.explode("clues").alias("clue")),
-            counts,
-            ["clue"],
-        )
+        skew_join(observed, counts, ["clue"])
         .groupBy("product_id", "size", "predicted")
         .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
     )

@@ -50,18 +50,17 @@ def suggestions(purchases: DataFrame, count: int) -> DataFrame:
     pairs = purchases.groupBy("customer_id", "product_id")
     owned = materialize(pairs.agg(F.min(F.struct("order_date", "order_id")).alias("first_order")))
     popular = _popularity(owned)
-    companions = skew_join(
-        _companions(owned, count), popular.withColumnRenamed("product_id", "companion"), ["companion"]
-    )
+    as_companion = popular.withColumnRenamed("product_id", "companion")
+    companions = materialize(skew_join(_companions(owned, count), as_companion, ["companion"]))
 
-    related = skew_join(owned, materialize(companions), ["product_id"])
+    related = skew_join(owned, companions, ["product_id"])
     ranks = explode_count(owned.groupBy("customer_id").count(), F.col("count") + count, "rank")
+    fillers = skew_join(ranks, popular, ["rank"])
+    # Owned products ride along as offers, which rules them out without a join of their own.
     offers = union_all(
         [
             related.selectExpr("customer_id", "companion AS product_id", "affinity", "popularity", "false AS is_owned"),
-            skew_join(ranks, popular, ["rank"]).selectExpr(
-                "customer_id", "product_id", "0D AS affinity", "popularity", "false AS is_owned"
-            ),
+            fillers.selectExpr("customer_id", "product_id", "0D AS affinity", "popularity", "false AS is_owned"),
             owned.selectExpr("customer_id", "product_id", "0D AS affinity", "0D AS popularity", "true AS is_owned"),
         ]
     )

@@ -44,7 +44,7 @@ class Merge:
         columns = _change_columns(self.table)
         if self.before == self.after:
             return no_rows(self.table.spark, columns)
-        saved = self.table.commit(self.after).changes
+        saved = self.table.commit_of(self.after).changes
         if saved is None:
             return self.table.read(self.after).withColumns({ACTION: F.lit(INSERT), ORIGIN: F.lit(None).cast("int")})
         return self.table.spark.read.schema(ddl(columns)).parquet(self.table.folder / saved)

@@ -97,7 +97,7 @@ class Table:
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
-        self.head = self.commit(latest)
+        self.head = self.commit_of(latest)
         self._update_catalog()
 
     @property
@@ -105,7 +105,7 @@ class Table:
         """The number of writes so far."""
         return self.head.version
 
-    def commit(self, version: int | None = None) -> Commit:
+    def commit_of(self, version: int | None = None) -> Commit:
         """The commit of a version, by default the latest."""
         return self.head if version in (None, self.version) else self._read_commit(version)
 
@@ -114,7 +114,7 @@ class Table:
 
         `partitions` picks the partitions to read; the others are not even listed.
         """
-        folders = self.commit(version).folders
+        folders = self.commit_of(version).folders
         paths = [self.folder / folders[value] for value in folders if partitions is None or partitions(value)]
         if not paths:
             return no_rows(self.spark, self.spec.columns)
@@ -168,7 +168,10 @@ class Table:
             self._written.remove(name)
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:
-        """The folders of any run that the latest versions do not use, for the storage owner to expire."""
+        """The folders of any run that the latest versions do not use, for the storage owner to expire.
+
+        A write in progress looks just like an abandoned one, so ask only while nothing is writing to the table.
+        """
         stored = [name for name in self.folder.names() if name.startswith((f"{_WRITE}=", "changes-"))]
         in_use = self._in_use(keep_versions)
         partly_used = {name.partition("/")[0] for name in in_use if "/" in name}
@@ -179,7 +182,7 @@ class Table:
     def _in_use(self, keep_versions: int) -> set[str]:
         if keep_versions < 1:
             raise ValueError("The latest version is always kept")
-        commits = [self.commit(self.version - age) for age in range(min(keep_versions, self.version))]
+        commits = [self.commit_of(self.version - age) for age in range(min(keep_versions, self.version))]
         return {name for commit in commits for name in (*commit.folders.values(), commit.changes) if name}
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
@@ -219,7 +222,7 @@ class Table:
     def _update_catalog(self) -> None:
         if self._entry.version == self.version:
             return
-        old, new = self.commit(self._entry.version).folders, self.head.folders
+        old, new = self.commit_of(self._entry.version).folders, self.head.folders
         if self._column is None:
             self._entry.point_at_folder(self.folder / new.get(WHOLE_TABLE, "empty"), self.version)
         else:

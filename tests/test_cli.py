@@ -1,5 +1,7 @@
 """The command line, from clean tables through dirty feeds to a checked warehouse and its reports."""
 
+from pathlib import Path
+
 import pytest
 
 from martwright.cli import main
@@ -43,6 +45,11 @@ def test_a_stream_catches_up_once(spark, feeds, tmp_path):
     assert spark.table("cli_stream_bronze.order_messages").count() == 1538
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in documentation] == []
+
+
 def test_queries_are_listed_and_run_by_name(feeds, capsys):
     main(["list"])
     listing = capsys.readouterr().out

@@ -123,7 +123,7 @@ def test_the_published_reports(spark, loaded):
 
 def test_the_second_load_leaves_january_alone_and_empties_the_redated_day(history_of_runs):
     merge = next(merge for merge in history_of_runs[1][-1] if merge.table.spec is layout.FACT_SALES)
-    before, after = merge.table.commit(merge.before).folders, merge.table.commit(merge.after).folders
+    before, after = merge.table.commit_of(merge.before).folders, merge.table.commit_of(merge.after).folders
     assert {day for day in before if after.get(day) == before[day]} == {20240110, 20240111}
     assert before.keys() - after.keys() == {20240210}
     assert rows_of(restated_days(merge).where("NOT rewritten"), "fk_tempo_sk") == [(20240110,), (20240111,)]
