@@ -30,17 +30,26 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
 
 
+def connected_roots(links: DataFrame) -> DataFrame:
+    """From links between a `node` and a smaller `parent`, give each node the smallest of its group as `root`.
+
+    The roots themselves are left out. Links are shortened by the alternating algorithm of Kiveris et al. (2014),
+    in which the number of passes grows with the logarithm of a chain's length.
+    """
+    links = materialize(links.select("node", "parent"))
+    while not _are_stars(links):
+        links = materialize(_unite_parents(_skip_to_grandparents(links)))
+    return links.withColumnRenamed("parent", "root")
+
+
 def roots_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Link the nodes that share a value, and give each `node` the smallest node of its group as `root`.
 
     The roots themselves and unlinked nodes are left out. A value links its nodes to the smallest of them, not
-    to each other, so links never outnumber rows. They are then shortened by the alternating algorithm of
-    Kiveris et al. (2014), in which the number of passes grows with the logarithm of a chain's length.
+    to each other, so links never outnumber rows.
     """
     holders = rows.select(F.col(node).alias("node"), value).distinct()
     smallest = holders.groupBy(value).agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
     shared = smallest.where(F.col("holders") > 1).drop("holders")
-    links = materialize(skew_join(holders, shared, [value], where=F.col("node") != F.col("parent")).drop(value))
-    while not _are_stars(links):
-        links = materialize(_unite_parents(_skip_to_grandparents(links)))
-    return links.select(F.col("node").alias(node), F.col("parent").alias("root"))
+    links = skew_join(holders, shared, [value], where=F.col("node") != F.col("parent"))
+    return connected_roots(links).withColumnRenamed("node", node)

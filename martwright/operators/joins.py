@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Session setting: the longest list of keys that is sent to every executor.
+BROADCAST_KEYS = "spark.martwright.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 500_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate tables by column name, keeping repeated rows."""
@@ -43,3 +47,27 @@ def lookup(
     """Add the columns of a dimension that is unique in `key`. A miss gives null, or the column's default."""
     found = skew_join(rows, dimension, [key], "left")
     return found.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()})
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    listed = keys.toDF(*(f"_listed_{name}" for name in keys.columns))
+    same = reduce(and_, (rows[name].eqNullSafe(listed[f"_listed_{name}"]) for name in keys.columns))
+    count = keys.count()
+    if count == 0:
+        return rows.where(F.lit(how == "left_anti"))
+    is_short = count <= int(rows.sparkSession.conf.get(BROADCAST_KEYS, str(DEFAULT_BROADCAST_KEYS)))
+    return rows.join(F.broadcast(listed) if is_short else listed, same, how)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all of its columns, where null equals null.
+
+    The keys are counted first, so they should be stored. A short list is broadcast and the rows stay where they are;
+    a long one is joined through a shuffle.
+    """
+    return _filter_by(rows, keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `having_keys` leaves out."""
+    return _filter_by(rows, keys, "left_anti")

@@ -54,7 +54,7 @@ def open_session(name: str = "martwright", settings: Mapping[str, str] | None =
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

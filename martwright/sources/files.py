@@ -34,11 +34,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file, as `write_bytes` does."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, contents: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft, final = self._to_path(self / f"{name}.{uuid4().hex}.draft"), self._to_path(self / name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
