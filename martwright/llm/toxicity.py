@@ -4,9 +4,10 @@ A document is a bag of sentences and is toxic if any of them is (noisy-or):
 
     P(document) = 1 - (1 - leak) * product over its sentences of (1 - P(sentence))
 
-A sentence's probability is a logistic function of the cues in it: words, word stems and word pairs. Spark selects
-the cues by counting them over the labelled sample. A sentence without cues has probability 0, so that length alone
-never makes a document toxic; `leak` accounts for the labels that no cue explains.
+A sentence's probability is a logistic function of the cues in it: words, word stems and word pairs, of which each
+word contributes only its clearest. Spark selects the cues by counting them over the labelled sample. A sentence
+without cues has probability 0, so that length alone never makes a document toxic; `leak` accounts for the labels that
+no cue explains.
 """
 
 from collections.abc import Sequence
@@ -35,12 +36,15 @@ from martwright.llm.words import Lexicon, Words, lexical_alphabet, mix, offsets_
 THRESHOLD = 0.7
 
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
 # The log-odds of a sentence before the weights of its cues are added.
-_BASE_LOGIT = -6.0
+_BASE_LOGIT = -5.0
 # A cue needs this G statistic (p < 0.001), and must be this many times as common in toxic documents as in others.
 _LEAST_EVIDENCE, _LEAST_LIFT = 10.8, 2
 _COPY_SIGNATURES = 4
+# At this G statistic a cue is as likely real as a fluke among the very many features that were tried.
+_EVEN_EVIDENCE = 20
+_PRIOR_PRECISION, _FAINTEST_CUE = 0.2, 0.1
 _STEPS, _STEP_SIZE = 300, 0.2
 
 
@@ -55,12 +59,15 @@ class _Sentences:
         whole = words.hashes()
         before = np.roll(whole, 1)
         before[self.first_words[:-1]] = 0
-        self.features = np.stack([whole, ~words.hashes(_STEM_LETTERS), mix(before) ^ whole], axis=1)
+        stems = [mix(words.hashes(letters), letters) for letters in _STEM_LETTERS]
+        self.features = np.stack([whole, *stems, mix(before) ^ whole], axis=1)
 
-    def hits(self, cues: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the cue of every occurrence of a cue, in text order."""
+    def hits(self, cues: Lexicon, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sentence and the clearest cue of every word that has any, in text order."""
         positions, numbers = cues.find(self.features.ravel())
-        return np.searchsorted(self.first_words, positions // self.features.shape[1], "right") - 1, numbers
+        words = positions // self.features.shape[1]
+        numbers, is_first = numbers[np.lexsort((-priors[numbers], words))], np.diff(words, prepend=-1) > 0
+        return np.searchsorted(self.first_words, words[is_first], "right") - 1, numbers[is_first]
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the first to the last word of each sentence, in code points of its own text."""
@@ -77,10 +84,13 @@ def _copy_signatures(texts: pa.Array) -> list[pa.Array]:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """Thin out documents that share a min-hash. Many copies of a toxic text would make all its words look like cues."""
+    """Leave out the documents whose min-hashes are mostly those of earlier ones.
+
+    Many copies of one toxic text would make all its words look like cues.
+    """
     signed = store(map_texts(sample, _copy_signatures, "signatures array<bigint>", ["doc_id", "label", "text"]))
     firsts = signed.select("doc_id", F.explode("signatures")).groupBy("col").agg(F.min("doc_id").alias("doc_id"))
-    originals = store(firsts.groupBy("doc_id").count().where(F.col("count") == _COPY_SIGNATURES))
+    originals = store(firsts.groupBy("doc_id").count().where(F.col("count") >= _COPY_SIGNATURES / 2))
     return signed.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
@@ -99,25 +109,31 @@ def _g_statistic(table: Sequence[Sequence[Column]]) -> Column:
 
 
 def _select_cues(sample: DataFrame, most: int) -> tuple[Lexicon, np.ndarray]:
-    """The features that lean most clearly towards toxic documents, with the evidence for each."""
+    """The features that lean most clearly towards toxic documents, with the weight that each deserves on its own.
+
+    That weight follows from how far the cue lifts its documents' toxic share, and from how surely it is no fluke.
+    """
     documents, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     all_clean = documents - all_toxic
     lists = map_texts(sample, _feature_lists, "features array<bigint>", ["label"])
     features = lists.select("label", F.explode(F.array_distinct("features")).alias("feature"))
     counts = features.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
     toxic, clean = F.col("toxic"), F.col("documents") - F.col("toxic")
-    evidence = _g_statistic([(toxic, clean), (all_toxic - toxic, all_clean - clean)]).alias("evidence")
+    evidence = _g_statistic([(toxic, clean), (all_toxic - toxic, all_clean - clean)])
     leaning = counts.where((toxic > 1) & (toxic * all_clean > _LEAST_LIFT * clean * all_toxic))
-    clear = leaning.select("feature", evidence).where(F.col("evidence") >= _LEAST_EVIDENCE)
-    cues = clear.orderBy(F.desc("evidence"), "feature").limit(most).toArrow().sort_by("feature")
-    return Lexicon(cues["feature"].to_numpy()), cues["evidence"].to_numpy()
+    lift = 1 - (clean + 0.2) / (toxic + clean + 0.4) * documents / max(1, all_clean)
+    chance = (lift / (1 + F.exp((_EVEN_EVIDENCE - evidence) / 2))).alias("chance")
+    clear = leaning.where(evidence >= _LEAST_EVIDENCE).select("feature", chance)
+    cues = clear.where(F.col("chance") > 0).orderBy(F.desc("chance"), "feature").limit(most).toArrow().sort_by("feature")
+    chances = cues["chance"].to_numpy()
+    return Lexicon(cues["feature"].to_numpy()), np.log(chances / (1 - chances)) - _BASE_LOGIT
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
-    """The cue weights and the leak's log-odds that best explain the labels, found by projected Adam steps.
+def _fit_noisy_or(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The cue weights and the leak's log-odds that best explain the labels, found by Adam steps.
 
-    Weights are not negative and carry an L1 penalty that fades with a cue's evidence. A doubtful cue thus survives
-    only if it explains labels that no other cue does.
+    Each weight is drawn towards its prior. Otherwise a cue would get none just because, in the sample, it happens never
+    to be the only one in a document.
     """
     is_toxic = bags["label"].to_numpy() == 1
     sentences, cues = bags["sentences"].combine_chunks(), bags["cues"].combine_chunks().flatten().to_numpy()
@@ -125,20 +141,18 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
     places, sentence_of = np.unique(places, return_inverse=True)
     bag_of = places >> 32
 
-    penalty = np.append(np.clip(np.exp((20 - evidence) / 4), 1e-4, 0.5), 0)
-    values = np.append(np.full(len(evidence), 1.0), -3.0)
+    values = np.append(priors, -3.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         logits = _BASE_LOGIT + np.bincount(sentence_of, values[cues], len(places))
         leak = _sigmoid(values[-1])
         hazards = np.bincount(bag_of, np.logaddexp(0, logits), len(is_toxic)) - np.log1p(-leak)
         slopes = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_cue = np.bincount(cues, (slopes[bag_of] * _sigmoid(logits))[sentence_of], len(evidence))
+        by_cue = np.bincount(cues, (slopes[bag_of] * _sigmoid(logits))[sentence_of], len(priors))
         # One made-up clean document and a tenth of a toxic one keep the leak away from 0 and 1.
-        gradient = np.append(by_cue, slopes.sum() * leak + 1.1 * leak - 0.1) + penalty
+        gradient = np.append(by_cue + _PRIOR_PRECISION * (values[:-1] - priors), (slopes.sum() + 1.1) * leak - 0.1)
         momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.9 * scale + 0.1 * gradient**2
         values -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        values[:-1] = np.maximum(values[:-1], 0)
     return values[:-1], float(values[-1])
 
 
@@ -151,6 +165,7 @@ class ToxicityModel:
     """Cues with their weights. Scores depend on the whole text and on nothing else."""
 
     cues: Lexicon
+    priors: np.ndarray
     weights: np.ndarray
     leak_logit: float
 
@@ -163,22 +178,23 @@ class ToxicityModel:
         """
         texts = docs.select("doc_id", whole_text().alias("text"))
         sample = _without_copies(labelled_sample(texts, labels, sample_size))
-        cues, evidence = _select_cues(sample, most_cues)
+        cues, priors = _select_cues(sample, most_cues)
 
         def occurrences(chunk: pa.Array) -> list[pa.Array]:
             sentences = _Sentences(chunk)
-            hit_sentences, hit_cues = sentences.hits(cues)
+            hit_sentences, hit_cues = sentences.hits(cues, priors)
             offsets = np.searchsorted(hit_sentences, sentences.firsts)
             return [list_array(offsets, hit_sentences), list_array(offsets, hit_cues)]
 
         bags = map_texts(sample, occurrences, "sentences array<bigint>, cues array<bigint>", ["doc_id", "label"])
-        weights, leak_logit = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), evidence)
-        useful = weights > 0.05
-        return cls(Lexicon(cues.hashes[useful]), weights[useful], leak_logit)
+        weights, leak_logit = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), priors)
+        # Faint cues tell little, but enough of them would add up to a verdict on any very long text.
+        telling = _sigmoid(_BASE_LOGIT + weights) >= _FAINTEST_CUE
+        return cls(Lexicon(cues.hashes[telling]), priors[telling], weights[telling], leak_logit)
 
     def _assess(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         sentences = _Sentences(texts)
-        hit_sentences, hit_cues = sentences.hits(self.cues)
+        hit_sentences, hit_cues = sentences.hits(self.cues, self.priors)
         suspects, suspect_of = np.unique(hit_sentences, return_inverse=True)
         logits = _BASE_LOGIT + np.bincount(suspect_of, self.weights[hit_cues], len(suspects))
         text_of = run_numbers(np.searchsorted(suspects, sentences.firsts))
