@@ -107,12 +107,13 @@ def assemble(pieces: DataFrame, length: int = SEQUENCE_TOKENS, padding_id: int =
     return grouped.select("sequence_id", padded.alias("ids"), F.col("pieces.offset").alias("boundaries"))
 
 
-def packing_plan(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes in sequences of 2048 tokens, with a checksum in place of its ids."""
+def training_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The pieces of the documents in sequences of 2048 tokens, each with a checksum of its ids."""
     pieces = pack(docs, Vocabulary.load(spark, TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "hilbert_key")
+    placement = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.select(*placement, "hilbert_key", "ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing plan of all documents."""
-    return packing_plan(spark, read_documents(spark, data_dir))
+    """Where each piece of every document goes."""
+    return training_pieces(spark, read_documents(spark, data_dir)).drop("ids")
