@@ -8,11 +8,12 @@ are treated as each stage's operator describes, and no documents in means no row
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.llm.copies import drop_copies
-from martwright.llm.corpus import read_documents, store
+from martwright.llm.corpus import read_documents
 from martwright.llm.decontamination import drop_contaminated, read_items
 from martwright.llm.jaccard import drop_near_copies
-from martwright.llm.packing import packing_plan
+from martwright.llm.packing import training_pieces
 from martwright.llm.toxicity import fit_to_labels
+from martwright.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return packing_plan(spark, docs)
+    """Cut the documents into pieces of token ids, each with its place in a sequence of 2048."""
+    return training_pieces(spark, docs)
 
 
 STAGES = [
@@ -52,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a folder's documents through all stages, storing each result as Parquet in the shared checkpoint folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(result)
+        docs = spark.read.parquet(result)
     return docs
