@@ -54,7 +54,9 @@ def _merge_within_salts(batch_winners: DataFrame, split_digests: DataFrame) -> D
             "salt_size": F.sum("batch_size").over(all_of_them),
         }
     )
-    numbered = merged.withColumn("variant", F.dense_rank().over(Window.partitionBy("digest", "salt").orderBy("content")))
+    # This number stands in for the text from here on, in case digests collide.
+    variant = F.dense_rank().over(Window.partitionBy("digest", "salt").orderBy("content"))
+    numbered = merged.withColumn("variant", variant)
     return numbered.withColumn("content", F.when(F.col("leads") & F.col("is_split"), F.col("content")))
 
 

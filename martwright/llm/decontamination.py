@@ -27,7 +27,7 @@ from martwright.sources.feeds import read_input
 # piece always lies whole in one of them.
 PIECE_WORDS = 64
 _K1, _B = 1.2, 0.75
-_LEAK = pa.struct({"item_id": pa.int64()} | dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64()))
+_LEAK = pa.struct({"item_id": "int64", "score": "double", "question_overlap": "double", "answer_overlap": "double"})
 _LEAK_FIELDS = "item_id bigint, score double, question_overlap double, answer_overlap double"
 
 
@@ -72,7 +72,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     text = whole_text()
     question, sentences = (F.regexp_substr(text, F.lit(rf"(?s)^.*{end}(?=\s++\S)")) for end in (r"\?", r"[.!]"))
     question = F.coalesce(question, sentences, text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def _words(texts: pa.Array) -> Words:

@@ -92,7 +92,7 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     keep = ["doc_id", _digest().alias("digest")]
     sizes = map_texts(docs, lambda texts: [np.diff(similarity.sets(texts)[0])], "n_shingles bigint", keep)
-    by_id = sizes.groupBy("doc_id").agg(F.max(F.struct("digest", "n_shingles")).alias("row"), F.count("*").alias("rows"))
+    by_id = sizes.groupBy("doc_id").agg(F.expr("max(struct(digest, n_shingles)) AS row"), F.count("*").alias("rows"))
     size = F.col("row.n_shingles")
     may_link = similarity.suffices(size - F.coalesce("unshared", F.lit(0)), size) | (F.col("rows") > 1)
     digest = F.when(may_link & (size > 0), F.col("row.digest"))
@@ -106,7 +106,8 @@ def _rarest_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     common. `unshared` counts the text's shingles that no other has; they open the order and need no rows.
     """
     sets = map_texts(texts, lambda chunk: [list_array(*similarity.sets(chunk))], "shingles array<bigint>", ["text_id"])
-    shingles = sets.withColumn("size", F.size("shingles")).select("text_id", "size", F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    shingles = sized.select("text_id", "size", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     from_the_end = Window.partitionBy("text_id").orderBy(F.desc("holders"), "shingle")
     whole_set = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

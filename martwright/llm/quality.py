@@ -187,12 +187,12 @@ class QualityModel:
         def top(view: str, label: int) -> DataFrame:
             certainty = F.col(f"{view}_score") if label else 1 - F.col(f"{view}_score")
             ranked = scored.where(certainty >= confidence).orderBy(certainty.desc(), F.xxhash64("doc_id"))
-            return ranked.limit(quotas[label]).select("doc_id", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
+            return ranked.limit(quotas[label]).selectExpr("doc_id", f"{label} AS label", f"'{view}' AS teacher")
 
         return union_all(top(view, label) for view in VIEWS for label in quotas)
 
     def score(self, described: DataFrame) -> DataFrame:
-        """doc_id with the probability of being good by each view, content_score and metadata_score, and by both: score."""
+        """doc_id and the probability of being good: content_score and metadata_score by one view, score by both."""
 
         def probabilities(batch: pa.RecordBatch) -> Iterator[Sequence]:
             logits = [self.views[view].logits(_matrix(batch, view)) for view in VIEWS]

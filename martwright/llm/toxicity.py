@@ -123,8 +123,8 @@ def _select_cues(sample: DataFrame, most: int) -> tuple[Lexicon, np.ndarray]:
     leaning = counts.where((toxic > 1) & (toxic * all_clean > _LEAST_LIFT * clean * all_toxic))
     lift = 1 - (clean + 0.2) / (toxic + clean + 0.4) * documents / max(1, all_clean)
     chance = (lift / (1 + F.exp((_EVEN_EVIDENCE - evidence) / 2))).alias("chance")
-    clear = leaning.where(evidence >= _LEAST_EVIDENCE).select("feature", chance)
-    cues = clear.where(F.col("chance") > 0).orderBy(F.desc("chance"), "feature").limit(most).toArrow().sort_by("feature")
+    clear = leaning.where(evidence >= _LEAST_EVIDENCE).select("feature", chance).where(F.col("chance") > 0)
+    cues = clear.orderBy(F.desc("chance"), "feature").limit(most).toArrow().sort_by("feature")
     chances = cues["chance"].to_numpy()
     return Lexicon(cues["feature"].to_numpy()), np.log(chances / (1 - chances)) - _BASE_LOGIT
 
