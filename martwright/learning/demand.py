@@ -1,8 +1,8 @@
 """Forecast how many order lines each category will get per day."""
 
 from datetime import date, timedelta
-from math import exp
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,48 +12,62 @@ from martwright.operators.dedup import require_keys
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
-# Growth and the weekly rhythm are learned from this many weeks, and each category's level from the last few.
-SHAPE_WEEKS = 16
-LEVEL_WEEKS = 8
+# Every day before the cutoff counts, but half as much as one that is this many days more recent.
+GROWTH_HALF_LIFE = 42
+LEVEL_HALF_LIFE = 28
 BASELINE_DAYS = 28
 
 
-def _in_last(days: int) -> Column:
-    return F.col("offset").between(-days, -1)
+def _daily_growth(past: DataFrame) -> float:
+    """The slope of a weighted line through the logarithms of the weekly totals.
+
+    It is held to a doubling or halving per `LEVEL_HALF_LIFE`, beyond which old days would outweigh recent ones.
+    """
+    weeks = past.groupBy(F.floor(F.col("offset") / 7).alias("week")).agg(F.log(F.sum("lines")).alias("size"))
+    week, size = F.col("week"), F.col("size")
+    weight = F.pow(2.0, week * 7 / GROWTH_HALF_LIFE)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    spread = mean(week * week) - mean(week) ** 2
+    slope = F.when(spread > 1e-6, (mean(week * size) - mean(week) * mean(size)) / spread)
+    limit = np.log(2) / LEVEL_HALF_LIFE
+    return float(np.clip(weeks.agg(or_zero(slope)).first()[0] / 7, -limit, limit))
 
 
-def _daily_shape(demand: DataFrame, horizon: int) -> dict[int, float]:
-    """The relative demand of each day, by its offset from the cutoff: steady growth times a weekday's factor.
+def _recent_lines() -> Column:
+    return F.sum(F.col("lines") * F.pow(2.0, F.col("offset") / LEVEL_HALF_LIFE))
+
+
+def _daily_factors(past: DataFrame, horizon: int) -> list[float]:
+    """Each coming day's demand as a multiple of the weighted past: steady growth times a weekday's level.
 
     Both are pooled over all categories, since a small category's own figures are mostly noise.
     """
-    past = demand.where(_in_last(7 * SHAPE_WEEKS))
-    weeks = past.groupBy(F.floor(F.col("offset") / 7).alias("week")).agg(F.sum("lines").alias("lines"))
-    growth = weeks.agg(or_zero(F.regr_slope(F.log("lines"), "week"))).first()[0] / 7
-    without_growth = F.col("lines") / F.exp(F.col("offset") * growth)
-    weekdays = dict(past.groupBy(F.pmod("offset", F.lit(7))).agg(F.sum(without_growth)).collect())
-    return {offset: weekdays.get(offset % 7, 0.0) * exp(offset * growth) for offset in range(-7 * LEVEL_WEEKS, horizon)}
+    growth, by_weekday = _daily_growth(past), past.groupBy(F.pmod("offset", F.lit(7)))
+    observed, first_day = np.zeros(7), -7
+    for weekday, lines, earliest in by_weekday.agg(_recent_lines(), F.min("offset")).collect():
+        observed[weekday], first_day = lines, min(first_day, earliest)
+    before, coming = np.arange(first_day, 0), np.arange(horizon)
+    exposure = np.bincount(before % 7, np.exp(before * (growth + np.log(2) / LEVEL_HALF_LIFE)))
+    return ((observed / exposure)[coming % 7] * np.exp(coming * growth) / (observed.sum() or 1)).tolist()
 
 
 def demand_forecast(sales: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """For each category known before `cutoff` and each of the next `horizon` days: actual, baseline and forecast.
 
-    The baseline is the mean of the last four weeks. The forecast spreads a category's recent demand over the
-    coming days by the shared daily shape. Neither sees anything from the cutoff on.
+    The baseline is the mean of the last four weeks. The forecast learns from all earlier days, the recent ones
+    weighing most. Neither sees anything from the cutoff on.
     """
     dated = require_keys(sales, ["category"]).where(F.col("order_date") < F.lit(cutoff + timedelta(days=horizon)))
     offset = F.datediff("order_date", F.lit(cutoff)).alias("offset")
     demand = materialize(dated.groupBy("category", offset).agg(F.count("*").alias("lines")))
 
-    shape = _daily_shape(demand, horizon)
-    recent_shape = sum(weight for day, weight in shape.items() if day < 0)
-    factors = F.lit([shape[day] / recent_shape if recent_shape else 0.0 for day in range(horizon)])
-
-    def lines_in_last(days: int) -> Column:
-        return or_zero(F.sum(F.when(_in_last(days), F.col("lines"))))
-
-    categories = demand.where(F.col("offset") < 0).groupBy("category")
-    levels = categories.agg(lines_in_last(BASELINE_DAYS).alias("month"), lines_in_last(7 * LEVEL_WEEKS).alias("recent"))
+    past = demand.where(F.col("offset") < 0)
+    factors = F.lit(_daily_factors(past, horizon))
+    month = or_zero(F.sum(F.when(F.col("offset") >= -BASELINE_DAYS, F.col("lines"))))
+    levels = past.groupBy("category").agg(month.alias("month"), _recent_lines().alias("recent"))
     days = levels.select("*", F.posexplode(factors).alias("offset", "factor"))
     return days.join(demand, ["category", "offset"], "left").select(
         "category",

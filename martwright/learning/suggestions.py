@@ -1,76 +1,82 @@
-"""Suggest products that a customer has not bought yet."""
+"""Suggest products that a customer has not bought yet.
+
+Customers are taken to fall into a few tastes, each with its own liking for every product: a mixture of multinomials,
+fitted by expectation maximisation. Every purchase counts in every round, yet no two products or customers are ever
+paired, so the work grows with the purchases alone.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.sales import read_purchases
 from martwright.operators.dedup import require_keys
-from martwright.operators.joins import skew_join, union_all
+from martwright.operators.joins import skew_join
 from martwright.operators.ranking import top_per_group
-from martwright.operators.sequences import Sequences, explode_count, number_rows, previous
+from martwright.operators.sequences import explode_count, number_rows
 from martwright.sources.scratch import materialize
 
-# A product's companions are trusted less while it has few links: as if this many more led nowhere.
-_PRIOR_LINKS = 50
+_TASTES, _ROUNDS = range(16), 8
+# A customer with more products than this, such as a reseller, weighs no more in all than one with this many.
+_FULL_WEIGHT_PRODUCTS = 50
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's `rank` by distinct buyers, and its `popularity`: its share of all first purchases."""
-    ranked = number_rows(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], "rank")
-    return ranked.select("product_id", "rank", (F.col("count") / max(owned.count(), 1)).alias("popularity"))
+def _memberships(customers: DataFrame, odds: list[Column]) -> DataFrame:
+    """Each customer's number of products, likeliest `taste`, and weight in every taste."""
+    listed = customers.select("customer_id", "owns", F.array(*odds).alias("odds"), sum(odds).alias("all_odds"))
+    weight = F.least(F.lit(1), _FULL_WEIGHT_PRODUCTS / F.col("owns")) / F.col("all_odds")
+    likeliest = F.array_position("odds", F.array_max("odds")) - 1
+    weights = ((F.col("odds")[taste] * weight).alias(f"member_{taste}") for taste in _TASTES)
+    return materialize(listed.select("customer_id", "owns", likeliest.alias("taste"), *weights))
 
 
-def _companions(owned: DataFrame, count: int) -> DataFrame:
-    """The model: for each product, those most often bought right before or after it, with that `affinity`.
+def _likings(held: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Per product, its weight in each taste; and each taste's total.
 
-    Linking only neighbours in a customer's sequence uses every purchase, yet gives a reseller with a million
-    products a million links rather than all their pairs.
+    Every taste also gets overall popularity, with the weight of an average taste, so that none rules a product out.
     """
-    shuffled = owned.withColumn("lot", F.xxhash64("customer_id", "product_id"))
-    sequences = Sequences.of(shuffled, ["customer_id"], ["first_order", "lot", "product_id"])
-    steps = require_keys(sequences.add(earlier=previous(F.col("product_id"))).rows, ["earlier"])
-    both_ways = steps.selectExpr("stack(2, product_id, earlier, earlier, product_id) AS (product_id, companion)")
-    links = both_ways.groupBy("product_id", "companion").count()
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    closest = top_per_group(
-        links.where(F.col("count") > 1), ["product_id"], [F.desc("count"), F.asc("companion")], count
-    )
-    affinity = F.col("count") / (F.col("total") + _PRIOR_LINKS)
-    return closest.join(totals, "product_id").select("product_id", "companion", affinity.alias("affinity"))
+    sums = [F.sum(f"member_{taste}").alias(f"liking_{taste}") for taste in _TASTES]
+    products = materialize(held.groupBy("product_id").agg(F.count("*").alias("buyers"), *sums))
+    purchases, *totals = (total or 0 for total in products.drop("product_id").groupBy().sum().first())
+    prior = sum(totals) / len(totals)
+    popularity = F.col("buyers") * (prior / max(purchases, 1))
+    smoothed = {f"liking_{taste}": F.col(f"liking_{taste}") + popularity for taste in _TASTES}
+    return products.withColumns(smoothed), [total + prior for total in totals]
+
+
+def _fit(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers' tastes and the products' likings, starting from tastes drawn by a hash of the customer."""
+    drawn = F.pmod(F.xxhash64("customer_id"), F.lit(len(_TASTES)))
+    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
+    members = _memberships(customers, [(drawn == taste).cast("double") for taste in _TASTES])
+    for _ in range(_ROUNDS):
+        held = skew_join(owned, members, ["customer_id"])
+        products, totals = _likings(held)
+        # A customer's own purchases are left out of the likings that it is judged by, or it would never move.
+        fits = [f"sum(ln((liking_{taste} - member_{taste}) / {totals[taste]!r}D)) AS fit_{taste}" for taste in _TASTES]
+        judged = skew_join(held, products, ["product_id"]).groupBy("customer_id", "owns").agg(*map(F.expr, fits))
+        judged = judged.withColumn("best", F.greatest(*(f"fit_{taste}" for taste in _TASTES)))
+        members = _memberships(judged, [F.expr(f"exp(fit_{taste} - best)") for taste in _TASTES])
+    return members, products
 
 
 def suggestions(purchases: DataFrame, count: int) -> DataFrame:
-    """The `count` best products that each customer does not own, by affinity with those it does plus popularity.
+    """The `count` products that each customer's taste likes best among those that the customer does not own.
 
-    A customer who owns n products is also offered the n + `count` most popular, so the list is always full
-    unless the shop has nothing else.
+    These are sure to lie among the taste's n + `count` favourites for a customer who owns n, so only those are joined.
     """
-    pairs = purchases.groupBy("customer_id", "product_id")
-    owned = materialize(pairs.agg(F.min(F.struct("order_date", "order_id")).alias("first_order")))
-    popular = _popularity(owned)
-    as_companion = popular.withColumnRenamed("product_id", "companion")
-    companions = materialize(skew_join(_companions(owned, count), as_companion, ["companion"]))
-
-    related = skew_join(owned, companions, ["product_id"])
-    ranks = explode_count(owned.groupBy("customer_id").count(), F.col("count") + count, "rank")
-    fillers = skew_join(ranks, popular, ["rank"])
-    # Owned products ride along as offers, which rules them out without a join of their own.
-    offers = union_all(
-        [
-            related.selectExpr("customer_id", "companion AS product_id", "affinity", "popularity", "false AS is_owned"),
-            fillers.selectExpr("customer_id", "product_id", "0D AS affinity", "popularity", "false AS is_owned"),
-            owned.selectExpr("customer_id", "product_id", "0D AS affinity", "0D AS popularity", "true AS is_owned"),
-        ]
-    )
-    scored = offers.groupBy("customer_id", "product_id").agg(
-        (F.sum("affinity") + F.max("popularity")).alias("score"), F.bool_or("is_owned").alias("is_owned")
-    )
-    best = top_per_group(
-        scored.where(~F.col("is_owned")), ["customer_id"], [F.desc("score"), F.asc("product_id")], count
-    )
-    return best.select("customer_id", "place", "product_id")
+    owned = materialize(purchases.select("customer_id", "product_id").distinct())
+    members, products = _fit(owned)
+    likings = F.posexplode(F.array(*(F.round(f"liking_{taste}", 9) for taste in _TASTES))).alias("taste", "liking")
+    ranking = number_rows(products.select("product_id", likings), ["taste", F.desc("liking"), "product_id"], "entry")
+
+    catalogue = products.count()
+    needed = F.least(F.col("owns") + count, F.lit(catalogue))
+    ranks = explode_count(members.select("customer_id", "owns", "taste"), needed, "rank")
+    entries = ranks.select("customer_id", (F.col("taste") * catalogue + F.col("rank")).alias("entry"))
+    offers = skew_join(entries, ranking, ["entry"]).join(owned, ["customer_id", "product_id"], "left_anti")
+    return top_per_group(offers, ["customer_id"], [F.asc("entry")], count).select("customer_id", "place", "product_id")
 
 
 def recommend_products(

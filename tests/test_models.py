@@ -102,6 +102,12 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(spark, hostile_dir):
     assert_same_rows(seen, unseen)
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    sales = spark.createDataFrame([("old", date(2023, 4, 3)), ("new", MARCH)], "category string, order_date date")
+    forecast = dict(rows_of(demand_forecast(sales, FORECAST_START, 14).groupBy("category").sum("forecast")))
+    assert 0 < forecast["old"] < forecast["new"]
+
+
 def checked_suggestions(spark, data_dir):
     """Each customer's suggestions, earlier products and later products, once the lists are shown to be well formed."""
     earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
