@@ -1,15 +1,28 @@
 """Find the customer ids that probably belong to the same person."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import fold_case
+from martwright.analytics.sales import read_sales
+from martwright.functions.money import MONEY_TOTAL, or_zero, sum_or_zero
+from martwright.functions.text import fold_case, normalize_code
 from martwright.operators.components import roots_by_shared_value
 from martwright.operators.dedup import require_keys
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, skew_join
 from martwright.operators.similarity import close_rows
+from martwright.plans.layout import CUSTOMER_ATTRIBUTES, GOLD
 from martwright.plans.staging import latest_customers
-from martwright.sources.feeds import CUSTOMERS
+from martwright.sources.feeds import ARRIVAL, CUSTOMERS
+from martwright.sources.tables import TableSpec
+from martwright.sources.warehouse import Warehouse
+
+_GROUP = {"master_id": "string", "group_size": "bigint"}
+CUSTOMER_MASTER_MAP = TableSpec(GOLD, "customer_master_map", {"customer_id": "string"} | _GROUP)
+CUSTOMER_MASTER = TableSpec(
+    GOLD,
+    "customer_master",
+    _GROUP | CUSTOMER_ATTRIBUTES | {"order_count": "bigint", "last_order_date": "date", "revenue_net": MONEY_TOTAL},
+)
 
 
 def identities(raw: DataFrame) -> DataFrame:
@@ -22,6 +35,34 @@ def identities(raw: DataFrame) -> DataFrame:
     return lookup(mastered, sizes, "master_id", {"group_size": 1})
 
 
+def master_records(masters: DataFrame, raw: DataFrame, sales: DataFrame) -> DataFrame:
+    """One record per person of `masters`: the newest usable name, email and address, and the sales of all accounts.
+
+    Forms and sales are folded per account first, so neither a busy account nor a large group burdens one task.
+    """
+    tidied = {"customer_name": F.trim("customer_name"), "email": fold_case("email"), "city": F.trim("city")}
+    forms = raw.withColumns(tidied | {"state": normalize_code("state"), "saved_at": CUSTOMERS.time()})
+
+    def best_form(is_usable: str) -> Column:
+        return F.max(F.when(F.expr(is_usable), F.struct("saved_at", ARRIVAL, *CUSTOMER_ATTRIBUTES)))
+
+    usable = {"named": "customer_name != ''", "mailed": "contains(email, '@')", "placed": "city != ''"}
+    best_forms = forms.groupBy("customer_id").agg(*(best_form(test).alias(name) for name, test in usable.items()))
+    orders = require_keys(sales, ["customer_id"]).groupBy("order_id", "customer_id", "order_date")
+    bought = orders.agg(F.sum("revenue_net").alias("net")).groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.max("order_date").alias("order_date"), F.sum("net").alias("net")
+    )
+    accounts = skew_join(best_forms.join(bought, "customer_id", "left"), masters, ["customer_id"])
+    return accounts.groupBy(*_GROUP).agg(
+        F.max("named")["customer_name"].alias("customer_name"),
+        F.max("mailed")["email"].alias("email"),
+        *(F.max("placed")[name].alias(name) for name in ("city", "state")),
+        or_zero(F.sum("orders")).alias("order_count"),
+        F.max("order_date").alias("last_order_date"),
+        sum_or_zero("net").alias("revenue_net"),
+    )
+
+
 def similar_customers(customers: DataFrame, max_edits: int) -> DataFrame:
     """Every pair of customers of one city whose names, ignoring case and padding, are at most `max_edits` apart."""
     folded = customers.select(
@@ -39,3 +80,10 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 def match_similar_customers(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """List the accounts that look like one person who signed up again with a typing slip."""
     return similar_customers(latest_customers(CUSTOMERS.read(spark, data_dir)), max_edits)
+
+
+def build_customer_master(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store one master record per person, and the map from every customer id to its master."""
+    warehouse, raw = warehouse or Warehouse.temporary(spark), CUSTOMERS.read(spark, data_dir)
+    masters = warehouse.store(CUSTOMER_MASTER_MAP, identities(raw))
+    return warehouse.store(CUSTOMER_MASTER, master_records(masters, raw, read_sales(spark, data_dir)))

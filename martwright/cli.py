@@ -1,25 +1,32 @@
-"""The command line: refresh and inspect a warehouse, run a stream or a query, or generate trial feeds."""
+"""The command line: refresh, repair and inspect a warehouse, run a stream or a query, or generate trial feeds."""
 
 import argparse
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from martwright.plans.bronze import BRONZE_TABLES
+from martwright.plans.erasure import erase_customers
+from martwright.plans.facts import stale_facts
 from martwright.plans.layout import ALL_TABLES, GOLD
 from martwright.plans.operations import control_totals
+from martwright.plans.promotions import add_promotions
+from martwright.plans.publishing import Publication, publish
 from martwright.plans.refresh import discard, refresh
+from martwright.plans.repairs import rekey_sales, restate_customers, retire_stale_sales
 from martwright.plans.reports import attribution_shifts, revenue_by_state_then
 from martwright.plans.schedule import Load
 from martwright.plans.views import DAILY_SALES, REVENUE_BY_STATE
-from martwright.quality.warehouse_audits import stale_facts, star_findings
+from martwright.quality.warehouse_audits import star_findings
 from martwright.queries import QUERIES, TOPICS
 from martwright.session import open_session
 from martwright.sources.feeds import CUSTOMERS, FEEDS, LEGACY_CUSTOMERS, ORDER_ITEMS, ORDERS, Feed, read_input
 from martwright.sources.files import Folder
 from martwright.sources.merges import merge_report
 from martwright.sources.scratch import materialize
+from martwright.sources.tables import TableSpec
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import enrichment, intake, upkeep
 from martwright.streaming.jobs import StreamJob
@@ -36,35 +43,50 @@ REPORTS = {
     "stale-facts": stale_facts,
 }
 
-# Each builds a job from the warehouse, a function that opens a feed as a stream, and the data folder.
-STREAMS: dict[str, Callable[[Warehouse, Callable[[Feed], DataFrame], str], StreamJob]] = {
+# Repairs that need nothing but the warehouse.
+REPAIRS = {"retire-stale": retire_stale_sales, "rekey-unknown": rekey_sales}
+
+
+def _pairing_job(warehouse: Warehouse, feed: Callable[[Feed], DataFrame], args: argparse.Namespace) -> StreamJob:
+    clock = enrichment.FeedClock(warehouse)
+    if args.complete_until:
+        clock.advance_to(args.complete_until)
+    return enrichment.pairing_job(warehouse, feed(ORDER_ITEMS), feed(ORDERS), clock, salts=args.salts)
+
+
+# Each builds a job from the warehouse, a function that opens a feed as a stream, and the command's arguments.
+STREAMS: dict[str, Callable[[Warehouse, Callable[[Feed], DataFrame], argparse.Namespace], StreamJob]] = {
     "land-lines": lambda warehouse, feed, _: intake.landing_job(warehouse, feed(ORDER_ITEMS)),
     "first-deliveries": lambda warehouse, feed, _: intake.first_deliveries_job(warehouse, feed(ORDERS)),
     "feed-health": lambda warehouse, feed, _: intake.feed_health_job(warehouse, {each: feed(each) for each in FEEDS}),
     "orders": lambda warehouse, feed, _: upkeep.orders_job(warehouse, feed(ORDERS)),
     "customer-history": lambda warehouse, feed, _: upkeep.customer_history_job(warehouse, feed(CUSTOMERS)),
     "daily-sales": lambda warehouse, feed, _: upkeep.daily_sales_job(warehouse, feed(ORDERS), feed(ORDER_ITEMS)),
-    "customer-lookup": lambda warehouse, feed, data_dir: enrichment.customer_lookup_job(
-        warehouse, feed(ORDERS), read_input(warehouse.spark, data_dir, LEGACY_CUSTOMERS)
-    ),
-    "pair-lines": lambda warehouse, feed, _: enrichment.pairing_job(
-        warehouse, feed(ORDER_ITEMS), feed(ORDERS), enrichment.FeedClock(warehouse)
+    "customer-lookup": lambda warehouse, feed, args: enrichment.customer_lookup_job(
+        warehouse, feed(ORDERS), read_input(warehouse.spark, args.data, LEGACY_CUSTOMERS)
     ),
+    "pair-lines": _pairing_job,
 }
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(open_session(), args.warehouse, args.prefix)
+def _warehouse(args: argparse.Namespace, read_only: bool = False) -> Warehouse:
+    return Warehouse(open_session(), args.warehouse, args.prefix, read_only)
 
 
-def _stored_warehouse(args: argparse.Namespace) -> Warehouse:
-    """A warehouse to read. A mistyped folder must not pass for an empty, faultless one."""
-    warehouse = _warehouse(args)
+def _stored_warehouse(args: argparse.Namespace, read_only: bool = True) -> Warehouse:
+    """A warehouse that exists. A mistyped folder must not pass for an empty, faultless one."""
+    warehouse = _warehouse(args, read_only)
     if not Folder(warehouse.spark, warehouse.root).has(GOLD):
         raise SystemExit(f"There is no warehouse in {args.warehouse}")
     return warehouse
 
 
+def _print_unused(warehouse: Warehouse, tables: Iterable[TableSpec]) -> None:
+    for spec in tables:
+        for path in warehouse.table(spec).unused_paths():
+            print(path)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -77,8 +99,45 @@ def _refresh(args: argparse.Namespace) -> None:
     windows = args.order_days, args.customer_days, args.fact_days
     load = Load.backfill(args.as_of) if args.backfill else Load(args.as_of, *windows)
     warehouse = _warehouse(args)
-    discard(warehouse, [TABLES[name] for name in args.rebuild])
+    rebuilt = [TABLES[name] for name in args.rebuild]
+    discard(warehouse, rebuilt)
     merge_report(refresh(warehouse, load, args.data)).orderBy("table_name").show(truncate=False)
+    for name in args.then:
+        REPAIRS[name](warehouse)
+    if rebuilt:
+        print("Folders of earlier runs that the rebuilt tables no longer use:")
+        _print_unused(warehouse, rebuilt)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Remove the sales of re-issued lines, or point sales of the unknown customer at their own."""
+    _deliver(REPAIRS[args.name](_stored_warehouse(args, read_only=False)), args)
+
+
+def _restate(args: argparse.Namespace) -> None:
+    """Put backdated customer forms at their place in the history, and re-key the sales that they cover."""
+    _deliver(restate_customers(_stored_warehouse(args, read_only=False), args.after, args.until), args)
+
+
+def _erase(args: argparse.Namespace) -> int:
+    """Blank the personal data of customers who asked for it; the exit status is 1 while old copies remain."""
+    warehouse = _stored_warehouse(args, read_only=False)
+    if left := erase_customers(warehouse, warehouse.spark.read.parquet(args.requests), args.as_of):
+        print("To complete the erasure, expire these folders of earlier runs:", *left, sep="\n")
+    return 1 if left else 0
+
+
+def _add_promotions(args: argparse.Namespace) -> None:
+    """Widen a stored warehouse so that lines and sales keep their promotion."""
+    add_promotions(_stored_warehouse(args, read_only=False))
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Leave the ten tables as plain Parquet folders for outside readers."""
+    warehouse = _stored_warehouse(args)
+    publication = Publication(warehouse.spark, args.to, f"{args.prefix}published_")
+    publish(warehouse, publication)
+    _print_unused(publication, ALL_TABLES)
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -94,17 +153,14 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """Print, without removing them, the folders that no recent version uses. Run it between refreshes only."""
-    warehouse = _stored_warehouse(args)
-    for spec in (*BRONZE_TABLES.values(), *ALL_TABLES):
-        for path in warehouse.table(spec).unused_paths(args.keep_versions):
-            print(path)
+    """Print, without removing them, the folders that no table uses any more. Run it between refreshes only."""
+    _print_unused(_stored_warehouse(args), (*BRONZE_TABLES.values(), *ALL_TABLES))
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the files that appear in the feeds' folders."""
     warehouse = _warehouse(args)
-    job = STREAMS[args.name](warehouse, lambda feed: feed.stream(warehouse.spark, args.data), args.data)
+    job = STREAMS[args.name](warehouse, lambda feed: feed.stream(warehouse.spark, args.data, args.batch_bytes), args)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -113,7 +169,12 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    _deliver(QUERIES[args.name](open_session(), args.data), args)
+    query, options = QUERIES[args.name], {}
+    if args.warehouse:
+        if "warehouse" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} stores no table, so it takes no warehouse")
+        options["warehouse"] = _warehouse(args)
+    _deliver(query(open_session(), args.data, **options), args)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -155,14 +216,33 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--rebuild", nargs="+", default=[], choices=TABLES, metavar="TABLE", help="tables to start afresh"
     )
+    load.add_argument("--then", nargs="+", default=[], choices=REPAIRS, help="repairs to run after the load")
 
     command("report", _report, stored, result).add_argument("name", choices=REPORTS)
     command("check", _check, stored)
-    command("unused", _unused, stored).add_argument("--keep-versions", type=int, default=2)
+    command("unused", _unused, stored)
+    command("repair", _repair, stored, result).add_argument("name", choices=REPAIRS)
+    restate = command("restate", _restate, stored, result)
+    restate.add_argument("--after", required=True, type=datetime.fromisoformat, help="the earlier load's moment")
+    restate.add_argument("--until", required=True, type=datetime.fromisoformat, help="the later load's moment")
+    erase = command("erase", _erase, stored)
+    erase.add_argument("--requests", required=True, help="a Parquet table of customer_id and requested_at")
+    erase.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="later requests are not yet due")
+    command("add-promotions", _add_promotions, stored)
+    command("publish", _publish, stored).add_argument("--to", required=True, help="the folder for the tables")
+
     stream = command("stream", _stream, data, stored)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running, such as every "5 minutes", instead of catching up once')
-    command("query", _query, data, result).add_argument("name", choices=QUERIES, metavar="name")
+    stream.add_argument("--batch-bytes", type=int, default=16 << 30, help="the most that a batch takes of each feed")
+    stream.add_argument("--salts", type=int, default=enrichment.ORDER_SALTS, help="pair-lines: ways to split an order")
+    stream.add_argument(
+        "--complete-until", type=datetime.fromisoformat, help="pair-lines: no row that arrived earlier is still to come"
+    )
+    query = command("query", _query, data, result)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--warehouse", help="where the tables that the query stores are to last")
+    query.add_argument("--prefix", default="", help="put before the names of the warehouse's namespaces")
     command("list", _list)
     command("generate", _generate, data).add_argument("--output", required=True, help="a folder for the new feeds")
     return parser

@@ -1,8 +1,8 @@
 """Normalise codes, addresses and flags."""
 
-import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +53,8 @@ def fold_accents(text: Column | str) -> Column:
     Spark has no Unicode decomposition, so that step runs in Python: apply this to distinct values.
     """
 
-    @F.udf("string", useArrow=True)
-    def decompose(value):
-        return None if value is None else unicodedata.normalize("NFD", value)
+    @F.pandas_udf("string")
+    def decompose(values: pd.Series) -> pd.Series:
+        return values.str.normalize("NFD")
 
     return F.lower(F.btrim(F.regexp_replace(decompose(text), r"\p{M}", ""), F.lit(" \t")))

@@ -42,17 +42,21 @@ def opened_versions(history: DataFrame, source: DataFrame, key: str) -> DataFram
     return opened.withColumns({END: F.lit(OPEN_END), CURRENT: F.lit(True)})
 
 
-def history_changes(history: DataFrame, source: DataFrame, key: str, surrogate: str) -> DataFrame:
+def history_changes(
+    history: DataFrame, source: DataFrame, key: str, surrogate: str, last_key: int | None = None
+) -> DataFrame:
     """The change set, keyed on `surrogate`, that closes outdated versions and opens their successors.
 
     The source has one row per key, with the tracked attributes, their `row_hash` and an `effective_start`.
     Every stored version must have a hash. Only hashes are compared, so a source row that is older than the
-    current version still closes it. Later versions always get greater surrogate keys.
+    current version still closes it. Later versions always get greater surrogate keys. If `history` leaves out
+    closed versions, `last_key` must give the greatest key in use.
     """
     closed = closed_versions(history, source, key).withColumn(ACTION, F.lit(UPDATE))
     opened = opened_versions(history, source, key).withColumn(ACTION, F.lit(INSERT))
     changes = closed.unionByName(opened, allowMissingColumns=True)
-    return fill_surrogate_keys(changes, surrogate, [key], highest_key(history, surrogate))
+    last_key = highest_key(history, surrogate) if last_key is None else last_key
+    return fill_surrogate_keys(changes, surrogate, [key], last_key)
 
 
 def apply_to_history(history: DataFrame, source: DataFrame, key: str, surrogate: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Session setting: the longest list of keys that is sent to every executor.
 BROADCAST_KEYS = "spark.martwright.broadcastKeys"
 DEFAULT_BROADCAST_KEYS = 500_000
+# Session setting: the number of 64-bit words in the filter of `sift`. It stays sharp up to some five keys per word.
+FILTER_WORDS = "spark.martwright.filterWords"
+DEFAULT_FILTER_WORDS = 4_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -71,3 +74,17 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `having_keys` leaves out."""
     return _filter_by(rows, keys, "left_anti")
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all of its columns, and a few more. The rows are not shuffled.
+
+    The keys are folded into a Bloom filter of a fixed greatest size, which is broadcast. If there are none, the rows
+    are not even read. The key columns must have the same types on both sides.
+    """
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS, str(DEFAULT_FILTER_WORDS)))
+    digest = f"xxhash64(`{'`, `'.join(keys.columns)}`)"
+    word = f"pmod(shiftright({digest}, 24), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")

@@ -1,8 +1,8 @@
 """Merges as pure functions of a target and a source.
 
-A merge is worked out as a change set: the source rows that alter the target, each marked as an insert or an
-update. It is usually small beside the target, so a stored table can tell from it which files to rewrite. No
-merge deletes a row. Sources must be unique in the merge key, and null keys match nothing.
+A merge is worked out as a change set: the source rows that alter the target, each marked as an insert, an
+update or a delete. It is usually small beside the target, so a stored table can tell from it which files to
+rewrite. Only repairs delete rows. Sources must be unique in the merge key, and null keys match nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,7 @@ from martwright.operators.profiling import duplicate_keys
 ACTION = "_action"
 INSERT = "insert"
 UPDATE = "update"
+DELETE = "delete"
 
 CHANGE_TYPE = "change_type"
 UPDATE_BEFORE = "update_before"
@@ -51,12 +52,18 @@ def _change_set(
     return changes.withColumn(ACTION, F.when(stored.isNull(), INSERT).otherwise(UPDATE)).drop("_stored")
 
 
-def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
-    """The change set of new keys and of rows whose stored hash is null or differs.
+def changed_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    preserve: Sequence[str] = (),
+    compared: Sequence[str] = (ROW_HASH,),
+) -> DataFrame:
+    """The change set of new keys and of rows that differ in a `compared` column, as one without a stored hash does.
 
     `preserve` columns, such as a surrogate key, come from the target, and are null for inserts.
     """
-    return _change_set(target, source, keys, [ROW_HASH], lambda incoming, stored: incoming != stored, preserve)
+    return _change_set(target, source, keys, compared, lambda incoming, stored: incoming != stored, preserve)
 
 
 def newer_rows(
@@ -71,21 +78,21 @@ def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return source.join(target.select(*keys), list(keys), "left_anti").withColumn(ACTION, F.lit(INSERT))
 
 
-def _updated_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return changes.where(F.col(ACTION) == UPDATE).select(*keys)
+def _replaced_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return changes.where(F.col(ACTION) != INSERT).select(*keys)
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after a change set."""
-    kept = target.join(_updated_keys(changes, keys), list(keys), "left_anti")
-    return kept.select(*target.columns).unionByName(changes.select(*target.columns))
+    kept = target.join(_replaced_keys(changes, keys), list(keys), "left_anti")
+    return kept.select(*target.columns).unionByName(changes.where(F.col(ACTION) != DELETE).select(*target.columns))
 
 
 def change_images(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A change set for downstream readers: each insert once, and each update as it was before and is after."""
     kind = F.when(F.col(ACTION) == INSERT, INSERT).otherwise(UPDATE_AFTER)
     after = changes.select(*target.columns, kind.alias(CHANGE_TYPE))
-    before = target.join(_updated_keys(changes, keys), list(keys), "left_semi")
+    before = target.join(_replaced_keys(changes, keys), list(keys), "left_semi")
     return after.unionByName(before.withColumn(CHANGE_TYPE, F.lit(UPDATE_BEFORE)))
 
 

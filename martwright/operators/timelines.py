@@ -40,15 +40,22 @@ def step_timeline(records: DataFrame, key: str, day: str) -> DataFrame:
     return records.withColumn(LAST_DAY, last_day).withColumnRenamed(day, FIRST_DAY)
 
 
-def version_timeline(history: DataFrame, key: str, surrogate: str, bounds: Bounds) -> DataFrame:
-    """A timeline of the greatest surrogate key that is valid on each day. The history may have any flaw."""
-    spans = _with_days(history, bounds).groupBy(key, FIRST_DAY, LAST_DAY).agg(F.max(surrogate).alias(surrogate))
+def version_timeline(
+    history: DataFrame, key: str, surrogate: str, bounds: Bounds, rank: str | None = None
+) -> DataFrame:
+    """A timeline of the surrogate key that is valid on each day. The history may have any flaw.
+
+    Of several valid versions, the greatest by `rank` is taken, or else the greatest key.
+    """
+    ranked = _with_days(history, bounds).withColumn("_rank", F.col(rank or surrogate))
+    greatest = F.max_by(surrogate, "_rank").alias(surrogate)
+    spans = ranked.groupBy(key, FIRST_DAY, LAST_DAY).agg(greatest, F.max("_rank").alias("_rank"))
     turning_days = spans.select(key, F.explode(F.array(FIRST_DAY, F.date_add(LAST_DAY, 1))).alias("_day")).distinct()
     stretches = step_timeline(turning_days, key, "_day").withColumnsRenamed({FIRST_DAY: "_from", LAST_DAY: "_to"})
     return (
         skew_join(stretches, spans, [key], where=_covers("_from"))
         .groupBy(key, F.col("_from").alias(FIRST_DAY), F.col("_to").alias(LAST_DAY))
-        .agg(F.max(surrogate).alias(surrogate))
+        .agg(greatest)
     )
 
 

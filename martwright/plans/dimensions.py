@@ -1,5 +1,11 @@
-"""Gold dimensions: calendar, products, current customers and customer versions, merged from stored silver."""
+"""Gold dimensions: calendar, products, current customers and customer versions, merged from stored silver.
 
+Each merge may be given the silver merge that just preceded it. A customer dimension notes which state of the history
+it reflects. If that is the state from which this merge started, its changes are all that needs to be carried over;
+otherwise, as after a restart, the tables are compared in full.
+"""
+
+from collections.abc import Callable
 from datetime import date
 from hashlib import sha256
 
@@ -10,7 +16,8 @@ from martwright.functions.dates import OPEN_END, OPEN_START, date_key, iso_weekd
 from martwright.functions.hashing import ROW_HASH, with_row_hash
 from martwright.functions.text import label
 from martwright.operators.calendar import days_spanned
-from martwright.operators.history import CURRENT, END, START, current_versions
+from martwright.operators.history import CURRENT, END, START, VERSION, current_versions
+from martwright.operators.joins import sift
 from martwright.operators.keys import UNKNOWN_KEY
 from martwright.operators.merge import changed_rows, missing_rows
 from martwright.plans.layout import (
@@ -19,12 +26,25 @@ from martwright.plans.layout import (
     DIM_CUSTOMER,
     DIM_CUSTOMER_VERSIONS,
     DIM_PRODUCT,
+    DIM_PROMOTION,
+    ORDER_ITEMS_CLEAN,
     ORDERS_CLEAN,
     PRODUCTS_CLEAN,
+    PROMOTION_ID,
+    is_current_shard,
 )
 from martwright.plans.staging import customer_attributes
-from martwright.sources.merges import Merge, fill_stored_hashes, insert_into, merge_changes, upsert_into
+from martwright.sources.merges import (
+    ORIGIN,
+    Merge,
+    fill_stored_hashes,
+    insert_into,
+    merge_changes,
+    upsert_into,
+    with_origin,
+)
 from martwright.sources.schemas import constant_rows
+from martwright.sources.tables import TableSpec
 from martwright.sources.warehouse import Warehouse
 
 # Portuguese names of the months, and of the weekdays from Monday. Fixed here so that no locale is involved.
@@ -68,18 +88,19 @@ def calendar_days(orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_calendar(warehouse: Warehouse) -> Merge:
+def merge_calendar(warehouse: Warehouse, _upstream: Merge | None = None) -> Merge:
     """Add the days that the calendar lacks. It never changes or loses a day."""
     return insert_into(warehouse.table(DIM_CALENDAR), calendar_days(warehouse.read(ORDERS_CLEAN)))
 
 
-def merge_product_dimension(warehouse: Warehouse) -> Merge:
+def merge_product_dimension(warehouse: Warehouse, _upstream: Merge | None = None) -> Merge:
     """Overwrite the attributes of changed products, while each keeps the surrogate key it was first given."""
     products = warehouse.read(PRODUCTS_CLEAN).withColumnRenamed("product_id", "nk_product_id")
     return upsert_into(warehouse.table(DIM_PRODUCT), products, surrogate="product_sk", known_unique=True)
 
 
-def _published_customer() -> list[Column | str]:
+def published_customer() -> list[Column | str]:
+    """The values of a customer as gold shows them, which are also those that its hash covers."""
     return [*customer_attributes(trim_city=True), START, END]
 
 
@@ -95,23 +116,60 @@ def _unknown_customer(spark: SparkSession) -> DataFrame:
     return constant_rows(spark, DIM_CUSTOMER.columns, [[member.get(name) for name in DIM_CUSTOMER.columns]])
 
 
-def merge_current_customers(warehouse: Warehouse) -> Merge:
+def _follow_history(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    upstream: Merge | None,
+    changes_from: Callable[[DataFrame, DataFrame, bool], DataFrame],
+) -> Merge:
+    """Apply `changes_from(stored rows, history versions, whether these are all)` to a customer dimension."""
+    table, history = warehouse.table(spec), warehouse.table(CUSTOMER_HISTORY)
+    if upstream and upstream.after == history.stamp and table.notes == {"history": upstream.before}:
+        if upstream.before == upstream.after:
+            return Merge.idle(table)
+        versions = upstream.changes().select(*history.columns)
+        keys = versions.withColumnRenamed("customer_id", "nk_customer_id").select(*spec.key)
+        changes = changes_from(with_origin(table, sift(table.read(is_current_shard), keys)), versions, False)
+    else:
+        if spec is DIM_CUSTOMER:
+            fill_stored_hashes(table, published_customer())
+        changes = changes_from(with_origin(table, table.read()), history.read(), True)
+    return merge_changes(table, changes, notes={"history": history.stamp})
+
+
+def merge_current_customers(warehouse: Warehouse, upstream: Merge | None = None) -> Merge:
     """Keep one row per customer, under the key of its current version, and one for unknown customers."""
-    table, key = warehouse.table(DIM_CUSTOMER), DIM_CUSTOMER.key
-    fill_stored_hashes(table, _published_customer())
-    stored = table.read()
-    current = current_versions(warehouse.read(CUSTOMER_HISTORY)).select(
-        "customer_sk", F.col("customer_id").alias("nk_customer_id"), *_published_customer()
-    )
-    changed = changed_rows(stored, with_row_hash(current, _published_customer()), key)
-    taken = stored.select(*key).union(current.select(*key)).where(F.col("nk_customer_id") == UNKNOWN_ID)
-    return merge_changes(table, changed.unionByName(missing_rows(taken, _unknown_customer(warehouse.spark), key)))
+    key = DIM_CUSTOMER.key
+
+    def changes_from(stored: DataFrame, versions: DataFrame, are_all: bool) -> DataFrame:
+        natural_key = F.col("customer_id").alias("nk_customer_id")
+        current = current_versions(versions).select("customer_sk", natural_key, *published_customer())
+        changed = changed_rows(stored, with_row_hash(current, published_customer()), key, [ORIGIN])
+        if not are_all:
+            return changed
+        taken = stored.select(*key).union(current.select(*key)).where(F.col("nk_customer_id") == UNKNOWN_ID)
+        return changed.unionByName(missing_rows(taken, _unknown_customer(warehouse.spark), key), True)
+
+    return _follow_history(warehouse, DIM_CUSTOMER, upstream, changes_from)
 
 
-def merge_customer_versions(warehouse: Warehouse) -> Merge:
+def merge_customer_versions(warehouse: Warehouse, upstream: Merge | None = None) -> Merge:
     """Publish every version. Its hash covers the validity too, so that closings are carried over."""
-    versions = with_row_hash(warehouse.read(CUSTOMER_HISTORY), [*_published_customer(), CURRENT])
-    return upsert_into(warehouse.table(DIM_CUSTOMER_VERSIONS), versions, known_unique=True)
+
+    def changes_from(stored: DataFrame, versions: DataFrame, _are_all: bool) -> DataFrame:
+        hashed = with_row_hash(versions, [*published_customer(), CURRENT])
+        return changed_rows(stored, hashed, DIM_CUSTOMER_VERSIONS.key, [ORIGIN], [ROW_HASH, VERSION])
+
+    return _follow_history(warehouse, DIM_CUSTOMER_VERSIONS, upstream, changes_from)
+
+
+def merge_promotions(warehouse: Warehouse) -> Merge:
+    """Give every promotion of a stored line a lasting key. Member 0 stands for lines without one."""
+    table = warehouse.table(DIM_PROMOTION)
+    if not table.partitions:
+        table.append(constant_rows(warehouse.spark, DIM_PROMOTION.columns, [[UNKNOWN_KEY, None]]))
+    named = warehouse.read(ORDER_ITEMS_CLEAN).select(PROMOTION_ID).where(F.col(PROMOTION_ID) != "")
+    return insert_into(table, named.distinct(), surrogate="promotion_sk")
 
 
 DIMENSION_MERGES = {

@@ -10,25 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import day_number, month_number
-from martwright.functions.hashing import with_row_hash
-from martwright.functions.money import gross_revenue
+from martwright.functions.hashing import ROW_HASH, with_row_hash
+from martwright.functions.money import gross_revenue, sum_or_zero
 from martwright.operators.dedup import latest_per_key, look_back, require_keys
 from martwright.operators.history import END, VERSION
-from martwright.operators.joins import lookup, skew_join
+from martwright.operators.joins import lookup, sift, skew_join
 from martwright.operators.keys import UNKNOWN_KEY
 from martwright.operators.timelines import lookup_on_day, version_timeline
+from martwright.plans.dimensions import merge_promotions
 from martwright.plans.layout import (
     CUSTOMER_HISTORY,
     DIM_CALENDAR,
     DIM_CUSTOMER,
     DIM_CUSTOMER_VERSIONS,
     DIM_PRODUCT,
+    DIM_PROMOTION,
     FACT_SALES,
     FACT_SALES_CURRENT,
     FACTS,
     LINE_AMOUNTS,
     ORDER_ITEMS_CLEAN,
     ORDERS_CLEAN,
+    PROMOTION_ID,
+    PROMOTION_KEY,
 )
 from martwright.plans.schedule import Load
 from martwright.plans.staging import LINE_KEY, line_net
@@ -39,11 +43,20 @@ from martwright.sources.tables import Table, TableSpec
 from martwright.sources.warehouse import Warehouse
 
 
-def _customer_on_order_date(warehouse: Warehouse, orders: DataFrame, since: date | None) -> DataFrame:
-    """On the day of a change two versions are valid. The later one is taken, so no sale counts twice."""
-    versions = look_back(warehouse.read(DIM_CUSTOMER_VERSIONS), END, since)
-    timeline = version_timeline(versions, "customer_id", "customer_sk", "closed")
-    return lookup_on_day(orders, timeline, "customer_id", "order_date")
+def with_version_on(rows: DataFrame, versions: DataFrame, day: str) -> DataFrame:
+    """Add the `customer_sk` of the version that is valid on each row's day; null if none is.
+
+    On the day of a change two are. The one with the higher number is taken, whatever their keys, so no sale counts
+    twice.
+    """
+    timeline = version_timeline(versions, "customer_id", "customer_sk", "closed", rank=VERSION)
+    return lookup_on_day(rows, timeline, "customer_id", day)
+
+
+def with_promotion_key(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add the key of each row's promotion; the unknown key if it has none."""
+    members = warehouse.read(DIM_PROMOTION).withColumnRenamed("promotion_sk", PROMOTION_KEY)
+    return lookup(rows, members, PROMOTION_ID, {PROMOTION_KEY: UNKNOWN_KEY})
 
 
 def _customer_now(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
@@ -56,7 +69,7 @@ def _customer_column(fact: TableSpec) -> str:
 
 
 def _window_orders(warehouse: Warehouse, since: date | None) -> DataFrame:
-    stored = warehouse.table(ORDERS_CLEAN).read(partitions=lambda month: not since or month >= month_number(since))
+    stored = warehouse.table(ORDERS_CLEAN).read(lambda month: not since or month >= month_number(since))
     return look_back(stored, "order_date", since).select("order_id", "customer_id", "order_date")
 
 
@@ -66,7 +79,7 @@ def _with_keys(warehouse: Warehouse, orders: DataFrame, since: date | None, fact
     Keys are looked up per order rather than per line, which saves the larger table a shuffle.
     """
     if FACT_SALES in facts:
-        orders = _customer_on_order_date(warehouse, orders, since)
+        orders = with_version_on(orders, look_back(warehouse.read(DIM_CUSTOMER_VERSIONS), END, since), "order_date")
         orders = orders.withColumnRenamed("customer_sk", _customer_column(FACT_SALES))
     if FACT_SALES_CURRENT in facts:
         orders = _customer_now(warehouse, orders)
@@ -80,23 +93,22 @@ def _with_keys(warehouse: Warehouse, orders: DataFrame, since: date | None, fact
 def _candidate_lines(table: Table, orders: DataFrame, since: date | None) -> DataFrame:
     """Stored lines that include all those of the window's orders.
 
-    An order can be redated into the window, so a line of any age may be needed. Once most months lie before the
-    window, only their order ids are shuffled to find those few, instead of years of whole lines.
+    An order can be redated into the window, so a line of any age may be needed. The months before the window are
+    sifted for those few where they lie, so that years of lines are not shuffled.
     """
-    old_months = {month for month in table.head.folders if since and month < month_number(since)}
-    if 2 * len(old_months) <= len(table.head.folders):
-        return table.read()
-    old = table.read(partitions=old_months.__contains__)
-    redated = materialize(old.select("order_id").distinct().join(orders, "order_id", "left_semi"))
-    recent = table.read(partitions=lambda month: month not in old_months)
-    return recent.unionByName(skew_join(old, redated, ["order_id"], "left_semi"))
+    old_months = {month for month in table.partitions if since and month < month_number(since)}
+    redated = sift(table.read(old_months.__contains__), orders.select("order_id"))
+    return table.read(lambda month: month not in old_months).unionByName(redated)
 
 
 def _sold_lines(warehouse: Warehouse, since: date | None, facts: Sequence[TableSpec]) -> DataFrame:
     """The stored lines of the window's orders, one per line id, with all their keys and their revenue."""
     orders = _window_orders(warehouse, since)
     lines = _candidate_lines(warehouse.table(ORDER_ITEMS_CLEAN), orders, since)
-    lines = require_keys(lines, ["order_item_id"]).select("order_item_id", *LINE_KEY, *LINE_AMOUNTS)
+    lines = require_keys(lines, ["order_item_id"]).drop("updated_at", ROW_HASH)
+    if PROMOTION_ID in lines.columns:
+        merge_promotions(warehouse)
+        lines = with_promotion_key(warehouse, lines).drop(PROMOTION_ID)
     products = warehouse.read(DIM_PRODUCT).selectExpr("nk_product_id AS product_id", "product_sk AS fk_product_sk")
     sold = lookup(skew_join(lines, _with_keys(warehouse, orders, since, facts), ["order_id"]), products, "product_id")
     revenue = {"revenue_gross": gross_revenue(F.col("quantity"), F.col("unit_price")), "revenue_net": line_net()}
@@ -132,3 +144,16 @@ def with_natural_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     products = warehouse.read(DIM_PRODUCT).selectExpr("product_sk AS fk_product_sk", "nk_product_id AS product_id")
     versions = warehouse.read(CUSTOMER_HISTORY).selectExpr("customer_sk AS fk_customer_sk", "customer_id", VERSION)
     return lookup(lookup(facts, products, "fk_product_sk"), versions, "fk_customer_sk")
+
+
+def stale_facts(warehouse: Warehouse) -> DataFrame:
+    """The stored sales whose line id no clean line of the same order carries any more."""
+    key = ["order_item_id", "order_id"]
+    carried = warehouse.read(ORDER_ITEMS_CLEAN).select(*key).distinct()
+    return warehouse.read(FACT_SALES).join(carried, key, "left_anti").select(*key, "fk_tempo_sk", "revenue_net")
+
+
+def day_totals(sales: DataFrame, moment: str) -> DataFrame:
+    """Each day's number of facts and net revenue, as `rows_<moment>` and `revenue_<moment>`."""
+    totals = F.count("*").alias(f"rows_{moment}"), sum_or_zero("revenue_net").alias(f"revenue_{moment}")
+    return sales.groupBy("fk_tempo_sk").agg(*totals)

@@ -1,5 +1,8 @@
 """The silver and gold tables. Gold names are Portuguese, as the shop's reports expect them."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from martwright.functions.dates import month_key
 from martwright.functions.hashing import ROW_HASH
 from martwright.functions.money import MONEY
@@ -22,6 +25,24 @@ PRODUCT_ATTRIBUTES = text_columns("product_name", "category", "subcategory", "br
 }
 CUSTOMER_VERSION = {"customer_id": "string", VERSION: "int"} | CUSTOMER_ATTRIBUTES | VALIDITY | {CURRENT: "boolean"}
 
+# Current customer versions lie in shards numbered from 1, so that a change rewrites only its own. Closed versions
+# never change again and are appended to a partition of their own.
+CUSTOMER_SHARDS = 8
+CLOSED_VERSIONS = 0
+
+
+def customer_shard(customer_id: str = "customer_id") -> Column:
+    """The partition of a customer's current version."""
+    return F.expr(f"int(pmod(xxhash64({customer_id}), {CUSTOMER_SHARDS})) + 1")
+
+
+def is_current_shard(partition: int) -> bool:
+    """Whether a partition of a customer history holds current versions."""
+    return partition != CLOSED_VERSIONS
+
+
+BY_VERSION_SHARD = Partitioning("shard", lambda: F.when(F.col(CURRENT), customer_shard()).otherwise(CLOSED_VERSIONS))
+
 ORDERS_CLEAN = TableSpec(
     SILVER,
     "orders_clean",
@@ -47,6 +68,7 @@ CUSTOMER_HISTORY = TableSpec(
     "dim_customer_scd",
     {"customer_sk": "bigint"} | CUSTOMER_VERSION | HASH,
     key=("customer_sk",),
+    partitioning=BY_VERSION_SHARD,
 )
 
 DIM_CALENDAR = TableSpec(
@@ -68,8 +90,13 @@ DIM_CUSTOMER = TableSpec(
     "dim_cliente",
     {"customer_sk": "bigint", "nk_customer_id": "string"} | CUSTOMER_ATTRIBUTES | VALIDITY | HASH,
     key=("nk_customer_id",),
+    partitioning=Partitioning("shard", lambda: customer_shard("nk_customer_id")),
 )
-DIM_CUSTOMER_VERSIONS = TableSpec(GOLD, "dim_cliente_scd", CUSTOMER_HISTORY.columns, key=("customer_sk",))
+DIM_CUSTOMER_VERSIONS = TableSpec(GOLD, "dim_cliente_scd", CUSTOMER_HISTORY.columns, ("customer_sk",), BY_VERSION_SHARD)
+
+# What a warehouse gains when it is migrated to keep promotions: a dimension, and a column in the lines and the facts.
+PROMOTION_ID, PROMOTION_KEY = "promotion_id", "fk_promotion_sk"
+DIM_PROMOTION = TableSpec(GOLD, "dim_promocao", {"promotion_sk": "bigint", PROMOTION_ID: "string"}, key=(PROMOTION_ID,))
 
 
 def _sales_fact(name: str) -> TableSpec:

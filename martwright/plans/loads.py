@@ -1,4 +1,7 @@
-"""Queries that run the scheduled loads of one table or report, and return it as it is then stored."""
+"""Queries that run the scheduled loads of one table or report, and return it as it is then stored.
+
+Each stores its tables in the given warehouse, or else in a temporary one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,75 +24,80 @@ from martwright.plans.layout import (
     SALES_STAR,
     SILVER,
 )
-from martwright.plans.refresh import run_load, run_loads
+from martwright.plans.refresh import from_feeds, run_load, run_loads
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
+from martwright.plans.silver import merge_orders
 from martwright.sources.schemas import text_columns
+from martwright.sources.scratch import materialize, scratch_scope
 from martwright.sources.tables import TableSpec
+from martwright.sources.warehouse import Warehouse
 
 ORDER_CHANGES = TableSpec(SILVER, "orders_clean_changes", text_columns("order_id", CHANGE_TYPE) | ORDERS_CLEAN.columns)
 
 
-def load_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_orders_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one typed row per recent order, replacing it only when its content changes."""
-    return run_loads(spark, data_dir, [ORDERS_CLEAN]).read(ORDERS_CLEAN)
+    return run_loads(spark, data_dir, warehouse, [ORDERS_CLEAN]).read(ORDERS_CLEAN)
 
 
-def load_order_items_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_items_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one typed row per recently changed pair of order and product."""
-    return run_loads(spark, data_dir, [ORDER_ITEMS_CLEAN]).read(ORDER_ITEMS_CLEAN)
+    return run_loads(spark, data_dir, warehouse, [ORDER_ITEMS_CLEAN]).read(ORDER_ITEMS_CLEAN)
 
 
-def load_products_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_products_clean(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one typed row per product, with its latest attributes."""
-    return run_loads(spark, data_dir, [PRODUCTS_CLEAN]).read(PRODUCTS_CLEAN)
+    return run_loads(spark, data_dir, warehouse, [PRODUCTS_CLEAN]).read(PRODUCTS_CLEAN)
 
 
-def load_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_customer_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a version of a customer for each load that finds a new name, email, city or state."""
-    return with_text_bounds(run_loads(spark, data_dir, [CUSTOMER_HISTORY]).read(CUSTOMER_HISTORY))
+    return with_text_bounds(run_loads(spark, data_dir, warehouse, [CUSTOMER_HISTORY]).read(CUSTOMER_HISTORY))
 
 
-def load_dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_calendar(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Grow the calendar so that it has every day from the first clean order to the last."""
-    return run_loads(spark, data_dir, [ORDERS_CLEAN, DIM_CALENDAR]).read(DIM_CALENDAR)
+    return run_loads(spark, data_dir, warehouse, [ORDERS_CLEAN, DIM_CALENDAR]).read(DIM_CALENDAR)
 
 
-def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_product(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the product dimension. Each row also shows the load that added it and its key after the first."""
     tables = [PRODUCTS_CLEAN, DIM_PRODUCT]
-    warehouse = run_loads(spark, data_dir, tables, [FIRST_LOAD])
-    first_keys = warehouse.read(DIM_PRODUCT).select("nk_product_id", F.col("product_sk").alias("first_load_sk"))
+    warehouse = run_loads(spark, data_dir, warehouse, tables, [FIRST_LOAD])
+    first_keys = materialize(warehouse.read(DIM_PRODUCT).selectExpr("nk_product_id", "product_sk AS first_load_sk"))
     run_load(warehouse, LAST_LOAD, data_dir, tables)
     added_by_load = F.when(F.col("first_load_sk").isNull(), 2).otherwise(1)
     products = warehouse.read(DIM_PRODUCT).join(first_keys, "nk_product_id", "left")
     return products.select(*DIM_PRODUCT.columns, added_by_load.alias("added_by_load"), "first_load_sk")
 
 
-def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_customer(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each customer as it is now, plus a member that sales without a known customer point to."""
-    return with_text_bounds(run_loads(spark, data_dir, [CUSTOMER_HISTORY, DIM_CUSTOMER]).read(DIM_CUSTOMER))
+    warehouse = run_loads(spark, data_dir, warehouse, [CUSTOMER_HISTORY, DIM_CUSTOMER])
+    return with_text_bounds(warehouse.read(DIM_CUSTOMER))
 
 
-def load_dim_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_customer_versions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish all customer versions, so that a sale can be seen with the customer as it was then."""
-    warehouse = run_loads(spark, data_dir, [CUSTOMER_HISTORY, DIM_CUSTOMER_VERSIONS])
+    warehouse = run_loads(spark, data_dir, warehouse, [CUSTOMER_HISTORY, DIM_CUSTOMER_VERSIONS])
     return with_text_bounds(warehouse.read(DIM_CUSTOMER_VERSIONS))
 
 
-def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain the sales fact whose customer is the version valid on the order date; shown with natural keys."""
-    warehouse = run_loads(spark, data_dir, SALES_STAR)
+    warehouse = run_loads(spark, data_dir, warehouse, SALES_STAR)
     return with_natural_keys(warehouse, warehouse.read(FACT_SALES))
 
 
-def load_fact_sales_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_sales_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain the sales fact whose customer is the version that was current when the sale was last restated."""
-    warehouse = run_loads(spark, data_dir, CURRENT_SALES_STAR)
+    warehouse = run_loads(spark, data_dir, warehouse, CURRENT_SALES_STAR)
     return with_natural_keys(warehouse, warehouse.read(FACT_SALES_CURRENT))
 
 
-def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_change_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store what the last order load changed, with old and new values, so that consumers can follow along."""
-    warehouse = run_loads(spark, data_dir, [ORDERS_CLEAN], [FIRST_LOAD])
-    merge = run_load(warehouse, LAST_LOAD, data_dir, [ORDERS_CLEAN])[ORDERS_CLEAN]
-    return warehouse.store(ORDER_CHANGES, merge.images())
+    warehouse = run_loads(spark, data_dir, warehouse, [ORDERS_CLEAN], [FIRST_LOAD])
+    with scratch_scope(spark):
+        merge_orders(warehouse, from_feeds(spark, data_dir), LAST_LOAD, warehouse.table(ORDER_CHANGES).replace)
+    return warehouse.read(ORDER_CHANGES)

@@ -5,17 +5,16 @@ therefore finished by running it again. Tables that do not depend on each other
 """
 
 from collections.abc import Callable, Collection, Iterable
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from martwright.plans import bronze
 from martwright.plans.dimensions import DIMENSION_MERGES
 from martwright.plans.facts import merge_facts
 from martwright.plans.layout import ALL_TABLES, BRANCHES, BRONZE, FACTS, GOLD, KEY_HOLDERS, SILVER
 from martwright.plans.schedule import SCHEDULE, Load
-from martwright.plans.silver import SILVER_MERGES
+from martwright.plans.silver import SILVER_MERGES, RawRows
 from martwright.plans.views import publish_reports
 from martwright.session import run_together
 from martwright.sources.feeds import FEEDS, Feed
@@ -26,9 +25,17 @@ from martwright.sources.warehouse import Warehouse
 
 
 def refresh_bronze(warehouse: Warehouse, load: Load, data_dir: str) -> None:
-    """Land the rows of the four feeds that the load sees."""
-    spark = warehouse.spark
-    run_together(spark, lambda feed: bronze.land(warehouse, feed, feed.read(spark, data_dir), load), FEEDS)
+    """Land the deliveries of the four feeds that the load sees and bronze lacks."""
+
+    def land(feed: Feed) -> None:
+        bronze.land_arrivals(warehouse, feed, load.visible(feed.read(warehouse.spark, data_dir)))
+
+    run_together(warehouse.spark, land, FEEDS)
+
+
+def from_feeds(spark: SparkSession, data_dir: str) -> RawRows:
+    """Raw rows straight from the feeds in a data folder."""
+    return lambda feed, _since: feed.read(spark, data_dir)
 
 
 def refresh_silver(
@@ -36,22 +43,24 @@ def refresh_silver(
 ) -> list[Merge]:
     """Merge raw rows into the silver tables: from the feeds in `data_dir`, or else from the bronze tables."""
     spark = warehouse.spark
-
-    def from_feeds(feed: Feed, _since: date | None) -> DataFrame:
-        return feed.read(spark, data_dir)
-
-    raw = partial(bronze.read_landed, warehouse) if data_dir is None else from_feeds
+    raw = partial(bronze.read_landed, warehouse) if data_dir is None else from_feeds(spark, data_dir)
     merges = [merge for spec, merge in SILVER_MERGES.items() if spec in tables]
     with scratch_scope(spark):
         return run_together(spark, lambda merge: merge(warehouse, raw, load), merges)
 
 
-def refresh_gold(warehouse: Warehouse, load: Load, tables: Collection[TableSpec] = ALL_TABLES) -> list[Merge]:
-    """Merge the stored silver tables into the dimensions and then the facts, and publish the reports."""
+def refresh_gold(
+    warehouse: Warehouse, load: Load, tables: Collection[TableSpec] = ALL_TABLES, silver: Iterable[Merge] = ()
+) -> list[Merge]:
+    """Merge the stored silver tables into the dimensions and then the facts, and publish the reports.
+
+    The `silver` merges of the same scratch scope, if given, spare dimensions the comparison of unchanged rows.
+    """
     spark = warehouse.spark
-    merges = [merge for spec, merge in DIMENSION_MERGES.items() if spec in tables]
+    upstream = {spec: merge for merge in silver for branch in BRANCHES if merge.table.spec in branch for spec in branch}
+    dimensions = [spec for spec in DIMENSION_MERGES if spec in tables]
     with scratch_scope(spark):
-        done = run_together(spark, lambda merge: merge(warehouse), merges)
+        done = run_together(spark, lambda spec: DIMENSION_MERGES[spec](warehouse, upstream.get(spec)), dimensions)
         done += merge_facts(warehouse, load, [fact for fact in FACTS if fact in tables])
     publish_reports(warehouse, tables)
     return done
@@ -67,11 +76,12 @@ def refresh(
     """
     refresh_bronze(warehouse, load, data_dir)
     on_stored(BRONZE)
-    merges = refresh_silver(warehouse, load)
-    on_stored(SILVER)
-    merges += refresh_gold(warehouse, load)
+    with scratch_scope(warehouse.spark):
+        silver = refresh_silver(warehouse, load)
+        on_stored(SILVER)
+        gold = refresh_gold(warehouse, load, silver=silver)
     on_stored(GOLD)
-    return merges
+    return silver + gold
 
 
 def discard(warehouse: Warehouse, tables: Collection[TableSpec]) -> None:
@@ -96,18 +106,35 @@ def run_load(warehouse: Warehouse, load: Load, data_dir: str, tables: Collection
 
     def refresh_branch(branch: Collection[TableSpec]) -> list[Merge]:
         wanted = [spec for spec in branch if spec in tables]
-        return refresh_silver(warehouse, load, data_dir, wanted) + refresh_gold(warehouse, load, wanted)
+        silver = refresh_silver(warehouse, load, data_dir, wanted)
+        return silver + refresh_gold(warehouse, load, wanted, silver)
 
-    merges = [*run_together(warehouse.spark, refresh_branch, BRANCHES), refresh_branch(FACTS)]
+    with scratch_scope(warehouse.spark):
+        merges = [*run_together(warehouse.spark, refresh_branch, BRANCHES), refresh_branch(FACTS)]
     publish_reports(warehouse, tables)
     return {merge.table.spec: merge for branch in merges for merge in branch}
 
 
 def run_loads(
-    spark: SparkSession, data_dir: str, tables: Collection[TableSpec], loads: Iterable[Load] = SCHEDULE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    tables: Collection[TableSpec],
+    loads: Iterable[Load] = SCHEDULE,
 ) -> Warehouse:
-    """Build some tables in a temporary warehouse, straight from the feeds, one load after another."""
-    warehouse = Warehouse.temporary(spark)
+    """Build some tables straight from the feeds, one load after another. Without a warehouse, in a temporary one."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     for load in loads:
         run_load(warehouse, load, data_dir, tables)
     return warehouse
+
+
+def loaded(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, loads: Iterable[Load] = SCHEDULE
+) -> Warehouse:
+    """A warehouse to work on: the given one as it is if it holds sales, and otherwise after running the loads."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    if not any(warehouse.table(fact).partitions for fact in FACTS):
+        for load in loads:
+            refresh(warehouse, load, data_dir)
+    return warehouse

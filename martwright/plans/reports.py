@@ -54,25 +54,27 @@ def attribution_shifts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def report_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the sales fact from the feeds, and report net revenue and units for each day that has sales."""
-    return DAILY_SALES.read(run_loads(spark, data_dir, SALES_STAR))
+    return DAILY_SALES.read(run_loads(spark, data_dir, warehouse, SALES_STAR))
 
 
-def report_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_revenue_by_state(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Report net revenue per day and state through the current customers.
 
     Sales that point to a superseded version find no row there and are left out. Use
     `report_revenue_by_state_complete` where the totals must add up.
     """
-    return REVENUE_BY_STATE.read(run_loads(spark, data_dir, [*SALES_STAR, DIM_CUSTOMER]))
+    return REVENUE_BY_STATE.read(run_loads(spark, data_dir, warehouse, [*SALES_STAR, DIM_CUSTOMER]))
 
 
-def report_revenue_by_state_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_revenue_by_state_complete(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Report all net revenue per day and the state in which the customer lived when ordering."""
-    return revenue_by_state_then(run_loads(spark, data_dir, SALES_STAR))
+    return revenue_by_state_then(run_loads(spark, data_dir, warehouse, SALES_STAR))
 
 
-def compare_customer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_customer_attribution(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show how far the two facts disagree about the state to which revenue belongs."""
-    return attribution_shifts(run_loads(spark, data_dir, ALL_TABLES))
+    return attribution_shifts(run_loads(spark, data_dir, warehouse, ALL_TABLES))

@@ -8,31 +8,44 @@ from pyspark.sql import DataFrame
 from martwright.functions.dates import month_number
 from martwright.operators.history import history_changes
 from martwright.plans import staging
-from martwright.plans.layout import CUSTOMER_HISTORY, ORDER_ITEMS_CLEAN, ORDERS_CLEAN, PRODUCTS_CLEAN
+from martwright.plans.erased import without_erased_values
+from martwright.plans.layout import (
+    CUSTOMER_HISTORY,
+    ORDER_ITEMS_CLEAN,
+    ORDERS_CLEAN,
+    PRODUCTS_CLEAN,
+    PROMOTION_ID,
+    is_current_shard,
+)
 from martwright.plans.schedule import Load
 from martwright.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
-from martwright.sources.merges import Merge, fill_stored_hashes, merge_changes, upsert_into
-from martwright.sources.tables import Table
+from martwright.sources.merges import Merge, fill_stored_hashes, last_key, merge_changes, upsert_into, with_origin
 from martwright.sources.warehouse import Warehouse
 
 # Gives a feed's raw rows. With a day, it may leave out rows that are undated or dated before it.
 RawRows = Callable[[Feed, date | None], DataFrame]
 
 
-def _upsert_window(table: Table, rows: DataFrame, since: date | None) -> Merge:
-    return upsert_into(table, rows, first_partition=since and month_number(since), known_unique=True)
+def _first_month(load: Load) -> int | None:
+    return load.orders_since and month_number(load.orders_since)
 
 
-def merge_orders(warehouse: Warehouse, raw: RawRows, load: Load) -> Merge:
-    """Upsert the latest row of each order that is dated inside the window."""
+def merge_orders(
+    warehouse: Warehouse, raw: RawRows, load: Load, on_images: Callable[[DataFrame], object] | None = None
+) -> Merge:
+    """Upsert the latest row of each order that is dated inside the window. `on_images` is told of the changes first."""
+    table = warehouse.table(ORDERS_CLEAN)
     orders = staging.latest_orders(load.visible(raw(ORDERS, load.orders_since)), load.orders_since)
-    return _upsert_window(warehouse.table(ORDERS_CLEAN), staging.hashed_orders(orders), load.orders_since)
+    hashed = staging.hashed_orders(orders)
+    return upsert_into(table, hashed, first_partition=_first_month(load), known_unique=True, on_images=on_images)
 
 
 def merge_order_items(warehouse: Warehouse, raw: RawRows, load: Load) -> Merge:
     """Upsert the latest row of each order line that was changed inside the window."""
-    lines = staging.latest_lines(load.visible(raw(ORDER_ITEMS, load.orders_since)), load.orders_since)
-    return _upsert_window(warehouse.table(ORDER_ITEMS_CLEAN), staging.hashed_lines(lines), load.orders_since)
+    table = warehouse.table(ORDER_ITEMS_CLEAN)
+    carry = [PROMOTION_ID] if PROMOTION_ID in table.columns else []
+    lines = staging.latest_lines(load.visible(raw(ORDER_ITEMS, load.orders_since)), load.orders_since, carry=carry)
+    return upsert_into(table, staging.hashed_lines(lines), first_partition=_first_month(load), known_unique=True)
 
 
 def merge_products(warehouse: Warehouse, raw: RawRows, load: Load) -> Merge:
@@ -44,12 +57,15 @@ def merge_products(warehouse: Warehouse, raw: RawRows, load: Load) -> Merge:
 def merge_customer_history(warehouse: Warehouse, raw: RawRows, load: Load) -> Merge:
     """Open a version for each new or changed customer and close the one before.
 
-    Both happen in one commit, so no reader or restart finds a customer without a current version.
+    Both happen in one write, so no restart finds a customer without a current version. Of the closed versions, only
+    the keys are read.
     """
     table = warehouse.table(CUSTOMER_HISTORY)
     fill_stored_hashes(table, staging.customer_attributes())
-    incoming = staging.incoming_customers(raw(CUSTOMERS, None), load)
-    return merge_changes(table, history_changes(table.read(), incoming, "customer_id", "customer_sk"))
+    incoming = staging.incoming_customers(without_erased_values(warehouse, raw(CUSTOMERS, None)), load)
+    current = with_origin(table, table.read(is_current_shard))
+    changes = history_changes(current, incoming, "customer_id", "customer_sk", last_key(table, "customer_sk"))
+    return merge_changes(table, changes, is_stored=True)
 
 
 SILVER_MERGES = {

@@ -23,7 +23,7 @@ WITH offered AS (
     FROM sold_in_run AS s
     LEFT JOIN versions AS v
         ON v.run_no = s.run_no AND v.customer_id = s.customer_id AND order_date BETWEEN starts::DATE AND ends::DATE
-    ORDER BY s.run_no DESC, opened_by DESC, inherited_sk DESC
+    ORDER BY s.run_no DESC, opened_by DESC, position DESC
 )
 SELECT
     fk_tempo_sk, count(*) FILTER (origin = 0) AS inherited_rows, count(*) FILTER (origin > 0) AS new_rows,

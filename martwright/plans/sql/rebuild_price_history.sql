@@ -1,9 +1,9 @@
 -- uses: product_rows
 WITH states AS (
-    SELECT product_id, last_update, max([cost_price, list_price]) AS prices
+    SELECT DISTINCT ON (product_id, last_update) product_id, last_update, [cost_price, list_price] AS prices
     FROM product_rows
-    WHERE last_update IS NOT NULL AND cost_price IS NOT NULL AND list_price IS NOT NULL
-    GROUP BY ALL
+    WHERE last_update IS NOT NULL AND (cost_price IS NOT NULL OR list_price IS NOT NULL)
+    ORDER BY cost_price DESC NULLS LAST, list_price DESC NULLS LAST
 ), openings AS (
     FROM states QUALIFY prices IS DISTINCT FROM lag(prices) OVER (PARTITION BY product_id ORDER BY last_update)
 )

@@ -75,11 +75,9 @@ def _latest_dated(
     """Each key's winner among its dated rows from `since` on. The ranking starts with the time, which is kept."""
     time = ranking[0]
     only = None if only is None else [time, *only]
-    if since is None:
-        # An undated row wins only where there is no dated one. Dropping such winners parses each time once,
-        # whereas a filter ahead of the shuffle would parse it twice to drop very little.
-        return look_back(latest_per_key(rows, keys, ranking, only), time, None)
-    return latest_per_key(look_back(rows, time, since), keys, ranking, only)
+    # Spark would move the filter ahead of the projection and so parse each time twice. It cannot pass a generator.
+    parsed_once = rows.withColumn(time, F.explode(F.array(time)))
+    return latest_per_key(look_back(parsed_once, time, since), keys, ranking, only)
 
 
 def latest_orders(raw: DataFrame, since: date | None = None, only: Wanted = None) -> DataFrame:

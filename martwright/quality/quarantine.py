@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import run_together
 from martwright.sources.feeds import ARRIVAL, FEEDS, Feed, for_each_feed
 from martwright.sources.schemas import text_columns
-from martwright.sources.tables import TableSpec
+from martwright.sources.tables import Partitioning, TableSpec
 from martwright.sources.warehouse import Warehouse
 
 _FAILURE = text_columns("reason", "column_name", "raw_value")
 
-ACCEPTED = {feed: TableSpec("accepted", feed.subject, feed.columns) for feed in FEEDS}
-QUARANTINED = {feed: TableSpec("quarantine", feed.subject, feed.columns | _FAILURE) for feed in FEEDS}
+# Each feed's rows with their failure, if any, in one partition per outcome.
+ACCEPTED, QUARANTINED = 0, 1
+_BY_OUTCOME = Partitioning("quarantined", lambda: F.col("reason").isNotNull().cast("int"))
+CHECKED = {
+    feed: TableSpec("checked", feed.subject, feed.columns | _FAILURE, partitioning=_BY_OUTCOME) for feed in FEEDS
+}
 
 
 def first_failure(feed: Feed) -> Column:
@@ -36,13 +39,9 @@ def first_failure(feed: Feed) -> Column:
 
 def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
     """Store each raw row, untouched, as either accepted or quarantined, and return the quarantined ones."""
-    checked = raw.withColumn("failure", first_failure(feed))
-    outcomes = {
-        ACCEPTED[feed]: checked.where(F.col("failure").isNull()),
-        QUARANTINED[feed]: checked.where(F.col("failure").isNotNull()).select(*raw.columns, "failure.*"),
-    }
-    run_together(warehouse.spark, lambda spec: warehouse.table(spec).replace(outcomes[spec]), list(outcomes))
-    return warehouse.read(QUARANTINED[feed])
+    table = warehouse.table(CHECKED[feed])
+    table.replace(raw.select("*", F.inline(F.array(first_failure(feed)))))
+    return table.read(lambda outcome: outcome == QUARANTINED)
 
 
 def quarantine_bronze_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ WITH facts AS (
 ), rules AS (
     SELECT unnest(['dim_tempo', 'dim_produto', 'dim_cliente', 'dim_cliente_scd']) AS table_name, 'key is unique' AS rule
     UNION ALL SELECT 'dim_cliente_scd', 'one current version'
+    UNION ALL SELECT 'dim_produto', unnest(['product_sk is unique', 'product_sk is present'])
+    UNION ALL SELECT 'dim_cliente', unnest(['customer_sk is unique', 'customer_sk is present'])
     UNION ALL
     SELECT *, unnest(['key is unique', 'fk_tempo_sk resolves', 'fk_customer_sk resolves', 'fk_product_sk resolves'])
     FROM facts

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key
 from martwright.functions.money import or_zero, sum_or_zero
-from martwright.operators.dedup import latest_per_key, look_back, require_keys
+from martwright.operators.dedup import latest_per_key, require_keys
 from martwright.operators.history import CURRENT
 from martwright.operators.joins import skew_join, union_all
 from martwright.operators.keys import UNKNOWN_KEY
 from martwright.operators.profiling import ROW_COUNT, duplicate_keys, value_counts
+from martwright.plans.facts import stale_facts
 from martwright.plans.layout import (
     ALL_TABLES,
     DIM_CALENDAR,
+    DIM_CUSTOMER,
     DIM_CUSTOMER_VERSIONS,
     DIM_PRODUCT,
     FACT_SALES,
     FACTS,
     GOLD_TABLES,
-    ORDER_ITEMS_CLEAN,
     SALES_STAR,
 )
 from martwright.plans.refresh import run_loads
@@ -36,6 +37,8 @@ FOREIGN_KEYS = {
     "fk_customer_sk": (DIM_CUSTOMER_VERSIONS, "customer_sk"),
     "fk_product_sk": (DIM_PRODUCT, "product_sk"),
 }
+# The surrogate keys of the dimensions that are merged on their natural keys. Reports join on these.
+SURROGATE_KEYS = {DIM_PRODUCT: "product_sk", DIM_CUSTOMER: "customer_sk"}
 
 
 def _finding(spec: TableSpec, rule: str, severity: str, offenders: DataFrame) -> DataFrame:
@@ -55,6 +58,10 @@ def star_findings(warehouse: Warehouse) -> DataFrame:
     """
     tables = {spec: warehouse.read(spec) for spec in GOLD_TABLES}
     findings = [_finding(spec, "key is unique", "error", duplicate_keys(tables[spec], spec.key)) for spec in tables]
+    for spec, key in SURROGATE_KEYS.items():
+        used, is_null = value_counts(tables[spec], [key]), F.col(key).isNull()
+        findings.append(_finding(spec, f"{key} is unique", "error", used.where(~is_null & (F.col(ROW_COUNT) > 1))))
+        findings.append(_finding(spec, f"{key} is present", "error", used.where(is_null)))
 
     customers = tables[DIM_CUSTOMER_VERSIONS].groupBy("customer_id")
     versions = customers.agg(F.count("*").alias(ROW_COUNT), F.count_if(CURRENT).alias("current"))
@@ -73,21 +80,17 @@ def star_findings(warehouse: Warehouse) -> DataFrame:
     return union_all(findings)
 
 
-def stale_facts(warehouse: Warehouse) -> DataFrame:
-    """The stored sales whose line id no clean line of the same order carries any more."""
-    key = ["order_item_id", "order_id"]
-    carried = warehouse.read(ORDER_ITEMS_CLEAN).select(*key).distinct()
-    return warehouse.read(FACT_SALES).join(carried, key, "left_anti").select(*key, "fk_tempo_sk", "revenue_net")
+def missed_sales(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame, first_day: date) -> DataFrame:
+    """Per order day: the sales in the feeds, and those that the fact lacks or holds out of date.
 
-
-def missed_sales(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFrame, since: date | None) -> DataFrame:
-    """Per order day from `since` on: the sales in the feeds, and those that the fact lacks or holds out of date."""
+    Days before `first_day`, where the first load's window began, are marked. No load has looked at those, whereas
+    what later days lack came too late for the windows.
+    """
     orders = latest_orders(raw_orders).select("order_id", "order_date")
     lines = require_keys(latest_lines(raw_lines), ["order_item_id"]).select(
         "order_item_id", *LINE_KEY, line_net().alias("net")
     )
-    sold = latest_per_key(skew_join(lines, orders, ["order_id"]), ["order_item_id"], LINE_KEY)
-    expected = look_back(sold, "order_date", since)
+    expected = latest_per_key(skew_join(lines, orders, ["order_id"]), ["order_item_id"], LINE_KEY)
     stored = warehouse.read(FACT_SALES).select("order_item_id", "fk_tempo_sk", "revenue_net")
     missing = F.col("fk_tempo_sk").isNull()
     differs = (F.col("fk_tempo_sk") != date_key("order_date")) | ~F.col("revenue_net").eqNullSafe(F.col("net"))
@@ -100,22 +103,22 @@ def missed_sales(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFra
             F.count_if(~missing & differs).alias("outdated_lines"),
             sum_or_zero(F.when(missing, F.col("net"))).alias("missing_revenue"),
         )
+        .withColumn("before_first_window", F.col("order_date") < F.lit(first_day))
     )
 
 
-def audit_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_star_integrity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the star schema and test the keys and links that Parquet cannot enforce."""
-    return star_findings(run_loads(spark, data_dir, ALL_TABLES))
+    return star_findings(run_loads(spark, data_dir, warehouse, ALL_TABLES))
 
 
-def audit_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_stale_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the sales fact and list the rows left over from re-issued lines, whose revenue now counts twice."""
-    return stale_facts(run_loads(spark, data_dir, SALES_STAR))
+    return stale_facts(run_loads(spark, data_dir, warehouse, SALES_STAR))
 
 
-def audit_missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_missed_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the sales fact and measure what its look-back windows cost, to tell when a backfill is due."""
-    warehouse = run_loads(spark, data_dir, SALES_STAR)
-    return missed_sales(
-        warehouse, ORDERS.read(spark, data_dir), ORDER_ITEMS.read(spark, data_dir), FIRST_LOAD.facts_since
-    )
+    warehouse = run_loads(spark, data_dir, warehouse, SALES_STAR)
+    raw = ORDERS.read(spark, data_dir), ORDER_ITEMS.read(spark, data_dir)
+    return missed_sales(warehouse, *raw, FIRST_LOAD.facts_since)

@@ -2,7 +2,18 @@
 
 from martwright.analytics import estimates, geography, identities, orders, products, sales
 from martwright.learning import demand, order_loss, segments, subcategories, suggestions
-from martwright.plans import bronze, histories, inherited, loads, operations, reports
+from martwright.plans import (
+    bronze,
+    erasure,
+    histories,
+    inherited,
+    loads,
+    operations,
+    promotions,
+    publishing,
+    repairs,
+    reports,
+)
 from martwright.quality import feed_audits, history_audits, profiles, quarantine, reconciliation, warehouse_audits
 from martwright.streaming import enrichment, intake, upkeep
 from martwright.trials import dirty_feeds, sampling
@@ -10,6 +21,7 @@ from martwright.trials import dirty_feeds, sampling
 TOPICS = {
     "Loads": (
         bronze.land_bronze_tables,
+        bronze.append_bronze_arrivals,
         loads.load_orders_clean,
         loads.load_order_items_clean,
         loads.load_products_clean,
@@ -36,7 +48,12 @@ TOPICS = {
         operations.rebuild_dropped_tables,
         operations.backfill_full_history,
         operations.rewrite_fact_partitions,
-        operations.rekey_unknown_facts,
+        repairs.rekey_unknown_facts,
+        repairs.retire_stale_facts,
+        repairs.restate_backdated_customer_changes,
+        erasure.erase_customer_data,
+        promotions.add_promotion_dimension,
+        publishing.publish_warehouse_tables,
         histories.replay_monthly_loads,
         histories.rebuild_customer_history,
         histories.rebuild_price_history,
@@ -89,6 +106,7 @@ TOPICS = {
         geography.monthly_customer_snapshots,
         geography.conform_customer_states,
         identities.resolve_customer_identities,
+        identities.build_customer_master,
         identities.match_similar_customers,
         estimates.approx_distinct_buyers,
         estimates.approx_order_value_quantiles,

@@ -27,6 +27,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh generates several hundred classes; the default cache of 100 would compile them again for every load.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream restart would compile all its classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column operation takes longer than planning many of the small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

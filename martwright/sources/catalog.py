@@ -3,14 +3,11 @@
 Tables are registered as external, so no catalog statement ever removes a file.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 from martwright.sources.schemas import Columns, ddl
 
 _FOLDER = "martwright.folder"
-_VERSION = "martwright.version"
 
 
 def _literal(text: str) -> str:
@@ -29,45 +26,46 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 class CatalogEntry:
-    """A stored table's name in the catalog, and the version of the table that the name points at."""
+    """A stored table's name in the catalog."""
 
-    def __init__(self, spark: SparkSession, name: str, columns: Columns, partition: str | None, empty_folder: str):
-        """Register an empty typed table, or add newly declared columns to it. A name used for other data is refused."""
-        self._spark, self._name, self._partition = spark, name, partition
+    def __init__(self, spark: SparkSession, name: str, location: str, partition: str | None):
+        """Look the name up. One that is used for other data is refused."""
+        self._spark, self._name, self._location, self._partition = spark, name, _literal(location), partition
+        self._columns: set[str] = set()
+        self._partitions: set[int] = set()
         if spark.catalog.tableExists(name):
-            properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-            if properties.get(_FOLDER) != empty_folder:
+            if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_FOLDER) != location:
                 raise ValueError(f"The catalog already has a table {name} that is stored somewhere else")
-            self.version = int(properties[_VERSION])
-            known = spark.table(name).columns
-            if added := {column: kind for column, kind in columns.items() if column not in known}:
-                self._alter(f"ADD COLUMNS ({ddl(added)})")
-        else:
-            layout = f"PARTITIONED BY ({partition})" if partition else ""
-            spark.sql(
-                f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {layout} LOCATION {_literal(empty_folder)} "
-                f"TBLPROPERTIES ('{_FOLDER}' = {_literal(empty_folder)}, '{_VERSION}' = '0')"
+            self.reread()
+
+    def reread(self) -> None:
+        """Learn which columns and partitions are registered, after others may have changed them."""
+        self._spark.catalog.refreshTable(self._name)
+        self._columns = set(self._spark.table(self._name).columns)
+        if self._partition:
+            listed = self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()
+            self._partitions = {int(row[0].partition("=")[2]) for row in listed}
+
+    def describe(self, columns: Columns, partitions: set[int]) -> None:
+        """Register the table as it is now. A partition that was only rewritten stays registered throughout."""
+        if not self._columns:
+            layout = f"PARTITIONED BY ({self._partition})" if self._partition else ""
+            self._spark.sql(
+                f"CREATE TABLE {self._name} ({ddl(columns)}) USING parquet {layout} LOCATION {self._location} "
+                f"TBLPROPERTIES ('{_FOLDER}' = {self._location})"
             )
-            self.version = 0
-
-    def point_at_folder(self, location: str, version: int) -> None:
-        """Move an unpartitioned table to the folder of a new version."""
-        self._alter(f"SET LOCATION {_literal(location)}")
-        self._mark(version)
-
-    def point_at_partitions(self, locations: Mapping[int, str | None], version: int) -> None:
-        """Move some partitions to new folders; `None` drops a partition. Safe to repeat."""
-        specs = {value: f"PARTITION ({self._partition} = {value})" for value in locations}
-        moved = [f"{specs[value]} LOCATION {_literal(path)}" for value, path in locations.items() if path]
-        if specs:
-            self._alter(f"DROP IF EXISTS {', '.join(specs.values())}")
-        if moved:
-            self._alter(f"ADD {' '.join(moved)}")
-        self._mark(version)
-
-    def _mark(self, version: int) -> None:
-        self._alter(f"SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
-        self.version = version
+        elif added := {column: kind for column, kind in columns.items() if column not in self._columns}:
+            self._alter(f"ADD COLUMNS ({ddl(added)})")
+        else:
+            self._spark.catalog.refreshTable(self._name)
+        if self._partition and (new := partitions - self._partitions):
+            self._alter(f"ADD IF NOT EXISTS {' '.join(map(self._spec, new))}")
+        if self._partition and (gone := self._partitions - partitions):
+            self._alter(f"DROP IF EXISTS {', '.join(map(self._spec, gone))}")
+        self._columns, self._partitions = set(columns), set(partitions)
+
+    def _spec(self, partition: int) -> str:
+        return f"PARTITION ({self._partition} = {partition})"
 
     def _alter(self, clause: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._name} {clause}")

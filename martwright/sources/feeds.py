@@ -1,10 +1,11 @@
-"""The inputs of the warehouse: four raw feeds, two inherited dimensions and a code list.
+"""The inputs of the warehouse: four raw feeds, two inherited dimensions, erasure requests and a code list.
 
 Each lies in the data folder as `<name>.parquet`, which may be a file or a folder of files.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,17 @@ from martwright.sources.schemas import Columns, ddl, require_columns, text_colum
 ARRIVAL = "ingested_at"
 
 
+# These expressions take hundreds of calls into the JVM to build, and every load needs them again.
+@cache
+def _time_in(column: str) -> Column:
+    return parse_time(F.col(column))
+
+
+@cache
+def _number_in(column: str, if_null: int | None, strict: bool) -> Column:
+    return parse_number(F.col(column), if_null=if_null, strict=strict)
+
+
 @dataclass(frozen=True)
 class Feed:
     """A raw feed: nullable text columns, followed by the time at which each row arrived."""
@@ -45,20 +57,22 @@ class Feed:
 
     def time(self) -> Column:
         """The time that a row states for itself; null if the row is undated."""
-        return parse_time(F.col(self.time_column))
+        return _time_in(self.time_column)
 
     def number(self, column: str, *, strict: bool = False) -> Column:
         """One of the number columns, read as an exact decimal."""
-        return parse_number(F.col(column), if_null=0 if column in self.zero_if_null else None, strict=strict)
+        return _number_in(column, 0 if column in self.zero_if_null else None, strict)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the feed under its declared schema, refusing it if a declared column is missing."""
         require_columns(read_input(spark, data_dir, self.name), self.columns, self.name)
         return spark.read.schema(ddl(self.columns)).parquet(input_path(data_dir, self.name))
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the files that appear in the feed's folder as a stream, under the declared schema."""
-        return configure(spark).readStream.schema(ddl(self.columns)).parquet(input_path(data_dir, self.name))
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+        """Read the files that appear in the feed's folder as a stream, oldest first and up to `batch_bytes` at once."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = configure(spark).readStream.schema(ddl(self.columns)).options(**limit)
+        return reader.parquet(input_path(data_dir, self.name))
 
 
 PRODUCTS = Feed(
@@ -112,6 +126,7 @@ FEEDS = (PRODUCTS, CUSTOMERS, ORDERS, ORDER_ITEMS)
 
 LEGACY_CUSTOMERS = "legacy_customer_scd"
 LEGACY_PRODUCTS = "legacy_product_dim"
+ERASURE_REQUESTS = "erasure_requests"
 STATE_NAMES = "state_names"
 
 

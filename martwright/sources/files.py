@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A writer's option, for folders whose completeness is recorded in another way.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder on shared storage."""
@@ -22,7 +25,9 @@ class Folder:
         return self._system.exists(self._to_path(self / name))
 
     def names(self, inside: str = "") -> list[str]:
-        """The names in the folder or a subfolder."""
+        """The names in the folder or a subfolder; none if it is absent."""
+        if not self.has(inside):
+            return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._to_path(self / inside))]
 
     def read_text(self, name: str) -> str:
@@ -53,6 +58,25 @@ class Folder:
         self._system.mkdirs(self._to_path(self / name))
         return self / name
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a path on this folder's file system. Nothing is ever replaced."""
+        destination = self._to_path(target)
+        if self._system.exists(destination) or not self._system.rename(self._to_path(source), destination):
+            raise OSError(f"{source} could not be moved to {target}")
+
+    def move_into(self, source: str, target: str, prefix: str = "") -> None:
+        """Give a folder's files to another folder. If that exists already, their names get a prefix."""
+        if not self._system.exists(self._to_path(target)):
+            self.move(source, target)
+            return
+        for entry in self._system.listStatus(self._to_path(source)):
+            name = entry.getPath().getName()
+            self.move(f"{source}/{name}", f"{target}/{prefix}{name}")
+
+    def has_claimed(self, name: str) -> bool:
+        """Whether a name lies in a subfolder that this object claimed."""
+        return name.partition("/")[0] in self._made
+
     def claim(self, prefix: str) -> str:
         """A subfolder name that nobody has used. Only claimed subfolders can be removed again."""
         name = f"{prefix}{uuid4().hex[:16]}"
@@ -61,7 +85,7 @@ class Folder:
 
     def remove(self, name: str, *, at_exit: bool = False) -> None:
         """Remove a subfolder that this object claimed, or a part of one, now or when Spark shuts down."""
-        if name.partition("/")[0] not in self._made:
+        if not self.has_claimed(name):
             raise PermissionError(f"{self / name} was not made by this run")
         if at_exit:
             self._system.deleteOnExit(self._to_path(self / name))

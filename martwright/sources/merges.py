@@ -1,14 +1,14 @@
-"""Merges into stored tables, which rewrite only the partitions that change."""
+"""Merges into stored tables. Only partitions that lose a row are rewritten; those that just gain rows get new files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.hashing import ROW_HASH, fill_row_hash
-from martwright.operators.joins import union_all
-from martwright.operators.keys import fill_surrogate_keys, highest_key
+from martwright.operators.joins import sift, union_all
+from martwright.operators.keys import UNKNOWN_KEY, fill_surrogate_keys, highest_key
 from martwright.operators.merge import (
     ACTION,
     INSERT,
@@ -20,89 +20,119 @@ from martwright.operators.merge import (
     newer_rows,
     require_unique,
 )
-from martwright.sources.schemas import Columns, conform, ddl, no_rows
-from martwright.sources.tables import Table
+from martwright.sources.schemas import Columns, conform, constant_rows, no_rows
+from martwright.sources.scratch import materialize
+from martwright.sources.tables import Notes, Table
 
 # In a change set: the partition in which the replaced row lies.
 ORIGIN = "_origin"
 
 
 def _change_columns(table: Table) -> Columns:
-    return {**table.spec.columns, ACTION: "string", ORIGIN: "int"}
+    return {**table.columns, ACTION: "string", ORIGIN: "int"}
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What one merge did: it took a table from one version to the next, or left it where it was."""
+    """What one merge did: it took a table from one stamp to the next, or left it where it was.
+
+    `counts` has the number of rows by action. It is `None` if the table was empty, so that all its rows are new.
+    """
 
     table: Table
-    before: int
-    after: int
+    before: str
+    after: str
+    counts: Mapping[str, int] | None
+    _changes: DataFrame | None = None
+
+    @classmethod
+    def idle(cls, table: Table) -> "Merge":
+        """A merge that had nothing to do."""
+        return cls(table, table.stamp, table.stamp, {})
 
     def changes(self) -> DataFrame:
-        """The rows that the merge wrote, each with its action and, if it replaced a row, that row's partition."""
-        columns = _change_columns(self.table)
-        if self.before == self.after:
-            return no_rows(self.table.spark, columns)
-        saved = self.table.commit_of(self.after).changes
-        if saved is None:
-            return self.table.read(self.after).withColumns({ACTION: F.lit(INSERT), ORIGIN: F.lit(None).cast("int")})
-        return self.table.spark.read.schema(ddl(columns)).parquet(self.table.folder / saved)
-
-    def images(self) -> DataFrame:
-        """The inserted rows, and the updated ones as they were before and after."""
-        return change_images(self.table.read(self.before), self.changes(), self.table.spec.key)
+        """The rows that the merge wrote, each with its action and, if it replaced a row, that row's partition.
+
+        They can be read until the table is written again or the enclosing scratch scope ends.
+        """
+        if self.counts is None:
+            return self.table.read().withColumns({ACTION: F.lit(INSERT), ORIGIN: F.lit(None).cast("int")})
+        return self._changes if self.counts else no_rows(self.table.spark, _change_columns(self.table))
 
     def outcome(self) -> DataFrame:
         """The whole table after the merge, with each row's action; null for rows that it left alone."""
         key = list(self.table.spec.key)
-        return self.table.read(self.after).join(self.changes().select(*key, ACTION), key, "left")
+        return self.table.read().join(self.changes().select(*key, ACTION), key, "left")
 
 
 def merge_report(merges: Iterable[Merge]) -> DataFrame:
-    """Per merge: the rows it inserted and updated, and the rows of its table afterwards."""
-    stored = "stored"
-
-    def marks(merge: Merge) -> DataFrame:
-        name = F.lit(merge.table.spec.name).alias("table_name")
-        placeholder = merge.table.spark.range(0, 1, 1, 1).select(name, F.lit("").alias(ACTION))
-        rows = merge.table.read(merge.after).select(name, F.lit(stored).alias(ACTION))
-        return union_all([placeholder, rows, merge.changes().select(name, ACTION)])
-
-    counts = {"inserted": INSERT, "updated": UPDATE, "row_count": stored}
-    marked = union_all(map(marks, merges))
-    return marked.groupBy("table_name").agg(*(F.count_if(F.col(ACTION) == counts[name]).alias(name) for name in counts))
-
-
-def merge_changes(table: Table, changes: DataFrame) -> Merge:
-    """Apply a change set. A row that moves leaves its old partition, and a partition left empty is dropped."""
-    before, spec = table.version, table.spec
-    if not table.head.folders:
-        table.replace(changes)
-        return Merge(table, before, table.version)
-
-    if ORIGIN not in changes.columns:
-        changes = changes.withColumn(ORIGIN, spec.partition())
-    columns = _change_columns(table)
-    saved = table.save_changes(conform(changes, columns))
-    changes = table.spark.read.schema(ddl(columns)).parquet(table.folder / saved)
-    partitions = changes.select(F.explode(F.array(spec.partition(), ORIGIN)).alias("partition"))
-    # One number per partition, such as a day or a month, however many rows change.
-    touched = set(partitions.agg(F.collect_set("partition")).first()[0])
-    if touched:
-        rows = apply_changes(table.read(partitions=touched.__contains__), changes, spec.key)
-        table.replace_partitions(rows, touched, changes=saved)
-    return Merge(table, before, table.version)
-
-
-def _with_origin(table: Table, rows: DataFrame) -> DataFrame:
+    """Per merge: the rows it inserted and updated, and the rows of its table, which are counted at once."""
+    merges = {merge.table.spec.name: merge for merge in merges}
+    named = union_all(merge.table.read().select(F.lit(name).alias("table_name")) for name, merge in merges.items())
+    sizes = dict.fromkeys(merges, 0) | dict(named.groupBy("table_name").count().collect())
+
+    def row(name: str) -> tuple:
+        counts = {INSERT: sizes[name]} if merges[name].counts is None else merges[name].counts
+        return name, counts.get(INSERT, 0), counts.get(UPDATE, 0), sizes[name]
+
+    columns = {"table_name": "string"} | dict.fromkeys(("inserted", "updated", "row_count"), "bigint")
+    return constant_rows(named.sparkSession, columns, [row(name) for name in merges])
+
+
+def with_origin(table: Table, rows: DataFrame) -> DataFrame:
+    """Mark stored rows with their partition, before a change can make them belong to another."""
     return rows.withColumn(ORIGIN, table.spec.partition())
 
 
-def _with_keys(table: Table, changes: DataFrame, surrogate: str | None) -> DataFrame:
-    if surrogate is None:
-        return changes
-    return fill_surrogate_keys(changes, surrogate, table.spec.key, highest_key(table.read(), surrogate))
+def merge_changes(
+    table: Table,
+    changes: DataFrame,
+    *,
+    is_stored: bool = False,
+    notes: Notes | None = None,
+    on_images: Callable[[DataFrame], object] | None = None,
+) -> Merge:
+    """Apply a change set. A row that moves leaves its old partition, and a partition left empty is dropped.
+
+    Args:
+        is_stored: The changes are read from files already, so they need not be stored first.
+        notes: What to note with the write, if there is one.
+        on_images: Is given the changes with the rows that they replace, before the table is written.
+    """
+    before, spec = table.stamp, table.spec
+    if not table.partitions and on_images is None:
+        table.replace(changes.where(F.col(ACTION) == INSERT), notes)
+        return Merge(table, before, table.stamp, None)
+
+    changes = conform(changes if ORIGIN in changes.columns else with_origin(table, changes), _change_columns(table))
+    changes = changes if is_stored else materialize(changes)
+    # One number per action and partition, such as a day or a month, however many rows change.
+    summary = changes.groupBy(ACTION).agg(F.count("*"), F.collect_set(ORIGIN)).collect()
+    losing = {origin for action, _, origins in summary if action != INSERT for origin in origins}
+    stored = table.read(losing.__contains__)
+    if on_images:
+        on_images(change_images(stored, changes, spec.key))
+    if summary:
+        table.replace_partitions(apply_changes(stored, changes, spec.key), losing, notes)
+    return Merge(table, before, table.stamp, {action: count for action, count, _ in summary}, changes)
+
+
+def last_key(table: Table, surrogate: str) -> int:
+    """The greatest surrogate key that a table has handed out."""
+    return highest_key(table.read(), surrogate) if table.partitions else UNKNOWN_KEY
+
+
+def _with_keys(table: Table, changes: DataFrame, surrogate: str) -> DataFrame:
+    return fill_surrogate_keys(changes, surrogate, table.spec.key, last_key(table, surrogate))
+
+
+def _with_moves(table: Table, changes: DataFrame, older: DataFrame) -> DataFrame:
+    """Turn the inserts whose keys are among the `older` rows into updates. Without inserts, these are not read."""
+    key, changes = list(table.spec.key), materialize(conform(changes, _change_columns(table)))
+    suspects = sift(older, changes.where(F.col(ACTION) == INSERT).select(*key))
+    found = changes.join(materialize(suspects.select(*key, table.spec.partition().alias("_from"))), key, "left")
+    action = F.when(F.col("_from").isNull(), F.col(ACTION)).otherwise(UPDATE)
+    return found.withColumns({ACTION: action, ORIGIN: F.coalesce(ORIGIN, "_from")})
 
 
 def upsert_into(
@@ -112,26 +142,40 @@ def upsert_into(
     surrogate: str | None = None,
     first_partition: int | None = None,
     known_unique: bool = False,
+    on_images: Callable[[DataFrame], object] | None = None,
 ) -> Merge:
     """Insert new keys, and replace the rows whose stored hash is null or differs.
 
     Args:
         surrogate: A key column that the table hands out itself. Replaced rows keep theirs.
-        first_partition: The lowest partition that the source can hold, if the hash covers the partition. A
-            match in an older one is then sure to have changed, so only the keys of those are read.
+        first_partition: The lowest partition that the source can hold, if the hash covers the partition and there is
+            no surrogate. Older partitions are then only sifted for the keys that seem new, and never shuffled.
         known_unique: Skip the check for repeated keys, for a source that was just deduplicated.
+        on_images: As in `merge_changes`.
     """
     if not known_unique:
         require_unique(source, table.spec.key)
-    if first_partition is None:
-        target = table.read()
-    else:
-        older = table.read(partitions=lambda value: value < first_partition).drop(ROW_HASH)
-        recent = table.read(partitions=lambda value: value >= first_partition)
-        target = recent.unionByName(older, allowMissingColumns=True)
-    preserve = [ORIGIN, surrogate] if surrogate else [ORIGIN]
-    changes = changed_rows(_with_origin(table, target), source, table.spec.key, preserve)
-    return merge_changes(table, _with_keys(table, changes, surrogate))
+    older = {value for value in table.partitions if first_partition and not surrogate and value < first_partition}
+    recent = with_origin(table, table.read(lambda value: value not in older))
+    changes = changed_rows(recent, source, table.spec.key, [ORIGIN, surrogate] if surrogate else [ORIGIN])
+    if older:
+        changes = _with_moves(table, changes, table.read(older.__contains__))
+    if surrogate:
+        changes = _with_keys(table, changes, surrogate)
+    return merge_changes(table, changes, is_stored=bool(older or surrogate), on_images=on_images)
+
+
+def upsert_few(
+    table: Table,
+    source: DataFrame,
+    partitions: Callable[[int], bool] = lambda value: True,
+    *,
+    compared: Sequence[str] = (ROW_HASH,),
+    notes: Notes | None = None,
+) -> Merge:
+    """Upsert a stored source that is small beside the table and whose keys can lie only in some `partitions`."""
+    named = with_origin(table, sift(table.read(partitions), source.select(*table.spec.key)))
+    return merge_changes(table, changed_rows(named, source, table.spec.key, [ORIGIN], compared), notes=notes)
 
 
 def keep_newest_in(table: Table, source: DataFrame, order: Sequence[str]) -> Merge:
@@ -139,18 +183,19 @@ def keep_newest_in(table: Table, source: DataFrame, order: Sequence[str]) -> Mer
 
     Sources can be merged in any order and any number of times with the same result.
     """
-    key = list(table.spec.key)
-    # An outer join cannot broadcast its small side, but this one can, and then the table is only scanned.
-    named = table.read().join(source.select(*key), key, "left_semi")
-    return merge_changes(table, newer_rows(_with_origin(table, named), source, key, order, [ORIGIN]))
+    named = with_origin(table, sift(table.read(), source.select(*table.spec.key)))
+    return merge_changes(table, newer_rows(named, source, table.spec.key, order, [ORIGIN]))
 
 
 def insert_into(table: Table, source: DataFrame, *, surrogate: str | None = None) -> Merge:
     """Insert the keys that the table lacks, and change no stored row. The source has one row per key."""
-    return merge_changes(table, _with_keys(table, missing_rows(table.read(), source, table.spec.key), surrogate))
+    changes = missing_rows(table.read(), source, table.spec.key)
+    if surrogate is None:
+        return merge_changes(table, changes)
+    return merge_changes(table, _with_keys(table, changes, surrogate), is_stored=True)
 
 
 def fill_stored_hashes(table: Table, values: Sequence[Column | str]) -> None:
     """Hash the rows that were stored without a hash, so that the next merge does not take them for changed."""
-    if table.head.folders and not table.read().where(F.col(ROW_HASH).isNull()).isEmpty():
+    if table.partitions and not table.read().where(F.col(ROW_HASH).isNull()).isEmpty():
         table.replace(fill_row_hash(table.read(), values))

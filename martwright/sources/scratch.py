@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import is_local
-from martwright.sources.files import Folder
+from martwright.sources.files import WITHOUT_SUCCESS_FILE, Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,7 +36,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space taken inside a block, so that streams and long catch-ups do not pile it up."""
+    """Free the scratch space taken inside a block, so that streams and long catch-ups do not pile it up.
+
+    A block inside another leaves that to the outer one.
+    """
+    if _scope.get():
+        yield
+        return
     parent = Folder(spark, scratch_root(spark))
     name = parent.claim("martwright-scope-")
     token = _scope.set(parent / name)
@@ -54,5 +60,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,19 +12,24 @@ from martwright.sources.scratch import scratch_root
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "martwright-code.zip"
+_SHIPPING = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once per application. A library run from an archive is there already."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+def _archive() -> bytes:
     contents = io.BytesIO()
     with zipfile.ZipFile(contents, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    shared = Folder(spark, scratch_root(spark))
-    folder = shared.claim("martwright-code-")
-    shared.write_bytes(f"{folder}/{_ARCHIVE}", contents.getvalue())
-    shared.remove(folder, at_exit=True)
-    context.addPyFile(shared / f"{folder}/{_ARCHIVE}")
+    return contents.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's code to the executors, once per application. Code run from an archive is there already."""
+    context = spark.sparkContext
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            shared = Folder(spark, scratch_root(spark))
+            folder = shared.claim("martwright-code-")
+            shared.write_bytes(f"{folder}/{_ARCHIVE}", _archive())
+            shared.remove(folder, at_exit=True)
+            context.addPyFile(shared / f"{folder}/{_ARCHIVE}")

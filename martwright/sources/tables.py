@@ -1,33 +1,36 @@
-"""Parquet tables that can be merged into, and that a crash never leaves half written.
+"""Tables as ordinary Parquet folders, written so that a crash never leaves one half changed.
 
-Spark cannot overwrite files that it is reading, so every write goes to a new folder. A small commit file,
-written last, then says which folder holds each partition:
+Spark cannot overwrite files that it is reading. So new rows go to a work folder first, a completion marker says that
+they are whole, and only then are they renamed into the table:
 
-    orders_clean/commits/00000002.json
-    orders_clean/write=5f0c.../order_month=202402/part-*.parquet
-    orders_clean/changes-9a41.../part-*.parquet
+    silver/orders_clean/order_month=202402/part-*.parquet
+    _work/silver.orders_clean/00000002-5f0c.../complete.json
 
-A folder that no commit names is never read, and partitions that a merge does not touch stay where they are.
-A table has one writer at a time; a second one fails when it commits.
+A write without its marker is ignored, and one with it is finished by whoever opens the table next. A table has one
+writer at a time. Replaced partitions are removed if this process wrote them, and otherwise kept in the work folder.
 """
 
 import json
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.session import configure
 from martwright.sources.catalog import CatalogEntry
-from martwright.sources.files import Folder
+from martwright.sources.files import WITHOUT_SUCCESS_FILE, Folder
 from martwright.sources.schemas import Columns, conform, ddl, no_rows
 
 # The single partition of a table that has no partitioning.
 WHOLE_TABLE = 0
 
-# The folder of a write is named like a partition, so that one scan can read the folders of several writes.
-_WRITE = "write"
+Notes = Mapping[str, int | str]
+
+_MARKER, _KEPT = "complete.json", "replaced"
+
+# By the latest write to a table: the partitions that hold nothing but files of this process.
+_OWN_PARTITIONS: dict[str, set[int]] = {}
 
 
 @dataclass(frozen=True)
@@ -60,171 +63,134 @@ class TableSpec:
         return self.partitioning.derive() if self.partitioning.derive else F.col(self.partitioning.column)
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table: each partition's folder, the change set that led to it, and the writer's notes."""
-
-    version: int = 0
-    folders: Mapping[int, str] = field(default_factory=dict)
-    changes: str | None = None
-    notes: Mapping[str, int | str] = field(default_factory=dict)
-
-
-def _commit_name(version: int) -> str:
-    return f"commits/{version:08d}.json"
+class UnfinishedWriteError(RuntimeError):
+    """A reader met a table whose partitions are being exchanged, or were when their writer died."""
 
 
 class Table:
-    """A stored table as of the moment it was opened or reloaded, plus whatever this object has written since."""
+    """A stored table with its `partitions`, its `columns`, and the `stamp` and `notes` of its latest write."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, namespace: str):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, work_path: str, namespace: str, read_only: bool = False
+    ):
         """Open the table, creating it empty if it is absent, and bring its catalog entry up to date."""
-        self.spark, self.spec = configure(spark), spec
-        self.name = f"{namespace}.{spec.name}"
-        self.folder = Folder(spark, path)
-        self.head = Commit()
-        self._written: set[str] = set()
+        self.spark, self.spec, self.name = configure(spark), spec, f"{namespace}.{spec.name}"
+        self.folder, self._work, self._read_only = Folder(spark, path), Folder(spark, work_path), read_only
         self._column = spec.partitioning.column if spec.partitioning else None
-        self._stored_columns = {**spec.columns, self._column: "int"} if self._column else spec.columns
-        self._entry = CatalogEntry(spark, self.name, self._stored_columns, self._column, self.folder.make("empty"))
-        self.reload()
-
-    def reload(self) -> None:
-        """Move on to the latest commit, found by doubling steps so that a long history need not be listed."""
-        latest, step = self.version, 1
-        while step:
-            if self.folder.has(_commit_name(latest + step)):
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        self.head = self.commit_of(latest)
-        self._update_catalog()
-
-    @property
-    def version(self) -> int:
-        """The number of writes so far."""
-        return self.head.version
-
-    def commit_of(self, version: int | None = None) -> Commit:
-        """The commit of a version, by default the latest."""
-        return self.head if version in (None, self.version) else self._read_commit(version)
-
-    def read(self, version: int | None = None, partitions: Callable[[int], bool] | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes do not affect the result.
-
-        `partitions` picks the partitions to read; the others are not even listed.
-        """
-        folders = self.commit_of(version).folders
-        paths = [self.folder / folders[value] for value in folders if partitions is None or partitions(value)]
+        self._entry = CatalogEntry(spark, self.name, self.folder.make(), self._column)
+        self._load(self._latest_stamp())
+
+    def reload(self, always: bool = False) -> None:
+        """Take notice of what others have written, and finish a write that was interrupted."""
+        if (stamp := self._latest_stamp()) != self.stamp or always:
+            self._entry.reread()
+            self._load(stamp)
+
+    def read(self, partitions: Callable[[int], bool] = lambda value: True) -> DataFrame:
+        """The rows of some partitions, for as long as no write replaces these. The others are not even listed."""
+        paths = [self._path_of(value) for value in sorted(self.partitions) if partitions(value)]
         if not paths:
-            return no_rows(self.spark, self.spec.columns)
-        # Undeclared, the write's id would have its type guessed, and one like 12e34567890 expanded as a number.
-        schema = ddl({**self._stored_columns, _WRITE: "string"})
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.spec.columns)
-
-    def replace(self, rows: DataFrame, notes: Mapping[str, int | str] | None = None) -> None:
-        """Make `rows` the whole table. They may be computed from the table itself."""
-        self.replace_partitions(rows, self.head.folders, notes=notes)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, compacting them with the partitions that they fall into."""
-        touched = {row[0] for row in rows.select(self.spec.partition()).distinct().collect()}
-        stored = self.read(partitions=touched.__contains__)
-        self.replace_partitions(stored.unionByName(conform(rows, self.spec.columns)), touched)
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int],
-        *,
-        changes: str | None = None,
-        notes: Mapping[str, int | str] | None = None,
-    ) -> None:
-        """Drop some partitions and add `rows`, in one step. The rows must not fall into any that is kept."""
-        kept = {value: folder for value, folder in self.head.folders.items() if value not in partitions}
-        written = self._write(rows)
-        if clashes := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"Rows for {self.name} fall into partitions that are not being replaced: {clashes}")
-        self._publish(Commit(self.version + 1, kept | written, changes, notes or {}))
-
-    def save_changes(self, changes: DataFrame) -> str:
-        """Store a change set beside the table, and return the name under which a commit can refer to it."""
-        name = self.folder.claim("changes-")
-        changes.write.parquet(self.folder / name)
-        self._written.add(name)
-        return name
+            return no_rows(self.spark, self.columns)
+        reader = self.spark.read.schema(ddl(self._stored_columns())).option("basePath", self.folder.path)
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.columns))
 
-    def discard(self) -> None:
-        """Empty the table, dropping every partition, and free the files that this object wrote for it."""
-        if self.head.folders:
-            self._publish(Commit(self.version + 1))
-        self.prune(keep_versions=1)
+    def replace(self, rows: DataFrame, notes: Notes | None = None, adding: Columns | None = None) -> None:
+        """Make `rows` the whole table, with further columns if `adding` some. They may be read from the table."""
+        self._write(rows, self.partitions, notes, {**self.columns, **(adding or {})})
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows as new files, leaving every stored file as it is."""
+        self._write(rows, (), notes, self.columns)
 
-    def prune(self, keep_versions: int = 2) -> None:
-        """Remove what this object wrote and the latest versions do not use. Files of other runs are never removed."""
-        for name in self._written - self._in_use(keep_versions):
-            self.folder.remove(name)
-            self._written.remove(name)
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], notes: Notes | None = None) -> None:
+        """Drop some partitions and add `rows`, in one step. Rows that belong to other partitions are appended."""
+        self._write(rows, partitions, notes, self.columns)
+
+    def discard(self) -> None:
+        """Empty the table, dropping every partition."""
+        if self.partitions:
+            self._write(None, self.partitions, None, self.columns)
 
-    def unused_paths(self, keep_versions: int = 2) -> list[str]:
-        """The folders of any run that the latest versions do not use, for the storage owner to expire.
+    def unused_paths(self) -> list[str]:
+        """What other runs wrote and the table no longer needs, for the owner of the storage to expire.
 
         A write in progress looks just like an abandoned one, so ask only while nothing is writing to the table.
         """
-        stored = [name for name in self.folder.names() if name.startswith((f"{_WRITE}=", "changes-"))]
-        in_use = self._in_use(keep_versions)
-        partly_used = {name.partition("/")[0] for name in in_use if "/" in name}
-        names = [name for name in stored if name not in partly_used]
-        names += [folder for name in partly_used for folder in self._partition_folders(name).values()]
-        return sorted(self.folder / name for name in names if name not in in_use)
-
-    def _in_use(self, keep_versions: int) -> set[str]:
-        if keep_versions < 1:
-            raise ValueError("The latest version is always kept")
-        commits = [self.commit_of(self.version - age) for age in range(min(keep_versions, self.version))]
-        return {name for commit in commits for name in (*commit.folders.values(), commit.changes) if name}
-
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        name = self.folder.claim(f"{_WRITE}=")
-        rows = conform(rows, self.spec.columns)
-        if self._column is None:
-            rows.write.parquet(self.folder / name)
-            written = {WHOLE_TABLE: name}
+        return sorted(self._work / name for name in self._work.names() if name != self.stamp)
+
+    def _stored_columns(self) -> Columns:
+        return {**self.columns, self._column: "int"} if self._column else self.columns
+
+    def _name_of(self, partition: int) -> str:
+        return f"{self._column or 'table'}={partition}"
+
+    def _path_of(self, partition: int) -> str:
+        return self.folder / (self._name_of(partition) if self._column else "")
+
+    def _latest_stamp(self) -> str:
+        stamps = sorted((name for name in self._work.names() if name != _KEPT), reverse=True)
+        return next((stamp for stamp in stamps if self._work.has(f"{stamp}/{_MARKER}")), "")
+
+    def _load(self, stamp: str, own: Collection[int] = ()) -> None:
+        marker = json.loads(self._work.read_text(f"{stamp}/{_MARKER}")) if stamp else {}
+        if stamp and self._work.has(f"{stamp}/new"):
+            self._exchange(stamp, marker["replaces"], own)
+        self.stamp, self.notes = stamp, marker.get("notes", {})
+        self.columns = {**self.spec.columns, **marker.get("columns", {})}
+        names = self.folder.names()
+        self.partitions = self._partitions_among(names) if self._column else {WHOLE_TABLE} if names else set()
+        self._entry.describe(self._stored_columns(), self.partitions)
+
+    def _partitions_among(self, names: Collection[str]) -> set[int]:
+        values = {name.partition("=")[2] for name in names} - {""}
+        if "__HIVE_DEFAULT_PARTITION__" in values:
+            raise ValueError(f"Rows for {self.name} have a null {self._column}")
+        return set(map(int, values))
+
+    def _write(self, rows: DataFrame | None, replaced: Collection[int], notes: Notes | None, columns: Columns) -> None:
+        if self._read_only:
+            raise PermissionError(f"{self.name} was opened for reading only")
+        previous, replaced = self.stamp, self.partitions.intersection(replaced)
+        stamp = self._work.claim(f"{int(previous.partition('-')[0] or 0) + 1:08d}-")
+        try:
+            written = self._stage(rows, columns, f"{stamp}/new")
+        except Exception:
+            self._work.remove(stamp)
+            raise
+        marker = {"replaces": sorted(replaced), "notes": notes or {}, "columns": columns}
+        self._work.write_text(f"{stamp}/{_MARKER}", json.dumps(marker))
+
+        own, staying = _OWN_PARTITIONS.pop(self._work / previous, set()), self.partitions - replaced
+        self._load(stamp, own)
+        _OWN_PARTITIONS[self._work / stamp] = (own & staying) | (written - staying)
+        self._work.remove(f"{stamp}/old")
+        if self._work.has_claimed(previous):
+            self._work.remove(previous)
+
+    def _stage(self, rows: DataFrame | None, columns: Columns, name: str) -> set[int]:
+        if rows is None:
+            self._work.make(name)
+        elif self._column is None:
+            path = self._work / f"{name}/{self._name_of(WHOLE_TABLE)}"
+            conform(rows, columns).write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
         else:
-            rows = rows.withColumn(self._column, self.spec.partition())
+            rows = conform(rows, columns).withColumn(self._column, self.spec.partition())
             if self.spec.partitioning.clustered:
                 # Unlike a repartition, a rebalance splits a day that is too large for one task.
                 rows = rows.hint("rebalance", self._column)
-            rows.write.partitionBy(self._column).parquet(self.folder / name)
-            written = self._partition_folders(name)
-        self._written.update(written.values())
-        return written
-
-    def _partition_folders(self, name: str) -> dict[int, str]:
-        prefix = f"{self._column}="
-        children = [child for child in self.folder.names(name) if child.startswith(prefix)]
-        if f"{prefix}__HIVE_DEFAULT_PARTITION__" in children:
-            raise ValueError(f"Rows for {self.name} have a null {self._column}")
-        return {int(child.removeprefix(prefix)): f"{name}/{child}" for child in children}
-
-    def _read_commit(self, version: int) -> Commit:
-        if version == 0:
-            return Commit()
-        stored = json.loads(self.folder.read_text(_commit_name(version)))
-        return Commit(**stored | {"folders": {int(value): name for value, name in stored["folders"].items()}})
-
-    def _publish(self, commit: Commit) -> None:
-        self.folder.write_text(_commit_name(commit.version), json.dumps(asdict(commit), sort_keys=True))
-        self.head = commit
-        self._update_catalog()
-
-    def _update_catalog(self) -> None:
-        if self._entry.version == self.version:
-            return
-        old, new = self.commit_of(self._entry.version).folders, self.head.folders
-        if self._column is None:
-            self._entry.point_at_folder(self.folder / new.get(WHOLE_TABLE, "empty"), self.version)
-        else:
-            moved = {value: self.folder / name for value, name in new.items() if old.get(value) != name}
-            self._entry.point_at_partitions(dict.fromkeys(old.keys() - new.keys()) | moved, self.version)
+            rows.write.options(**WITHOUT_SUCCESS_FILE).partitionBy(self._column).parquet(self._work / name)
+        return self._partitions_among(self._work.names(name))
+
+    def _exchange(self, stamp: str, replaced: Collection[int], own: Collection[int]) -> None:
+        """Take the replaced partitions out of the table and put the new files in. Safe to resume at any point."""
+        if self._read_only:
+            raise UnfinishedWriteError(f"{self.name} is being written; try again, or rerun the job that stopped")
+        ours, theirs = f"{stamp}/old", f"{_KEPT}/{stamp}"
+        taken_out = self._partitions_among([*self._work.names(ours), *self._work.names(theirs)])
+        for value in set(replaced) - taken_out:
+            aside = self._work.make(ours if value in own else theirs)
+            self.folder.move(self._path_of(value), f"{aside}/{self._name_of(value)}")
+        for value in self._partitions_among(self._work.names(f"{stamp}/new")):
+            self.folder.move_into(self._work / f"{stamp}/new/{self._name_of(value)}", self._path_of(value))
+        self.folder.make()
+        self._work.move(self._work / f"{stamp}/new", self._work / f"{stamp}/placed")

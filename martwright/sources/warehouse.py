@@ -14,15 +14,18 @@ from martwright.sources.tables import Table, TableSpec
 
 
 class Warehouse:
-    """The tables under a root folder. In SQL they are `<prefix><layer>.<table>`, such as `gold.fact_vendas`."""
+    """The tables under a root folder. In SQL they are `<prefix><layer>.<table>`, such as `gold.fact_vendas`.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    Whoever reads while another process may be writing opens it `read_only`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", read_only: bool = False):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A namespace prefix may hold only letters, digits and underscores: {prefix!r}")
-        self.spark, self.root, self.prefix = spark, Folder(spark, root).path, prefix
+        self.spark, self.root, self.prefix, self.read_only = spark, Folder(spark, root).path, prefix, read_only
         self._namespaces: set[str] = set()
         self._tables: dict[TableSpec, Table] = {}
-        self._opening = RLock()
+        self._opening, self._locks = RLock(), {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -31,7 +34,7 @@ class Warehouse:
 
     def reopened(self) -> Self:
         """The same warehouse as a new process would find it, knowing only what is on storage."""
-        return type(self)(self.spark, self.root, self.prefix)
+        return type(self)(self.spark, self.root, self.prefix, self.read_only)
 
     def path(self, layer: str, name: str) -> str:
         """Where something of a layer is stored."""
@@ -41,22 +44,28 @@ class Warehouse:
         """The catalog namespace of a layer, created if absent."""
         with self._opening:
             if layer not in self._namespaces:
-                ensure_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
+                ensure_namespace(self.spark, self.prefix + layer, self.path(layer, ""))
                 self._namespaces.add(layer)
         return self.prefix + layer
 
     def table(self, spec: TableSpec) -> Table:
         """A table as it is stored now; created empty if absent, so that first and later loads take the same path."""
         with self._opening:
+            opening = self._locks.setdefault(spec, RLock())
+        with opening:
             if spec in self._tables:
                 self._tables[spec].reload()
             else:
-                path = self.path(spec.layer, spec.name)
-                self._tables[spec] = Table(self.spark, spec, path, self.namespace(spec.layer))
+                paths = self.path(spec.layer, spec.name), f"{self.root}/_work/{spec.layer}.{spec.name}"
+                self._tables[spec] = Table(self.spark, spec, *paths, self.namespace(spec.layer), self.read_only)
             return self._tables[spec]
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether a table has been created."""
+        return Folder(self.spark, self.path(spec.layer, spec.name)).has("")
+
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows that a table holds now."""
+        """The rows that a table holds now, to be used before they are replaced."""
         return self.table(spec).read()
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from martwright.operators.joins import union_all
 from martwright.plans.layout import BRONZE
 from martwright.sources.feeds import ARRIVAL, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from martwright.sources.merges import keep_newest_in
-from martwright.sources.tables import Partitioning, TableSpec
+from martwright.sources.tables import Partitioning, Table, TableSpec
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.jobs import ARRIVAL_DISORDER, StreamJob, append_job, file_job, merge_job
+from martwright.streaming.jobs import ARRIVAL_DISORDER, StreamJob, file_job, merge_job
 from martwright.streaming.replay import Replay
 
 LANDED_LINES = TableSpec(
@@ -46,7 +46,7 @@ def first_deliveries_job(warehouse: Warehouse, orders: DataFrame) -> StreamJob:
     messages = deliveries.groupBy(*ORDERS.texts).agg(
         F.min(ARRIVAL).alias(ARRIVAL), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-    return append_job(warehouse, ORDER_MESSAGES, messages.where("is_new"))
+    return merge_job(warehouse, ORDER_MESSAGES, messages.where("is_new"), Table.append)
 
 
 def feed_health_job(warehouse: Warehouse, streams: Mapping[Feed, DataFrame], late_after_days: int = 7) -> StreamJob:
@@ -77,10 +77,13 @@ def feed_health_job(warehouse: Warehouse, streams: Mapping[Feed, DataFrame], lat
     return merge_job(warehouse, FEED_HEALTH, counts, lambda table, rows, _: keep_newest_in(table, rows, ["row_count"]))
 
 
-def stream_land_order_items(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_land_order_items(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land the order lines as a stream, each exactly once across restarts, and count what each arrival day holds."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     replay = Replay(spark, data_dir, [ORDER_ITEMS], deliveries)
-    landed = replay.run(landing_job(Warehouse.temporary(spark), replay.stream(ORDER_ITEMS)))
+    landed = replay.run(landing_job(warehouse, replay.stream(ORDER_ITEMS)))
     return landed.groupBy("ingest_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("order_count"),
@@ -88,13 +91,19 @@ def stream_land_order_items(spark: SparkSession, data_dir: str, deliveries: int
     )
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the orders and pass each message on at its first delivery only, so that consumers never see a copy."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     replay = Replay(spark, data_dir, [ORDERS], deliveries)
-    return replay.run(first_deliveries_job(Warehouse.temporary(spark), replay.stream(ORDERS)))
+    return replay.run(first_deliveries_job(warehouse, replay.stream(ORDERS)))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream all four feeds into sliding daily counts that show when a source began to send faulty or late rows."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     replay = Replay(spark, data_dir, FEEDS, deliveries)
-    return replay.run(feed_health_job(Warehouse.temporary(spark), {feed: replay.stream(feed) for feed in FEEDS}))
+    return replay.run(feed_health_job(warehouse, {feed: replay.stream(feed) for feed in FEEDS}))

@@ -1,16 +1,15 @@
 """What all streaming jobs share: their sinks, their saved progress and how they are started."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.session import is_local, overridden
 from martwright.sources.schemas import conform, ddl
 from martwright.sources.scratch import materialize, scratch_scope
-from martwright.sources.tables import Partitioning, Table, TableSpec
+from martwright.sources.tables import Notes, Table, TableSpec
 from martwright.sources.warehouse import Warehouse
 
 # How far a row's arrival stamp may lag behind those already seen, in jobs that keep a watermark.
@@ -71,32 +70,32 @@ def file_job(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> StreamJo
     return StreamJob(warehouse.spark, writer, lambda: warehouse.spark.read.schema(ddl(spec.columns)).parquet(path))
 
 
-def merge_job(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, merge: Callable[[Table, DataFrame, int], object]
+def batch_job(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, process: Callable[[DataFrame, Notes], object]
 ) -> StreamJob:
-    """Call `merge(table, rows, batch_id)` for the new and updated rows of each batch.
+    """Call `process(rows, notes)` for the new and updated rows of each batch, to keep the table `spec`.
 
-    A batch is delivered again after a crash, so merging it twice must do no more than merging it once.
+    The last batch is delivered again after a crash. Its writes should carry the `notes`: a table that has them
+    already has seen the batch.
     """
     spark = warehouse.spark
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table = warehouse.table(spec)
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # Stored once and read back through the outer session, in which skewed joins are split.
-            merge(table, materialize(batch, spark), batch_id)
-        table.prune()
+            process(materialize(batch, spark), {"batch": batch_id})
 
-    writer = _writer(warehouse, spec, rows).outputMode("update").foreachBatch(merge_batch)
+    writer = _writer(warehouse, spec, rows).outputMode("update").foreachBatch(process_batch)
     return StreamJob(spark, writer, lambda: warehouse.read(spec))
 
 
-def append_job(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> StreamJob:
-    """Append the updates of an aggregate, which a file sink refuses. A repeated batch replaces its own partition."""
-    by_batch = replace(spec, columns=spec.columns | {"batch": "int"}, partitioning=Partitioning("batch"))
+def merge_job(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, merge: Callable[[Table, DataFrame, Notes], object]
+) -> StreamJob:
+    """Call `merge(table, rows, notes)` for each batch that the table has not seen. It writes once, with the notes."""
 
-    def append(table: Table, batch: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(batch.withColumn("batch", F.lit(batch_id)), [batch_id])
+    def process(batch: DataFrame, notes: Notes) -> None:
+        if (table := warehouse.table(spec)).notes != notes:
+            merge(table, batch, notes)
 
-    job = merge_job(warehouse, by_batch, rows, append)
-    return replace(job, read=lambda: job.read().drop("batch"))
+    return batch_job(warehouse, spec, rows, process)

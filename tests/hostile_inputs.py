@@ -85,6 +85,11 @@ class Generator(random.Random):
         amounts = {name: self.number() for name in ("quantity", "unit_price", "discount_amount")}
         return keys | amounts | {"promotion_id": self.key("PM", 5)} | self.times("updated_at")
 
+    def erasure_request(self, number):
+        moment = self.choice(("2024-01-01", "2024-04-01 12:00:00", "2024-04-01 12:00:00.000001"))
+        customer_id = self.key("C", 56) if number else "_UNKNOWN_"
+        return {"request_id": number, "customer_id": customer_id, "requested_at": utc(moment)}
+
     def inherited_version(self, key):
         end = self.choice((self.moment(), utc("9999-12-31")))
         start = self.choice((self.moment(), utc("2019-06-01"), utc("2023-07-01 00:00:00.000001")))
@@ -140,5 +145,6 @@ def hostile_tables(seed):
         "bronze_order_items": make.feed(1400, make.line),
         "legacy_customer_scd": [make.inherited_version(key) for key in make.sample(range(2**32, 2**32 + 999), 120)],
         "legacy_product_dim": [make.inherited_product(number) for number in range(9, 26)],
+        "erasure_requests": [make.erasure_request(number) for number in range(15)],
         "state_names": [{"state_code": code, "state_name": name} for code, name in states.items()],
     }

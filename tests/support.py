@@ -1,8 +1,10 @@
 """Builders for small inputs, and ways to compare results. Every name and address here is made up for the tests."""
 
+import tomllib
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 MOMENT, MONEY = pa.timestamp("us", "UTC"), pa.decimal128(18, 2)
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text(encoding="utf-8"))
+
 
 def _texts(names):
     return dict.fromkeys(names.split(), pa.string())
@@ -37,6 +41,7 @@ SCHEMAS = {
     | _texts("nk_product_id product_name category subcategory brand")
     | {"cost_price": MONEY, "list_price": MONEY, "is_active": pa.string()}
     | {"last_update": MOMENT, "row_hash": pa.string()},
+    "erasure_requests": {"request_id": pa.int64(), "customer_id": pa.string(), "requested_at": MOMENT},
     "state_names": _texts("state_code state_name"),
     "part": {"p_partkey": pa.int64(), "p_size": pa.int32(), "p_retailprice": pa.float64()}
     | _texts("p_name p_brand p_type"),
@@ -124,7 +129,27 @@ def assert_same_rows(actual, expected):
         assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
 
 
+def assert_shape(name, dtypes, rows):
+    """A query's result must have its promised columns, in order and by type, and no key twice."""
+    assert ", ".join(map(" ".join, dtypes)) == " ".join(SHAPES[name]["columns"].split())
+    if places := [[column for column, _ in dtypes].index(key) for key in SHAPES[name]["key"]]:
+        assert len({tuple(row[place] for place in places) for row in rows}) == len(rows)
+
+
 def final_plan(frame):
     """The physical plan with which a frame was actually computed."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def local(path):
+    """A Hadoop path of the local file system as a `Path`."""
+    return Path(urlparse(path).path)
+
+
+def files_of(table):
+    """The names of a table's data files, by partition folder."""
+    found = {}
+    for file in local(table.folder.path).rglob("*.parquet"):
+        found.setdefault(file.parent.name, set()).add(file.name)
+    return found

@@ -3,10 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.cli import main
+from martwright.plans.layout import DIM_PRODUCT
 from martwright.queries import QUERIES
 from martwright.sources.feeds import FEEDS
+from martwright.sources.warehouse import Warehouse
+from tests.support import line, order, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +33,16 @@ def test_generated_feeds_load_into_a_sound_warehouse(spark, feeds, tmp_path, cap
     assert spark.read.parquet(str(tmp_path / "report")).where("data >= '2001-06-02'").count() == 27
 
     capsys.readouterr()
-    main(["unused", "--keep-versions", "1", *stored])
-    assert "/silver/dim_customer_scd/write=" in capsys.readouterr().out
+    main(["unused", *stored])
+    assert "/_work/silver.dim_customer_scd/" in capsys.readouterr().out
+
+    assert main(["repair", "retire-stale", *stored]) == 0
+    assert main(["publish", "--to", str(tmp_path / "published"), *stored]) == 0
+    assert spark.read.parquet(str(tmp_path / "published" / "dim_produto")).count() == 200
+
+    products = Warehouse(spark, str(tmp_path / "warehouse"), "cli_").table(DIM_PRODUCT)
+    products.append(products.read().limit(1).withColumn("nk_product_id", F.lit("twin")))
+    assert main(["check", *stored]) == 1
 
 
 def test_checking_a_folder_without_a_warehouse_fails(spark, tmp_path):
@@ -45,6 +57,28 @@ def test_a_stream_catches_up_once(spark, feeds, tmp_path):
     assert spark.table("cli_stream_bronze.order_messages").count() == 1538
 
 
+def test_declaring_the_feeds_complete_releases_the_last_unpaired_lines(spark, inputs, tmp_path):
+    files = inputs(bronze_order_items=[line("L1", "O1", "2024-01-01")], bronze_orders=[order("O2", "2024-01-01")])
+    for feed in FEEDS:
+        feed.read(spark, files).write.parquet(str(tmp_path / f"{feed.name}.parquet"))
+    command = ["stream", "pair-lines", "--data", str(tmp_path), "--warehouse", str(tmp_path / "shop"), "--salts", "2"]
+
+    def stored():
+        return rows_of(spark.read.parquet(str(tmp_path / "shop/silver/lines_with_header")), "order_item_id")
+
+    main(command)
+    assert stored() == []
+    main([*command, "--complete-until", "2024-02-01"])
+    assert stored() == [("L1",)]
+
+
+def test_a_query_leaves_its_tables_in_the_given_warehouse(spark, feeds, tmp_path):
+    main(["query", "load_products_clean", "--data", feeds, "--warehouse", str(tmp_path), "--prefix", "cli_query_"])
+    assert spark.read.parquet(str(tmp_path / "silver" / "products_clean")).count() == 200
+    with pytest.raises(SystemExit, match="stores no table"):
+        main(["query", "profile_order_status", "--data", feeds, "--warehouse", str(tmp_path)])
+
+
 def test_every_query_is_documented():
     documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in documentation] == []

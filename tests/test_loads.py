@@ -9,9 +9,9 @@ from martwright.operators.history import history_changes
 from martwright.plans import bronze, inherited, layout, staging
 from martwright.plans.histories import replayed_history
 from martwright.plans.loads import load_orders_clean
-from martwright.plans.refresh import run_loads
+from martwright.plans.refresh import refresh, run_loads
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD, Load
-from martwright.quality.quarantine import ACCEPTED, QUARANTINED, quarantine_bronze_rows
+from martwright.quality.quarantine import ACCEPTED, CHECKED, QUARANTINED, quarantine_bronze_rows
 from martwright.sources.feeds import (
     CUSTOMERS,
     FEEDS,
@@ -23,7 +23,7 @@ from martwright.sources.feeds import (
 )
 from martwright.sources.merges import fill_stored_hashes, insert_into, merge_changes
 from martwright.trials.sampling import sample_customer_slice
-from tests.support import assert_same_rows, line, order, rows_of, utc
+from tests.support import assert_same_rows, files_of, line, order, rows_of, utc
 
 
 def test_landing_twice_stores_each_feed_exactly(spark, warehouse, hostile_dir, capsys):
@@ -34,18 +34,47 @@ def test_landing_twice_stores_each_feed_exactly(spark, warehouse, hostile_dir, c
         assert rows_of(bronze.read_landed(warehouse, feed)) == rows_of(feed.read(spark, hostile_dir))
 
 
-def test_incremental_landing_holds_what_the_load_sees_and_pruning_loses_nothing(spark, warehouse, hostile_dir):
+def test_incremental_landing_only_appends_and_pruning_loses_nothing(spark, warehouse, hostile_dir):
     raw, table = ORDERS.read(spark, hostile_dir), warehouse.table(bronze.BRONZE_TABLES[ORDERS])
-    old_month = set()
-    for load in (Load(utc("2023-12-20")), FIRST_LOAD, LAST_LOAD, LAST_LOAD, FIRST_LOAD):
-        bronze.land(warehouse, ORDERS, raw, load)
-        old_month.add(table.head.folders[202306])
-        assert rows_of(table.read()) == rows_of(load.visible(raw))
+    loads = [Load(utc("2023-12-20")), FIRST_LOAD, LAST_LOAD, LAST_LOAD, FIRST_LOAD]
+    for load, latest in zip(loads, [*loads[:-1], LAST_LOAD], strict=True):
+        before = files_of(table)
+        bronze.land_arrivals(warehouse, ORDERS, load.visible(raw))
+        assert all(names <= files_of(table)[month] for month, names in before.items())
+        assert rows_of(table.read()) == rows_of(latest.visible(raw))
         recent = bronze.read_landed(warehouse, ORDERS, load.orders_since)
         in_window = ORDERS.time() >= F.lit(load.orders_since)
         assert recent.count() < table.read().count()
-        assert rows_of(recent.where(in_window)) == rows_of(load.visible(raw).where(in_window))
-    assert len(old_month) == 1
+        assert rows_of(load.visible(recent).where(in_window)) == rows_of(load.visible(raw).where(in_window))
+
+
+def test_rows_that_turn_up_with_old_stamps_reach_the_fact(spark, warehouse, inputs):
+    def feeds(*names_and_stamps):
+        return inputs(
+            bronze_orders=[order(name, "2024-02-28", stamp) for name, stamp in names_and_stamps],
+            bronze_order_items=[line(name, name, "2024-02-28", stamp) for name, stamp in names_and_stamps],
+        )
+
+    punctual = ("punctual", "2024-02-28 10:00")
+    refresh(warehouse, Load(utc("2024-03-01")), feeds(punctual))
+    grown = feeds(punctual, ("held up", "2024-02-29 23:55"), ("straggler", punctual[1]))
+    refresh(warehouse, Load(utc("2024-03-02")), grown)
+    for spec in (bronze.BRONZE_TABLES[ORDERS], layout.ORDERS_CLEAN, layout.FACT_SALES):
+        assert rows_of(warehouse.read(spec), "order_id") == [("held up",), ("punctual",), ("straggler",)]
+
+
+def test_a_sale_on_the_day_of_a_change_takes_the_later_version_whatever_its_key(spark, warehouse, inputs):
+    def version(key, state, start):
+        bounds = {"effective_start": utc(start), "effective_end": utc("9999-12-31"), "is_current": True}
+        return {"customer_sk": key, "customer_id": "C1", "state": state} | bounds
+
+    data_dir = inputs(
+        legacy_customer_scd=[version(9, "SP", "2023-01-01"), version(5, "RJ", "2023-12-20 15:00")],
+        bronze_orders=[order("O1", "2023-12-20")],
+        bronze_order_items=[line("L1", "O1", "2023-12-20")],
+    )
+    assert rows_of(inherited.adopt_inherited_dimensions(spark, data_dir, warehouse)) == [(20231220, 1, 0, 0)]
+    assert rows_of(warehouse.read(layout.FACT_SALES), "fk_customer_sk") == [(5,)]
 
 
 def test_an_order_redated_into_the_window_takes_its_old_lines_along(spark, inputs):
@@ -55,7 +84,7 @@ def test_an_order_redated_into_the_window_takes_its_old_lines_along(spark, input
         bronze_order_items=[*(line(day, day, day) for day in days), line("new", "new", "2024-03-02")],
     )
     first = Load(FIRST_LOAD.as_of, order_days=None, fact_days=None)
-    facts = run_loads(spark, data_dir, layout.SALES_STAR, [first, LAST_LOAD]).read(layout.FACT_SALES)
+    facts = run_loads(spark, data_dir, None, layout.SALES_STAR, [first, LAST_LOAD]).read(layout.FACT_SALES)
     unmoved = {day: int(day.replace("-", "")) for day in days}
     assert rows_of(facts, "order_id", "fk_tempo_sk") == sorted((unmoved | {days[0]: 20240301, "new": 20240302}).items())
 
@@ -74,7 +103,7 @@ def test_a_callers_zone_and_ansi_mode_do_not_change_a_load(spark, hostile_dir):
 
 def test_catching_up_in_one_pass_equals_running_each_load(spark, hostile_dir):
     loads = [Load(utc("2023-11-20")), Load(utc("2024-01-02"), customer_days=None), FIRST_LOAD, Load(utc("2024-09-01"))]
-    punctual = run_loads(spark, hostile_dir, [layout.CUSTOMER_HISTORY], loads).read(layout.CUSTOMER_HISTORY)
+    punctual = run_loads(spark, hostile_dir, None, [layout.CUSTOMER_HISTORY], loads).read(layout.CUSTOMER_HISTORY)
     assert rows_of(replayed_history(CUSTOMERS.read(spark, hostile_dir), loads), *punctual.columns) == rows_of(punctual)
 
 
@@ -85,10 +114,12 @@ def test_merges_into_inherited_dimensions_can_be_repeated(spark, warehouse, host
     fill_stored_hashes(history, staging.customer_attributes())
     incoming = staging.incoming_customers(CUSTOMERS.read(spark, hostile_dir), LAST_LOAD)
     placeholders = inherited.placeholder_products(ORDER_ITEMS.read(spark, hostile_dir))
-    for _ in range(2):
-        merge_changes(history, history_changes(history.read(), incoming, "customer_id", "customer_sk"))
-        insert_into(products, placeholders, surrogate="product_sk")
-        assert (history.version, products.version) == (3, 2)
+    for is_repeat in (False, True):
+        merges = [
+            merge_changes(history, history_changes(history.read(), incoming, "customer_id", "customer_sk")),
+            insert_into(products, placeholders, surrogate="product_sk"),
+        ]
+        assert [merge.before == merge.after for merge in merges] == [is_repeat, is_repeat]
 
 
 def test_a_history_without_the_hash_column_is_backfilled_in_full(spark, hostile_dir, tmp_path):
@@ -108,7 +139,8 @@ def test_adoption_never_overwrites_a_dimension(spark, warehouse, hostile_dir):
 def test_accepted_and_quarantined_rows_are_exactly_the_feed(spark, warehouse, hostile_dir):
     quarantine_bronze_rows(spark, hostile_dir, warehouse)
     for feed in FEEDS:
-        accepted, failed = (rows_of(warehouse.read(specs[feed]), *feed.columns) for specs in (ACCEPTED, QUARANTINED))
+        table = warehouse.table(CHECKED[feed])
+        accepted, failed = (rows_of(table.read(outcome.__eq__), *feed.columns) for outcome in (ACCEPTED, QUARANTINED))
         assert accepted and failed
         assert_same_rows(accepted + failed, rows_of(feed.read(spark, hostile_dir)))
 

@@ -2,19 +2,21 @@
 
 import re
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.analytics.sales import read_categorized_sales, read_purchases
-from martwright.operators.joins import lookup, skew_join
+from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS, having_keys, lacking_keys, lookup, sift, skew_join
 from martwright.operators.ranking import top_per_group
-from martwright.plans import staging
-from martwright.plans.schedule import FIRST_LOAD
+from martwright.plans import layout, staging
+from martwright.plans.refresh import run_load
+from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD, Load
 from martwright.queries import QUERIES
 from martwright.session import overridden, run_together
 from martwright.sources.feeds import ORDERS
-from tests.support import final_plan
+from tests.support import final_plan, line, order, rows_of
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, as_if_large):
@@ -36,6 +38,41 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, as_i
     assert sum(sizes) == 120_000 and max(sizes) < 12_000
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("2", True), ("1", False)])
+def test_a_list_of_keys_is_broadcast_only_while_it_is_short(spark, as_if_large, limit, is_broadcast):
+    rows = spark.range(4).selectExpr("nullif(id, 0) AS id")
+    with overridden(spark, {BROADCAST_KEYS: limit}):
+        inside, outside = (choose(rows, rows.where("nvl(id, 1) = 1")) for choose in (having_keys, lacking_keys))
+    assert (rows_of(inside), rows_of(outside)) == ([(None,), (1,)], [(2,), (3,)])
+    assert ("BroadcastHashJoin" in final_plan(inside)) == is_broadcast
+
+
+@pytest.mark.parametrize(("words", "most"), [("1", 10_000), ("100", 150)])
+def test_sifting_never_loses_a_row_however_full_its_filter_is(spark, words, most):
+    with overridden(spark, {FILTER_WORDS: words}):
+        passed = {row[0] for row in sift(spark.range(10_000), spark.range(0, 10_000, 100)).collect()}
+    assert passed >= set(range(0, 10_000, 100)) and len(passed) <= most
+
+
+def test_an_unchanged_rerun_shuffles_no_old_partition(spark, warehouse, inputs):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    days = {uuid4().hex: "2023-05-05" for _ in range(20_000)} | {"recent": "2024-03-05"}
+    data_dir = inputs(
+        bronze_orders=[order(name, day) for name, day in days.items()],
+        bronze_order_items=[line(name, name, day) for name, day in days.items()],
+    )
+    run_load(warehouse, Load.backfill(LAST_LOAD.as_of), data_dir, layout.SALES_STAR)
+    before = shuffled_bytes()
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_load(warehouse, LAST_LOAD, data_dir, layout.SALES_STAR)
+    # The old ids are random, so even one column of them cannot be shuffled in less than 16 bytes each.
+    assert 0 < shuffled_bytes() - before < 8 * len(days)
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

@@ -1,21 +1,19 @@
-import re
 from dataclasses import replace
-from pathlib import Path
+from itertools import count
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 
 from martwright.operators.merge import RepeatedKeyError
-from martwright.sources import files
+from martwright.sources import tables
 from martwright.sources.feeds import ORDERS
 from martwright.sources.files import Folder
 from martwright.sources.merges import fill_stored_hashes, insert_into, merge_report, upsert_into
 from martwright.sources.schemas import MissingColumnsError, ddl
 from martwright.sources.scratch import materialize, scratch_folder, scratch_root, scratch_scope
-from martwright.sources.tables import Partitioning, TableSpec
+from martwright.sources.tables import Partitioning, TableSpec, UnfinishedWriteError
 from martwright.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import files_of, local, rows_of
 
 PLAIN = TableSpec("silver", "plain", {"key": "string", "day": "int", "row_hash": "string"}, key=("key",))
 BY_DAY = replace(PLAIN, name="by_day", partitioning=Partitioning("day", clustered=True))
@@ -27,10 +25,6 @@ def frame(spark):
     return lambda *rows: spark.createDataFrame(rows, ddl(PLAIN.columns))
 
 
-def local(path):
-    return Path(urlparse(path).path)
-
-
 def in_sql(table):
     return rows_of(table.spark.table(table.name), *table.spec.columns)
 
@@ -43,15 +37,16 @@ def test_an_absent_table_is_created_empty_and_typed(warehouse, spec):
 
 
 @either_layout
-def test_writes_show_in_sql_and_leave_earlier_readers_alone(warehouse, frame, spec):
+def test_writes_show_in_sql_and_to_any_parquet_reader(spark, warehouse, frame, spec):
     table = warehouse.table(spec)
     table.replace(frame(("a", 1, "x"), ("b", 2, "x")))
-    earlier = table.read()
     assert in_sql(table) == [("a", 1, "x"), ("b", 2, "x")]
-    table.replace(earlier.where("key = 'b'"))
+    table.replace(table.read().where("key = 'b'"))
+    before = files_of(table)
     table.append(frame(("b", 2, "x"), ("c", 3, "x")))
     assert in_sql(table) == rows_of(warehouse.reopened().read(spec)) == [("b", 2, "x"), ("b", 2, "x"), ("c", 3, "x")]
-    assert rows_of(earlier) == rows_of(table.read(version=1)) == [("a", 1, "x"), ("b", 2, "x")]
+    assert rows_of(spark.read.parquet(table.folder.path), *spec.columns) == in_sql(table)
+    assert all(names < files_of(table)[folder] for folder, names in before.items())
 
 
 @either_layout
@@ -64,7 +59,7 @@ def test_a_new_catalog_learns_the_tables_from_storage(spark, tmp_path, frame, sp
 def test_a_merge_rewrites_only_affected_partitions_and_drops_emptied_ones(warehouse, frame):
     table = warehouse.table(BY_DAY)
     upsert_into(table, frame(("stays", 1, "x"), ("leaves", 2, "x"), ("changes", 3, "x"), ("bystander", 3, "x")))
-    untouched = {file: file.stat().st_mtime_ns for file in local(table.folder / table.head.folders[1]).iterdir()}
+    untouched = files_of(table)["day=1"]
 
     merge = upsert_into(table, frame(("stays", 1, "x"), ("leaves", 4, "y"), ("changes", 3, "y"), ("new", 4, "y")))
     assert in_sql(table) == [
@@ -76,9 +71,15 @@ def test_a_merge_rewrites_only_affected_partitions_and_drops_emptied_ones(wareho
     ]
     assert rows_of(merge_report([merge])) == [("by_day", 1, 2, 5)]
     assert rows_of(warehouse.spark.sql(f"SHOW PARTITIONS {table.name}")) == [("day=1",), ("day=3",), ("day=4",)]
-    assert {
-        file: file.stat().st_mtime_ns for file in local(table.folder / table.head.folders[1]).iterdir()
-    } == untouched
+    assert files_of(table).keys() == {"day=1", "day=3", "day=4"} and files_of(table)["day=1"] == untouched
+
+
+def test_a_rewritten_partition_never_leaves_the_catalog(warehouse, frame, monkeypatch):
+    table, statements = warehouse.table(BY_DAY), []
+    table.replace(frame(("a", 1, "x")))
+    monkeypatch.setattr(table._entry, "_alter", statements.append)
+    upsert_into(table, frame(("a", 1, "y")))
+    assert statements == [] and in_sql(table) == [("a", 1, "y")]
 
 
 def test_a_row_can_move_out_of_a_partition_older_than_the_window(warehouse, frame):
@@ -94,11 +95,11 @@ def test_a_row_can_move_out_of_a_partition_older_than_the_window(warehouse, fram
 
 @either_layout
 @pytest.mark.parametrize("merge", [upsert_into, insert_into])
-def test_a_merge_without_changes_commits_nothing(warehouse, frame, spec, merge):
+def test_a_merge_without_changes_writes_nothing(warehouse, frame, spec, merge):
     table = warehouse.table(spec)
-    merge(table, frame(("a", 1, "x")))
+    first = merge(table, frame(("a", 1, "x")))
     assert rows_of(merge_report([merge(table, frame(("a", 1, "x")))])) == [(spec.name, 0, 0, 1)]
-    assert table.version == 1
+    assert table.stamp == first.after and table.unused_paths() == []
 
 
 def test_bad_writes_are_refused_and_change_nothing(warehouse, frame):
@@ -108,36 +109,51 @@ def test_bad_writes_are_refused_and_change_nothing(warehouse, frame):
         upsert_into(table, frame(("b", 1, "x"), ("b", 2, "y")))
     with pytest.raises(ValueError, match="null day"):
         table.replace(frame(("b", None, "x")))
-    with pytest.raises(ValueError, match="not being replaced"):
-        table.replace_partitions(frame(("b", 1, "x")), [2])
+    with pytest.raises(PermissionError, match="reading only"):
+        Warehouse(warehouse.spark, warehouse.root, warehouse.prefix, read_only=True).table(BY_DAY).discard()
+    assert table.unused_paths() == []
     assert in_sql(table) == rows_of(warehouse.reopened().read(BY_DAY)) == [("a", 1, "x")]
 
 
-def test_files_without_a_commit_are_never_read(warehouse, frame):
-    table = warehouse.table(PLAIN)
-    table.replace(frame(("a", 1, "x")))
-    frame(("half", 2, "x")).write.parquet(table.folder / "write=abandoned")
-    local(table.folder / "commits/00000002.json.1234.draft").write_text('{"version": 2, "fold')
+def test_a_write_without_its_marker_is_never_read(warehouse, frame, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    warehouse.store(PLAIN, frame(("a", 1, "x")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_text", crash)
+        warehouse.store(PLAIN, frame(("half", 2, "x")))
     reopened = warehouse.reopened().table(PLAIN)
     assert rows_of(reopened.read()) == in_sql(reopened) == [("a", 1, "x")]
-    assert reopened.unused_paths() == [table.folder / "write=abandoned"]
+    assert len(reopened.unused_paths()) == 1
+    reopened.append(frame(("b", 2, "x")))
+    assert rows_of(warehouse.read(PLAIN)) == [("a", 1, "x"), ("b", 2, "x")]
 
 
 @either_layout
-def test_a_write_id_that_looks_like_a_number_is_read_as_text(warehouse, frame, spec, monkeypatch):
-    """With a longer exponent, reading the id as a number would take hours."""
-    monkeypatch.setattr(files, "uuid4", lambda: SimpleNamespace(hex="12e3"))
-    stored = warehouse.store(spec, frame(("a", 1, "x")))
-    assert re.search(r"write: string", stored._jdf.queryExecution().analyzed().child().schemaString())
-    assert rows_of(stored) == [("a", 1, "x")]
-
-
-def test_the_second_of_two_writers_fails(warehouse, frame):
-    first, second = warehouse.table(PLAIN), warehouse.reopened().table(PLAIN)
-    first.replace(frame(("first", 1, "x")))
-    with pytest.raises(FileExistsError):
-        second.replace(frame(("second", 1, "x")))
-    assert in_sql(warehouse.reopened().table(PLAIN)) == [("first", 1, "x")]
+def test_a_write_that_dies_at_any_rename_is_finished_by_the_next_writer(spark, frame, spec, monkeypatch):
+    move = Folder.move
+    for fatal in count():
+        warehouse, renames = Warehouse.temporary(spark), count()
+        table = warehouse.table(spec)
+        table.replace(frame(("stays", 1, "x"), ("leaves", 2, "x"), ("changes", 3, "x")))
+
+        def move_or_crash(*arguments, renames=renames, fatal=fatal):
+            if next(renames) == fatal:
+                raise InterruptedError
+            move(*arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move", move_or_crash)
+            try:
+                upsert_into(table, frame(("leaves", 1, "y"), ("changes", 3, "y")), known_unique=True)
+                break
+            except InterruptedError:
+                pass
+        with pytest.raises(UnfinishedWriteError):
+            Warehouse(spark, warehouse.root, warehouse.prefix, read_only=True).read(spec)
+        assert in_sql(warehouse.reopened().table(spec)) == [("changes", 3, "y"), ("leaves", 1, "y"), ("stays", 1, "x")]
+    assert fatal >= 3
 
 
 def test_a_long_lived_warehouse_sees_what_others_have_stored(warehouse, frame):
@@ -157,37 +173,38 @@ def test_rows_from_before_the_hash_column_get_their_hashes(warehouse, frame):
     warehouse.table(replace(PLAIN, columns={"key": "string", "day": "int"})).replace(frame(("a", 1, None)))
     table = warehouse.reopened().table(PLAIN)
     fill_stored_hashes(table, ["key"])
+    filled = table.stamp
     fill_stored_hashes(table, ["key"])
-    assert table.version == 2
+    assert table.stamp == filled
     assert [len(row_hash) for *_, row_hash in in_sql(table)] == [64]
 
 
-def test_only_files_of_the_same_run_are_ever_removed(warehouse, frame):
-    earlier_run = warehouse.table(BY_DAY)
-    earlier_run.replace(frame(("a", 1, "x")))
-    inherited = earlier_run.folder / earlier_run.head.folders[1]
+def test_only_files_of_the_same_run_are_ever_removed(warehouse, frame, monkeypatch):
+    warehouse.store(BY_DAY, frame(("a", 1, "x"), ("b", 2, "x")))
+    inherited = set().union(*files_of(warehouse.table(BY_DAY)).values())
+    monkeypatch.setattr(tables, "_OWN_PARTITIONS", {})
     table = warehouse.reopened().table(BY_DAY)
-    table.append(frame(("b", 2, "x")))
-    own = table.folder / table.head.folders[2]
+    table.append(frame(("beside b", 2, "x"), ("c", 3, "x")))
+    own = files_of(table)["day=3"]
 
     table.discard()
-    assert in_sql(table) == rows_of(warehouse.spark.sql(f"SHOW PARTITIONS {table.name}")) == []
-    assert local(inherited).exists() and not local(own).exists()
-    assert inherited.rpartition("/")[0] in table.unused_paths(keep_versions=1)
+    table.replace(frame(("d", 4, "x")))
+    assert rows_of(warehouse.spark.sql(f"SHOW PARTITIONS {table.name}")) == [("day=4",)]
+    assert files_of(table).keys() == {"day=4"}
+    kept = {file.name for path in table.unused_paths() for file in local(path).rglob("*.parquet")}
+    assert inherited <= kept
+    assert not [file for file in local(warehouse.root).rglob("day=3/*") if file.name in own]
     with pytest.raises(PermissionError):
-        table.folder.remove("commits")
+        table.folder.remove("day=4")
 
 
-def test_pruning_keeps_what_recent_versions_use(warehouse, frame):
+def test_a_run_frees_the_partitions_that_it_wrote_and_replaced(warehouse, frame):
     table = warehouse.table(BY_DAY)
     table.replace(frame(("a", 1, "x"), ("b", 2, "x")))
-    superseded = table.folder / table.head.folders[2]
     for row_hash in "yz":
         upsert_into(table, frame(("b", 2, row_hash)))
-    assert table.unused_paths() == [superseded]
-    table.prune()
     assert table.unused_paths() == []
-    assert rows_of(table.read(version=2)) == [("a", 1, "x"), ("b", 2, "y")]
+    assert len(list(local(warehouse.root).rglob("*.parquet"))) == 2
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark):
@@ -199,8 +216,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark
     assert local(lasting).exists() and local(lasting).parent == local(Folder(spark, scratch_root(spark)).path)
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_has_to_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     assert scratch_root(
         SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)
     ) == "hdfs:/work"

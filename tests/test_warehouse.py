@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from martwright.plans import layout
 from martwright.plans.dimensions import calendar_days
-from martwright.plans.facts import with_natural_keys
-from martwright.plans.operations import control_totals, rekey_sales, restated_days
+from martwright.plans.facts import stale_facts, with_natural_keys
+from martwright.plans.operations import control_totals, rewrite_fact_partitions
 from martwright.plans.refresh import discard, refresh
+from martwright.plans.repairs import rekey_sales
 from martwright.plans.reports import revenue_by_state_then
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD, SCHEDULE
-from martwright.quality.warehouse_audits import stale_facts, star_findings
+from martwright.quality.warehouse_audits import star_findings
 from martwright.sources.files import Folder
 from martwright.sources.warehouse import Warehouse
-from tests.support import customer, line, order, product, rows_of, write_inputs
+from tests.support import customer, files_of, line, order, product, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +57,12 @@ def shop(tmp_path_factory):
 
 
 def refreshed(spark, shop):
-    warehouse = Warehouse.temporary(spark)
-    return warehouse, [refresh(warehouse, load, shop) for load in SCHEDULE]
+    """The warehouse after both loads, and the files of its sales fact after each."""
+    warehouse, files = Warehouse.temporary(spark), []
+    for load in SCHEDULE:
+        refresh(warehouse, load, shop)
+        files.append(files_of(warehouse.table(layout.FACT_SALES)))
+    return warehouse, files
 
 
 @pytest.fixture(scope="module")
@@ -121,12 +126,12 @@ def test_the_published_reports(spark, loaded):
     assert complete == [*by_current_state, ("SP", 10), ("SP", 10), ("SP", 20)]
 
 
-def test_the_second_load_leaves_january_alone_and_empties_the_redated_day(history_of_runs):
-    merge = next(merge for merge in history_of_runs[1][-1] if merge.table.spec is layout.FACT_SALES)
-    before, after = merge.table.commit_of(merge.before).folders, merge.table.commit_of(merge.after).folders
-    assert {day for day in before if after.get(day) == before[day]} == {20240110, 20240111}
-    assert before.keys() - after.keys() == {20240210}
-    assert rows_of(restated_days(merge).where("NOT rewritten"), "fk_tempo_sk") == [(20240110,), (20240111,)]
+def test_the_second_load_leaves_january_alone_and_empties_the_redated_day(spark, shop, history_of_runs):
+    before, after = history_of_runs[1]
+    assert {day for day in before if after.get(day) == before[day]} == {"fk_tempo_sk=20240110", "fk_tempo_sk=20240111"}
+    assert before.keys() - after.keys() == {"fk_tempo_sk=20240210"}
+    untouched = rewrite_fact_partitions(spark, shop).where("NOT rewritten")
+    assert rows_of(untouched, "fk_tempo_sk") == [(20240110,), (20240111,)]
 
 
 def test_a_reissued_line_leaves_a_stale_fact(loaded):
