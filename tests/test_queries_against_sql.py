@@ -1,4 +1,4 @@
-"""Every query with an exact result must equal its independent DuckDB statement."""
+"""Every query must have its promised shape, and one with an exact result must equal its DuckDB statement."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +7,7 @@ import pytest
 from martwright.crosscheck import duckdb_sql, has_duckdb_sql
 from martwright.queries import QUERIES
 from martwright.session import overridden
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, assert_shape, duck, rows_of
 
 EXACT_QUERIES = [name for name in QUERIES if has_duckdb_sql(name)]
 
@@ -25,9 +25,9 @@ def results(request, spark, folders, large_data_settings):
         session = spark.newSession()
         with overridden(session, large_data_settings if inputs == "hostile" else {}):
             result = QUERIES[name](session, folders[inputs])
-            return result.columns, rows_of(result)
+            return result.dtypes, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(5) as pool:
         yield {(case["name"], case["inputs"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
@@ -37,7 +37,15 @@ def results(request, spark, folders, large_data_settings):
 @pytest.mark.parametrize("inputs", ["supplied", "hostile", "empty"])
 def test_query_equals_its_sql(results, folders, name, inputs):
     expected = duck(folders[inputs]).sql(duckdb_sql(name))
-    columns, rows = results[name, inputs].result()
+    dtypes, rows = results[name, inputs].result()
+    assert_shape(name, dtypes, rows)
+    columns = [column for column, _ in dtypes]
     assert sorted(columns) == sorted(expected.columns)
     positions = [expected.columns.index(column) for column in columns]
     assert_same_rows(rows, [tuple(row[position] for position in positions) for row in expected.fetchall()])
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT_QUERIES])
+@pytest.mark.parametrize("inputs", ["supplied"])
+def test_query_without_sql_has_its_shape(results, name, inputs):
+    assert_shape(name, *results[name, inputs].result())
