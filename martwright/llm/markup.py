@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+# A generated name, or one like "has-sidebar" that describes an element's surroundings.
+_MISLEADING_NAME = re.compile(r"\b\w*\d[A-Za-z]\w*|\b(?:has|with|no)-\S+")
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # The elements that running text is made of.
@@ -61,7 +63,7 @@ class Block:
 def _marks_furniture(attributes: str) -> bool:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(r"\w*\d[A-Za-z]\w*", "", names))}
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _MISLEADING_NAME.sub("", names))}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     return is_hidden or not words.isdisjoint(_FURNITURE_WORDS)
 

@@ -53,6 +53,7 @@ def test_markup_furniture_and_odd_pages(spark):
         "<main><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table></main>": "one\ntwo\na\nb\nc",
         '<div><a href="/">Home</a></div><p>text with <a href="/">a link</a> in it': "text with a link in it",
         "<article>first</article><article>other</article>": "first",
+        '<div class="post has-comments">kept</div><div class="css-1ad7">too</div>': "kept\ntoo",
         "<p>cut off<a href=": "cut off",
         "<div>" * 20_000 + "deep": "deep",
         "<p>many" * 50_000: "\n".join(["many"] * 50_000),
