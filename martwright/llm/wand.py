@@ -9,7 +9,10 @@ import numpy as np
 
 from martwright.llm.words import offsets_of, run_numbers, spread
 
-BLOCK_ENTRIES = 16
+BLOCK_ENTRIES = 4
+# An entry's weakest terms, worth this share of the threshold together, are taken as present in every query. That spares
+# the search for live blocks the long lists of common words.
+_GRANTED = 0.5
 # Sums of impacts may be off by rounding; bounds get this much benefit of the doubt.
 _ROUNDING = 1e-6
 
@@ -36,12 +39,10 @@ class BlockMaxIndex:
         self._block_keys = self._keys[self._block_offsets[:-1]] // BLOCK_ENTRIES
         self._block_maxima = np.maximum.reduceat(self._impacts, self._block_offsets[:-1])
 
-        # An entry's weakest terms, worth half the threshold together, are taken as present in every query. That spares
-        # the search for live blocks the long lists of common words.
         weakest_first = np.lexsort((self._impacts, self._entries))
         sums = _running_sums(self._impacts[weakest_first], _runs(self._entries[weakest_first]))
         strong = self._impacts.copy()
-        strong[weakest_first[sums <= self._threshold / 2]] = 0
+        strong[weakest_first[sums <= self._threshold * _GRANTED]] = 0
         maxima = np.maximum.reduceat(strong, self._block_offsets[:-1])
         strong_terms, self._strong_blocks = np.divmod(self._block_keys[maxima > 0], self._blocks)
         self._strong_maxima = maxima[maxima > 0]
@@ -51,7 +52,7 @@ class BlockMaxIndex:
         asking, lists = spread(self._strong_offsets[terms], self._strong_offsets[terms + 1])
         met, place = np.unique(queries[asking] * self._blocks + self._strong_blocks[lists], return_inverse=True)
         bounds = np.bincount(place, self._strong_maxima[lists], len(met))
-        return np.divmod(met[bounds >= self._threshold / 2], self._blocks)
+        return np.divmod(met[bounds >= self._threshold * (1 - _GRANTED)], self._blocks)
 
     def search(self, queries: np.ndarray, terms: np.ndarray) -> list[tuple[int, int, float]]:
         """Every (query, entry, score) at or above the threshold, from distinct (query, term) pairs sorted by query."""
