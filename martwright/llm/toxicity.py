@@ -42,8 +42,8 @@ _BASE_LOGIT = -5.0
 # A cue needs this G statistic (p < 0.001), and must be this many times as common in toxic documents as in others.
 _LEAST_EVIDENCE, _LEAST_LIFT = 10.8, 2
 _COPY_SIGNATURES = 4
-# At this G statistic a cue is as likely real as a fluke among the very many features that were tried.
-_EVEN_EVIDENCE = 20
+# The odds against a feature being a real cue, per document of the sample: a larger one has more features to fluke.
+_FLUKE_ODDS = 90
 _PRIOR_PRECISION, _FAINTEST_CUE = 0.2, 0.1
 _STEPS, _STEP_SIZE = 300, 0.2
 
@@ -122,7 +122,7 @@ def _select_cues(sample: DataFrame, most: int) -> tuple[Lexicon, np.ndarray]:
     evidence = _g_statistic([(toxic, clean), (all_toxic - toxic, all_clean - clean)])
     leaning = counts.where((toxic > 1) & (toxic * all_clean > _LEAST_LIFT * clean * all_toxic))
     lift = 1 - (clean + 0.2) / (toxic + clean + 0.4) * documents / max(1, all_clean)
-    chance = (lift / (1 + F.exp((_EVEN_EVIDENCE - evidence) / 2))).alias("chance")
+    chance = (lift / (1 + _FLUKE_ODDS * documents * F.exp(-evidence / 2))).alias("chance")
     clear = leaning.where(evidence >= _LEAST_EVIDENCE).select("feature", chance).where(F.col("chance") > 0)
     cues = clear.orderBy(F.desc("chance"), "feature").limit(most).toArrow().sort_by("feature")
     chances = cues["chance"].to_numpy()
