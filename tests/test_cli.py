@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.cli import main
 from martwright.plans.layout import DIM_PRODUCT
 from martwright.queries import QUERIES
-from martwright.sources.feeds import FEEDS
+from martwright.sources.feeds import FEEDS, PRODUCTS
 from martwright.sources.warehouse import Warehouse
 from tests.support import line, order, rows_of
 
@@ -20,6 +20,10 @@ def feeds(spark, data_root, tmp_path_factory):
     return folder
 
 
+def product_ids(spark, feeds):
+    return rows_of(PRODUCTS.read(spark, feeds).select("product_id").distinct())
+
+
 def test_generated_feeds_load_into_a_sound_warehouse(spark, feeds, tmp_path, capsys):
     assert [feed.read(spark, feeds).count() for feed in FEEDS] == [203, 165, 1538, 6311]
     stored = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "cli_"]
@@ -38,7 +42,8 @@ def test_generated_feeds_load_into_a_sound_warehouse(spark, feeds, tmp_path, cap
 
     assert main(["repair", "retire-stale", *stored]) == 0
     assert main(["publish", "--to", str(tmp_path / "published"), *stored]) == 0
-    assert spark.read.parquet(str(tmp_path / "published" / "dim_produto")).count() == 200
+    published = spark.read.parquet(str(tmp_path / "published" / "dim_produto"))
+    assert rows_of(published, "nk_product_id") == product_ids(spark, feeds)
 
     products = Warehouse(spark, str(tmp_path / "warehouse"), "cli_").table(DIM_PRODUCT)
     products.append(products.read().limit(1).withColumn("nk_product_id", F.lit("twin")))
@@ -74,7 +79,8 @@ def test_declaring_the_feeds_complete_releases_the_last_unpaired_lines(spark, in
 
 def test_a_query_leaves_its_tables_in_the_given_warehouse(spark, feeds, tmp_path):
     main(["query", "load_products_clean", "--data", feeds, "--warehouse", str(tmp_path), "--prefix", "cli_query_"])
-    assert spark.read.parquet(str(tmp_path / "silver" / "products_clean")).count() == 200
+    products = spark.read.parquet(str(tmp_path / "silver" / "products_clean"))
+    assert rows_of(products, "product_id") == product_ids(spark, feeds)
     with pytest.raises(SystemExit, match="stores no table"):
         main(["query", "profile_order_status", "--data", feeds, "--warehouse", str(tmp_path)])
 
