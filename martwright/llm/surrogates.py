@@ -106,7 +106,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return assigned
         if number == _MOST_PASSES:
             raise RuntimeError(f"No free surrogates are left for {pending.first()['kind']}")
-        draws = pending.withColumn("draw", F.explode(F.lit(list(range(number * _DRAWS, (number + 1) * _DRAWS)))))
+        # Entities are small but dear to redraw, so they are spread wider than their size would suggest.
+        spread = pending.repartition(int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_ENTITY)
+        draws = spread.withColumn("draw", F.explode(F.lit(list(range(number * _DRAWS, (number + 1) * _DRAWS)))))
         seeded = draws.withColumn("seed", _keyed(key, *map(F.col, draws.columns)))
         proposed = store(seeded.withColumn("surrogate", _proposal(key, number // 2)).drop("seed"))
         free = proposed.join(taken, ["kind", "surrogate"], "left_anti")
@@ -194,7 +196,8 @@ def replace_personal_data(
 
     mention, kind = F.col("mention"), F.col("kind")
     mentions = cut.select("number", F.posexplode("mentions").alias("place", "mention"))
-    mentions = mentions.withColumn("kind", _kind_of(mention, list(swaps))).withColumn("value", _canonical(kind, mention))
+    mentions = mentions.withColumn("kind", _kind_of(mention, list(swaps)))
+    mentions = mentions.withColumn("value", _canonical(kind, mention))
     swapped = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[F.col("value")]
     others = mentions.where(kind != "given")
     resolved = skew_join(others, assign_surrogates(others, key), _ENTITY)
