@@ -43,6 +43,9 @@ def configure(spark: SparkSession) -> SparkSession:
         # Left alone, Spark starts one task per partition folder just to list it.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(8, spark.sparkContext.defaultParallelism)),
     }
+    if is_local(spark):
+        # On one machine, a job to list a year of daily folders only adds its own overhead.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "500"
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
