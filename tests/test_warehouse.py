@@ -191,7 +191,7 @@ def test_repairing_damaging_and_rebuilding(spark, loaded, shop):
     refresh(warehouse, LAST_LOAD, shop)
     assert errors() == []
     assert versions_of(warehouse, layout.FACT_SALES) == {"L3b": None, "L4": None, "L5": 1, "L6": None}
-    assert set(warehouse.table(layout.FACT_SALES).head.folders) == {20240205, 20240309, 20240310}
+    assert warehouse.table(layout.FACT_SALES).partitions == {20240205, 20240309, 20240310}
     assert rows_of(warehouse.read(layout.DIM_PRODUCT)) == rows_of(loaded.read(layout.DIM_PRODUCT))
 
 
