@@ -1,6 +1,5 @@
 import os
 import zlib
-from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np

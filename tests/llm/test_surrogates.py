@@ -41,7 +41,8 @@ def test_names_keep_gender_script_and_coreference(new):
     pattern = r"(\w+) ([A-Z][a-z]{4}) wrote. Later Ms. \2, or (\w+), met (\w+) \2 and \1."
     woman, family, shouted, man = re.fullmatch(pattern, new["person"]).groups()
     assert woman in GIVEN_NAMES["Latin", "female"].split() and man in GIVEN_NAMES["Latin", "male"].split()
-    assert shouted == family.upper() and new["again"].endswith(family) and not re.search("Maria|John|Silva", new["person"])
+    assert shouted == family.upper() and new["again"].endswith(family)
+    assert not re.search("Maria|John|Silva", new["person"])
     woman, man = re.fullmatch(r"(\w+) [А-Я][а-я]{3}ова и (\w+) [А-Я][а-я]{3}ов", new["cyrillic"]).groups()
     assert woman in GIVEN_NAMES["Cyrillic", "female"].split() and man in GIVEN_NAMES["Cyrillic", "male"].split()
     assert not re.search("Ольга|Иван|Петров", new["cyrillic"])
