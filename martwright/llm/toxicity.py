@@ -8,6 +8,9 @@ A sentence's probability is a logistic function of the cues in it: words, word s
 word contributes only its clearest. Spark selects the cues by counting them over the labelled sample. A sentence
 without cues has probability 0, so that length alone never makes a document toxic; `leak` accounts for the labels that
 no cue explains.
+
+A sure cue condemns its sentence wherever it stands. The others are rare or also have harmless uses, so it takes about
+two of them to reject a short text, and more to reject a long one, which holds a few by chance.
 """
 
 from collections.abc import Sequence
@@ -43,8 +46,10 @@ _BASE_LOGIT = -5.0
 _LEAST_EVIDENCE, _LEAST_LIFT = 10.8, 2
 _COPY_SIGNATURES = 4
 # The odds against a feature being a real cue, per document of the sample: a larger one has more features to fluke.
-_FLUKE_ODDS = 90
-_PRIOR_PRECISION, _FAINTEST_CUE = 0.2, 0.1
+_FLUKE_ODDS = 3
+# A cue is sure from this chance on. Any other starts from this share of its chance, as it seldom earned that alone.
+_SURE_CHANCE, _DOUBTFUL_SHARE = 0.985, 0.61
+_PRIOR_PRECISION, _FAINTEST_CUE = 2.0, 0.1
 _STEPS, _STEP_SIZE = 300, 0.2
 
 
@@ -76,6 +81,19 @@ class _Sentences:
         return self.words.starts[first] - origins, self.words.ends[last] - origins
 
 
+def _weight(chance: np.ndarray | float) -> np.ndarray:
+    return np.log(chance / (1 - chance)) - _BASE_LOGIT
+
+
+def _base_logits(sentence_of: np.ndarray, priors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The log-odds of sentences before their cues' weights, given the sentence and the prior of each cue found.
+
+    `lengths` are those of the sentences' texts, in short texts. Without a sure cue, the odds fall in that proportion.
+    """
+    is_doubtful = np.bincount(sentence_of, priors >= _weight(_SURE_CHANCE), len(lengths)) == 0
+    return _BASE_LOGIT - is_doubtful * np.log(np.maximum(1, lengths))
+
+
 def _copy_signatures(texts: pa.Array) -> list[pa.Array]:
     offsets, shingles = Words(texts.to_pylist(), lexical_alphabet()).shingle_sets(5)
     has_words = np.diff(offsets) > 0
@@ -126,10 +144,11 @@ def _select_cues(sample: DataFrame, most: int) -> tuple[Lexicon, np.ndarray]:
     clear = leaning.where(evidence >= _LEAST_EVIDENCE).select("feature", chance).where(F.col("chance") > 0)
     cues = clear.orderBy(F.desc("chance"), "feature").limit(most).toArrow().sort_by("feature")
     chances = cues["chance"].to_numpy()
-    return Lexicon(cues["feature"].to_numpy()), np.log(chances / (1 - chances)) - _BASE_LOGIT
+    chances = np.where(chances >= _SURE_CHANCE, chances, _DOUBTFUL_SHARE * chances)
+    return Lexicon(cues["feature"].to_numpy()), _weight(chances)
 
 
-def _fit_noisy_or(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, priors: np.ndarray, short_words: float) -> tuple[np.ndarray, float]:
     """The cue weights and the leak's log-odds that best explain the labels, found by Adam steps.
 
     Each weight is drawn towards its prior. Otherwise a cue would get none just because, in the sample, it happens never
@@ -140,11 +159,12 @@ def _fit_noisy_or(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float
     places = sentences.value_parent_indices().to_numpy().astype(np.int64) << 32 | sentences.flatten().to_numpy()
     places, sentence_of = np.unique(places, return_inverse=True)
     bag_of = places >> 32
+    bases = _base_logits(sentence_of, priors[cues], bags["words"].to_numpy()[bag_of] / short_words)
 
     values = np.append(priors, -3.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        logits = _BASE_LOGIT + np.bincount(sentence_of, values[cues], len(places))
+        logits = bases + np.bincount(sentence_of, values[cues], len(places))
         leak = _sigmoid(values[-1])
         hazards = np.bincount(bag_of, np.logaddexp(0, logits), len(is_toxic)) - np.log1p(-leak)
         slopes = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
@@ -162,12 +182,16 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues with their weights. Scores depend on the whole text and on nothing else."""
+    """Cues with their weights. Scores depend on the whole text and on nothing else.
+
+    A text counts as short up to `short_words`, which is half the mean length of the examples.
+    """
 
     cues: Lexicon
     priors: np.ndarray
     weights: np.ndarray
     leak_logit: float
+    short_words: float
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, most_cues: int = 50_000) -> Self:
@@ -184,20 +208,24 @@ class ToxicityModel:
             sentences = _Sentences(chunk)
             hit_sentences, hit_cues = sentences.hits(cues, priors)
             offsets = np.searchsorted(hit_sentences, sentences.firsts)
-            return [list_array(offsets, hit_sentences), list_array(offsets, hit_cues)]
+            return [list_array(offsets, hit_sentences), list_array(offsets, hit_cues), np.diff(sentences.words.firsts)]
 
-        bags = map_texts(sample, occurrences, "sentences array<bigint>, cues array<bigint>", ["doc_id", "label"])
-        weights, leak_logit = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), priors)
+        schema = "sentences array<bigint>, cues array<bigint>, words bigint"
+        bags = map_texts(sample, occurrences, schema, ["doc_id", "label"]).toArrow().sort_by("doc_id")
+        short_words = max(1.0, bags["words"].to_numpy().sum() / max(1, 2 * len(bags)))
+        weights, leak_logit = _fit_noisy_or(bags, priors, short_words)
         # Faint cues tell little, but enough of them would add up to a verdict on any very long text.
         telling = _sigmoid(_BASE_LOGIT + weights) >= _FAINTEST_CUE
-        return cls(Lexicon(cues.hashes[telling]), priors[telling], weights[telling], leak_logit)
+        return cls(Lexicon(cues.hashes[telling]), priors[telling], weights[telling], leak_logit, short_words)
 
     def _assess(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         sentences = _Sentences(texts)
         hit_sentences, hit_cues = sentences.hits(self.cues, self.priors)
         suspects, suspect_of = np.unique(hit_sentences, return_inverse=True)
-        logits = _BASE_LOGIT + np.bincount(suspect_of, self.weights[hit_cues], len(suspects))
         text_of = run_numbers(np.searchsorted(suspects, sentences.firsts))
+        lengths = np.diff(sentences.words.firsts)[text_of] / self.short_words
+        bases = _base_logits(suspect_of, self.priors[hit_cues], lengths)
+        logits = bases + np.bincount(suspect_of, self.weights[hit_cues], len(suspects))
         hazards = np.bincount(text_of, np.logaddexp(0, logits), len(texts)) + np.logaddexp(0, self.leak_logit)
         offending = suspects[logits >= 0]
         fields = [*sentences.spans(offending), _sigmoid(logits[logits >= 0])]

@@ -53,6 +53,18 @@ def test_odd_rows_score_low_and_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(model.drop_toxic(docs)) == rows_of(documents(spark, ODD_ROWS))
 
 
+def test_a_word_with_harmless_uses_must_recur_and_more_so_in_a_long_text(spark):
+    def text(number, uses, words=60):
+        remarks = (prose(3, f"{number}/{use}") + " zorch" for use in range(uses))
+        return ". ".join([prose(words, f"mild/{number}"), *remarks])
+
+    uses = [3] * 40 + [1] * 6 + [0] * 300
+    marks = labels(spark, [(number, int(count > 1)) for number, count in enumerate(uses)])
+    model = ToxicityModel.fit(documents(spark, [text(*case) for case in enumerate(uses)]), marks)
+    unseen = documents(spark, [text(1000, 1), text(1001, 3), text(1002, 3, 6000), text(1003, 300, 6000)])
+    assert rows_of(model.drop_toxic(unseen), "doc_id") == [(0,), (2,)]
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, ["ba zorch", None] if marks else [])
@@ -69,9 +81,9 @@ def held_out(spark, data_root):
 
 
 def test_most_held_out_labels_are_recovered(held_out):
-    assert held_out[1, 1] >= 9 * held_out[1, 0] and held_out[0, 0] >= 99 * held_out[0, 1]
+    assert held_out[1, 1] >= 12 * held_out[1, 0] and held_out[0, 0] >= 200 * held_out[0, 1]
 
 
-@pytest.mark.xfail(reason="Not reached: some insults are too rare to learn, and some occur in texts labelled clean")
+@pytest.mark.xfail(reason="Recall is not reached: some insults are too rare to learn from this many labels")
 def test_nearly_all_held_out_labels_are_recovered(held_out):
     assert held_out[1, 1] >= 20 * held_out[1, 0] and held_out[0, 0] >= 200 * held_out[0, 1]
