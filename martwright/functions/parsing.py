@@ -55,6 +55,13 @@ def time_layout(text: Column, layouts: Sequence[str] = TIME_LAYOUTS) -> Column:
     return F.coalesce(*(F.when(match, position) for position, match in enumerate(matches)))
 
 
+def month_digits(text: Column) -> Column:
+    """The digits yyyyMM of a time in one of `TIME_LAYOUTS`, cut out without parsing. Other texts give anything."""
+    year_first = F.concat(text.substr(1, 4), text.substr(6, 2))
+    day_first = F.concat(text.substr(7, 4), text.substr(4, 2))
+    return F.when(text.substr(5, 1).isin("-", "/"), year_first).otherwise(day_first)
+
+
 def parse_number(text: Column, *, if_null: int | None = None, strict: bool = False) -> Column:
     """A numeral with a decimal point or comma as decimal(18,2), halves rounded away from zero.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import dates, money, text
 from martwright.functions.hashing import fill_row_hash, with_row_hash
-from martwright.functions.parsing import parse_number, parse_time, time_layout
+from martwright.functions.parsing import month_digits, parse_number, parse_time, time_layout
 from tests.hostile_inputs import LAYOUTS
 from tests.support import rows_of, utc
 
@@ -25,6 +25,7 @@ def test_each_layout_reads_the_day_before_the_month(spark):
     texts = [moment.strftime(layout) for layout in LAYOUTS]
     assert evaluate(spark, parse_time, texts) == [moment] * 4 + [datetime(2020, 3, 4)] * 4
     assert evaluate(spark, time_layout, texts) == list(range(8))
+    assert evaluate(spark, month_digits, texts) == ["202003"] * 8
 
 
 def test_anything_but_a_whole_real_time_is_unreadable(spark):
