@@ -5,9 +5,10 @@ therefore finished by running it again. Tables that do not depend on each other
 """
 
 from collections.abc import Callable, Collection, Iterable
+from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans import bronze
 from martwright.plans.dimensions import DIMENSION_MERGES
@@ -38,6 +39,18 @@ def from_feeds(spark: SparkSession, data_dir: str) -> RawRows:
     return lambda feed, _since: feed.read(spark, data_dir)
 
 
+def _through_bronze(warehouse: Warehouse, load: Load, data_dir: str) -> RawRows:
+    """Raw rows from bronze, where each feed lands when it is asked for. All schemas are checked beforehand."""
+    spark = warehouse.spark
+    visible = dict(run_together(spark, lambda feed: (feed, load.visible(feed.read(spark, data_dir))), FEEDS))
+
+    def landed(feed: Feed, since: date | None) -> DataFrame:
+        bronze.land_arrivals(warehouse, feed, visible[feed])
+        return bronze.read_landed(warehouse, feed, since)
+
+    return landed
+
+
 def refresh_silver(
     warehouse: Warehouse, load: Load, data_dir: str | None = None, tables: Collection[TableSpec] = ALL_TABLES
 ) -> list[Merge]:
@@ -66,14 +79,33 @@ def refresh_gold(
     return done
 
 
+def _refresh_branches(
+    warehouse: Warehouse, load: Load, raw: RawRows, tables: Collection[TableSpec]
+) -> dict[TableSpec, Merge]:
+    """Take each feed as far as its dimensions without waiting for the others, and then merge the facts."""
+
+    def refresh_branch(branch: Collection[TableSpec]) -> list[Merge]:
+        wanted = [spec for spec in branch if spec in tables]
+        silver = [SILVER_MERGES[spec](warehouse, raw, load) for spec in wanted if spec in SILVER_MERGES]
+        return silver + refresh_gold(warehouse, load, wanted, silver)
+
+    with scratch_scope(warehouse.spark):
+        merges = [*run_together(warehouse.spark, refresh_branch, BRANCHES), refresh_branch(FACTS)]
+    publish_reports(warehouse, tables)
+    return {merge.table.spec: merge for branch in merges for merge in branch}
+
+
 def refresh(
-    warehouse: Warehouse, load: Load, data_dir: str, on_stored: Callable[[str], None] = lambda layer: None
+    warehouse: Warehouse, load: Load, data_dir: str, on_stored: Callable[[str], None] | None = None
 ) -> list[Merge]:
     """Take the feeds through bronze, silver and gold.
 
     `on_stored` is called with the name of each finished layer. If it raises, later layers are not touched,
-    which makes it the place for a quality gate.
+    which makes it the place for a quality gate. Without it, each table starts as soon as its own inputs are stored.
     """
+    if on_stored is None:
+        merges = _refresh_branches(warehouse, load, _through_bronze(warehouse, load, data_dir), ALL_TABLES)
+        return [merges[spec] for spec in ALL_TABLES]
     refresh_bronze(warehouse, load, data_dir)
     on_stored(BRONZE)
     with scratch_scope(warehouse.spark):
@@ -99,20 +131,8 @@ def discard(warehouse: Warehouse, tables: Collection[TableSpec]) -> None:
 
 
 def run_load(warehouse: Warehouse, load: Load, data_dir: str, tables: Collection[TableSpec]) -> dict[TableSpec, Merge]:
-    """Refresh some silver and gold tables straight from the feeds, and return each one's merge.
-
-    With no gate between the layers, a dimension starts as soon as its own silver table is stored.
-    """
-
-    def refresh_branch(branch: Collection[TableSpec]) -> list[Merge]:
-        wanted = [spec for spec in branch if spec in tables]
-        silver = refresh_silver(warehouse, load, data_dir, wanted)
-        return silver + refresh_gold(warehouse, load, wanted, silver)
-
-    with scratch_scope(warehouse.spark):
-        merges = [*run_together(warehouse.spark, refresh_branch, BRANCHES), refresh_branch(FACTS)]
-    publish_reports(warehouse, tables)
-    return {merge.table.spec: merge for branch in merges for merge in branch}
+    """Refresh some silver and gold tables straight from the feeds, and return each one's merge."""
+    return _refresh_branches(warehouse, load, from_feeds(warehouse.spark, data_dir), tables)
 
 
 def run_loads(
