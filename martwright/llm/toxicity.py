@@ -10,7 +10,8 @@ without cues has probability 0, so that length alone never makes a document toxi
 no cue explains.
 
 A sure cue condemns its sentence wherever it stands. The others are rare or also have harmless uses, so it takes about
-two of them to reject a short text, and more to reject a long one, which holds a few by chance.
+two of them near each other to reject a text. A stray one adds little to its document, as a long text holds a few by
+chance. The length of a text plays no part: clean text around a passage changes neither its score nor its sentences.
 """
 
 from collections.abc import Sequence
@@ -49,6 +50,8 @@ _COPY_SIGNATURES = 4
 _FLUKE_ODDS = 3
 # A cue is sure from this chance on. Any other starts from this share of its chance, as it seldom earned that alone.
 _SURE_CHANCE, _DOUBTFUL_SHARE = 0.985, 0.61
+# A doubtful cue is stray if no other lies within this many words. A sentence with only those has this share of its odds.
+_NEARBY_WORDS, _STRAY_ODDS = 100, 1 / 30
 _PRIOR_PRECISION, _FAINTEST_CUE = 2.0, 0.1
 _STEPS, _STEP_SIZE = 300, 0.2
 
@@ -67,12 +70,22 @@ class _Sentences:
         stems = [mix(words.hashes(letters), letters) for letters in _STEM_LETTERS]
         self.features = np.stack([whole, *stems, mix(before) ^ whole], axis=1)
 
-    def hits(self, cues: Lexicon, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the clearest cue of every word that has any, in text order."""
+    def hits(self, cues: Lexicon, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word that has a cue, in text order: its sentence, its clearest cue and whether that is stray."""
         positions, numbers = cues.find(self.features.ravel())
         words = positions // self.features.shape[1]
         numbers, is_first = numbers[np.lexsort((-priors[numbers], words))], np.diff(words, prepend=-1) > 0
-        return np.searchsorted(self.first_words, words[is_first], "right") - 1, numbers[is_first]
+        words, numbers = words[is_first], numbers[is_first]
+        return np.searchsorted(self.first_words, words, "right") - 1, numbers, self._are_stray(words, priors[numbers])
+
+    def _are_stray(self, words: np.ndarray, priors: np.ndarray) -> np.ndarray:
+        """Which of the cues at these words are neither sure nor near another in their text. Faint ones do not count."""
+        is_stray = priors < _weight(_SURE_CHANCE)
+        telling = np.flatnonzero(priors >= _weight(_FAINTEST_CUE))
+        text_of = np.searchsorted(self.words.firsts, words[telling], "right")
+        is_close = (np.diff(words[telling]) <= _NEARBY_WORDS) & (np.diff(text_of) == 0)
+        is_stray[telling[:-1][is_close]] = is_stray[telling[1:][is_close]] = False
+        return is_stray
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the first to the last word of each sentence, in code points of its own text."""
@@ -85,13 +98,9 @@ def _weight(chance: np.ndarray | float) -> np.ndarray:
     return np.log(chance / (1 - chance)) - _BASE_LOGIT
 
 
-def _base_logits(sentence_of: np.ndarray, priors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The log-odds of sentences before their cues' weights, given the sentence and the prior of each cue found.
-
-    `lengths` are those of the sentences' texts, in short texts. Without a sure cue, the odds fall in that proportion.
-    """
-    is_doubtful = np.bincount(sentence_of, priors >= _weight(_SURE_CHANCE), len(lengths)) == 0
-    return _BASE_LOGIT - is_doubtful * np.log(np.maximum(1, lengths))
+def _discounts(sentence_of: np.ndarray, is_stray: np.ndarray) -> np.ndarray:
+    """The log-odds that each sentence loses in its document's score, which is none unless all its cues are stray."""
+    return (np.bincount(sentence_of, ~is_stray) == 0) * -np.log(_STRAY_ODDS)
 
 
 def _copy_signatures(texts: pa.Array) -> list[pa.Array]:
@@ -148,7 +157,7 @@ def _select_cues(sample: DataFrame, most: int) -> tuple[Lexicon, np.ndarray]:
     return Lexicon(cues["feature"].to_numpy()), _weight(chances)
 
 
-def _fit_noisy_or(bags: pa.Table, priors: np.ndarray, short_words: float) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
     """The cue weights and the leak's log-odds that best explain the labels, found by Adam steps.
 
     Each weight is drawn towards its prior. Otherwise a cue would get none just because, in the sample, it happens never
@@ -159,7 +168,8 @@ def _fit_noisy_or(bags: pa.Table, priors: np.ndarray, short_words: float) -> tup
     places = sentences.value_parent_indices().to_numpy().astype(np.int64) << 32 | sentences.flatten().to_numpy()
     places, sentence_of = np.unique(places, return_inverse=True)
     bag_of = places >> 32
-    bases = _base_logits(sentence_of, priors[cues], bags["words"].to_numpy()[bag_of] / short_words)
+    is_stray = bags["stray"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    bases = _BASE_LOGIT - _discounts(sentence_of, is_stray)
 
     values = np.append(priors, -3.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
@@ -182,16 +192,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues with their weights. Scores depend on the whole text and on nothing else.
-
-    A text counts as short up to `short_words`, which is half the mean length of the examples.
-    """
+    """Cues with their weights. Scores depend on the whole text and on nothing else."""
 
     cues: Lexicon
     priors: np.ndarray
     weights: np.ndarray
     leak_logit: float
-    short_words: float
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, most_cues: int = 50_000) -> Self:
@@ -206,27 +212,25 @@ class ToxicityModel:
 
         def occurrences(chunk: pa.Array) -> list[pa.Array]:
             sentences = _Sentences(chunk)
-            hit_sentences, hit_cues = sentences.hits(cues, priors)
+            hit_sentences, hit_cues, is_stray = sentences.hits(cues, priors)
             offsets = np.searchsorted(hit_sentences, sentences.firsts)
-            return [list_array(offsets, hit_sentences), list_array(offsets, hit_cues), np.diff(sentences.words.firsts)]
+            return [list_array(offsets, values) for values in (hit_sentences, hit_cues, is_stray)]
 
-        schema = "sentences array<bigint>, cues array<bigint>, words bigint"
+        schema = "sentences array<bigint>, cues array<bigint>, stray array<boolean>"
         bags = map_texts(sample, occurrences, schema, ["doc_id", "label"]).toArrow().sort_by("doc_id")
-        short_words = max(1.0, bags["words"].to_numpy().sum() / max(1, 2 * len(bags)))
-        weights, leak_logit = _fit_noisy_or(bags, priors, short_words)
+        weights, leak_logit = _fit_noisy_or(bags, priors)
         # Faint cues tell little, but enough of them would add up to a verdict on any very long text.
         telling = _sigmoid(_BASE_LOGIT + weights) >= _FAINTEST_CUE
-        return cls(Lexicon(cues.hashes[telling]), priors[telling], weights[telling], leak_logit, short_words)
+        return cls(Lexicon(cues.hashes[telling]), priors[telling], weights[telling], leak_logit)
 
     def _assess(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         sentences = _Sentences(texts)
-        hit_sentences, hit_cues = sentences.hits(self.cues, self.priors)
+        hit_sentences, hit_cues, is_stray = sentences.hits(self.cues, self.priors)
         suspects, suspect_of = np.unique(hit_sentences, return_inverse=True)
         text_of = run_numbers(np.searchsorted(suspects, sentences.firsts))
-        lengths = np.diff(sentences.words.firsts)[text_of] / self.short_words
-        bases = _base_logits(suspect_of, self.priors[hit_cues], lengths)
-        logits = bases + np.bincount(suspect_of, self.weights[hit_cues], len(suspects))
-        hazards = np.bincount(text_of, np.logaddexp(0, logits), len(texts)) + np.logaddexp(0, self.leak_logit)
+        logits = _BASE_LOGIT + np.bincount(suspect_of, self.weights[hit_cues], len(suspects))
+        counted = logits - _discounts(suspect_of, is_stray)
+        hazards = np.bincount(text_of, np.logaddexp(0, counted), len(texts)) + np.logaddexp(0, self.leak_logit)
         offending = suspects[logits >= 0]
         fields = [*sentences.spans(offending), _sigmoid(logits[logits >= 0])]
         spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
@@ -235,6 +239,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """doc_id, score and the `offending` sentences: those likelier toxic than not, as code point spans.
 
+        A sentence is listed for its own words, so a document that scores low may still list one with a stray cue.
         Every row gets its own result, also with a null or repeated id. A null or empty text scores the leak.
         """
         schema = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"

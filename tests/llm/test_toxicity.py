@@ -53,16 +53,42 @@ def test_odd_rows_score_low_and_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(model.drop_toxic(docs)) == rows_of(documents(spark, ODD_ROWS))
 
 
-def test_a_word_with_harmless_uses_must_recur_and_more_so_in_a_long_text(spark):
-    def text(number, uses, words=60):
-        remarks = (prose(3, f"{number}/{use}") + " zorch" for use in range(uses))
-        return ". ".join([prose(words, f"mild/{number}"), *remarks])
+def remarked(number, uses, words=60):
+    """Clean words, followed by `uses` remarks that end in the same insult."""
+    remarks = (prose(3, f"{number}/{use}") + " zorch" for use in range(uses))
+    return ". ".join([prose(words, f"mild/{number}"), *remarks])
 
+
+@pytest.fixture(scope="module")
+def doubting_model(spark):
+    """Its only insult also occurs, once each, in some clean examples."""
     uses = [3] * 40 + [1] * 6 + [0] * 300
     marks = labels(spark, [(number, int(count > 1)) for number, count in enumerate(uses)])
-    model = ToxicityModel.fit(documents(spark, [text(*case) for case in enumerate(uses)]), marks)
-    unseen = documents(spark, [text(1000, 1), text(1001, 3), text(1002, 3, 6000), text(1003, 300, 6000)])
-    assert rows_of(model.drop_toxic(unseen), "doc_id") == [(0,), (2,)]
+    return ToxicityModel.fit(documents(spark, [remarked(*case) for case in enumerate(uses)]), marks)
+
+
+def test_a_word_with_harmless_uses_must_recur_nearby_in_a_text_of_any_length(spark, doubting_model):
+    texts = [remarked(1000, 1), remarked(1001, 3), remarked(1002, 3, 6000), remarked(1003, 300, 6000)]
+    scattered = ". ".join(remarked(number, 1, 2000) for number in range(1004, 1007))
+    unseen = documents(spark, [*texts, scattered, "Ba zorch", "Ba zorch"]).coalesce(1)
+    assert rows_of(doubting_model.drop_toxic(unseen), "doc_id") == [(0,), (4,), (5,), (6,)]
+
+
+def test_clean_text_around_a_toxic_passage_changes_neither_score_nor_sentences(spark, doubting_model):
+    remarks = ["Ba de zorch", "Go fi zorch", "Hu ka zorch"]
+    passage, clean = ". ".join(remarks), prose(20_000, "clean")
+    texts = [passage, f"{passage}. {clean}", f"{clean}. {passage}", f"{clean}. {passage}. {clean}"]
+    scored = rows_of(doubting_model.score(documents(spark, texts)))
+    for text, (_, score, offending) in zip(texts, scored, strict=True):
+        assert score >= 0.7 and score == pytest.approx(scored[0][1])
+        assert [text[span.start : span.end] for span in offending] == remarks
+    assert doubting_model.drop_toxic(documents(spark, texts)).count() == 0
+
+
+def test_a_sentence_far_from_the_toxic_passage_is_located_too(spark, doubting_model):
+    text = f"Ba de zorch. {remarked(1000, 3, 20_000)}"
+    ((_, score, offending),) = rows_of(doubting_model.score(documents(spark, [text])))
+    assert score >= 0.7 and len(offending) == 4 and text[offending[0].start : offending[0].end] == "Ba de zorch"
 
 
 @pytest.mark.parametrize("marks", [[], [(0, 0), (1, 0)]])
