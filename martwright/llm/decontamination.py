@@ -1,8 +1,9 @@
 """Finds the training documents that contain items of a benchmark.
 
 The items form a BM25 index, and every passage of every document is a query. A passage retrieves all items for which
-it scores a given share of what the item itself would score. Retrieval ignores word order, so each hit is then verified:
-how much of the item's question and of its answer occurs around that passage in runs of several words?
+it scores a given share of what the item itself would score. Each question is also an entry of its own, so that a long
+answer cannot hide it. Retrieval ignores word order, so each hit is then verified: how much of the item's question and
+of its answer occurs around that passage in runs of several words?
 
 Case, punctuation, white space and Unicode compatibility forms make no difference.
 """
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import list_array, map_texts, read_documents, store, whole_text
@@ -35,8 +36,9 @@ _LEAK_FIELDS = "item_id bigint, score double, question_overlap double, answer_ov
 class LeakRule:
     """When an item counts as leaked.
 
-    A passage retrieves it at `least_score` of its own BM25 score. A word of the item is then covered if it lies in a
-    run of `run_words` that occurs nearby. `least_words` must be covered (all of a shorter item), and they must make up
+    A passage retrieves it at `least_score` of its own BM25 score or of its question's, and always if it holds
+    `least_question_overlap` of the question's words. A word of the item is then covered if it lies in a run of
+    `run_words` that occurs nearby. `least_words` must be covered (all of a shorter item), and they must make up
     `least_overlap` of the item or `least_question_overlap` of its question. Items shorter than one run never match.
     """
 
@@ -94,19 +96,42 @@ def _hashed_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     return store(sized.withColumn("item", F.monotonically_increasing_id()))
 
 
-def _postings(items: DataFrame) -> DataFrame:
-    """(term, item, piece, impact): the term's BM25 weight as a share of the piece's score against itself."""
-    words = items.select("item", "words", F.posexplode(F.concat("question", "answer")).alias("place", "term"))
-    piece = F.floor(F.col("place") * F.ceil(F.col("words") / PIECE_WORDS) / F.col("words")).alias("piece")
+def _term_counts(items: DataFrame) -> DataFrame:
+    """(item, piece, is_question, term, count) for the pieces of each whole item, followed by those of its question."""
+    parts = F.posexplode(F.array(F.concat("question", "answer"), "question")).alias("part", "terms")
+    entries = items.select("item", "words", parts).withColumn("size", F.size("terms"))
+    words = entries.select("item", "words", "part", "size", F.posexplode("terms").alias("place", "term"))
+    first = F.col("part") * F.ceil(F.col("words") / PIECE_WORDS)
+    piece = first + F.floor(F.col("place") * F.ceil(F.col("size") / PIECE_WORDS) / F.col("size"))
+    return words.groupBy("item", piece.alias("piece"), (F.col("part") == 1).alias("is_question"), "term").count()
+
+
+def _weakest_quote(share: float, of_piece: WindowSpec) -> Column:
+    """What a term adds to the score of a quote that has only the lightest `share` of its piece's words."""
+    per_word = F.col("impact") / F.col("count")
+    lighter = F.sum("count").over(of_piece.orderBy(per_word, "term")) - F.col("count")
+    quoted = F.greatest(F.lit(1), share * F.col("length"))
+    return per_word * F.greatest(F.lit(0), F.least("count", quoted - lighter))
+
+
+def _postings(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """(term, item, piece, impact, bar): the term's BM25 weight as a share of the piece's score against itself.
+
+    The piece is retrieved from the share `bar` on, which for a question no quote that the rule accepts can miss.
+    """
     of_piece = Window.partitionBy("item", "piece")
-    counts = words.groupBy("item", piece, "term").count().withColumn("length", F.sum("count").over(of_piece))
+    counts = _term_counts(items).withColumn("length", F.sum("count").over(of_piece))
     pieces, all_words = items.agg(F.sum(F.ceil(F.col("words") / PIECE_WORDS)), F.sum("words")).first()
 
-    rarity = F.log1p((pieces - F.count("*") + 0.5) / (F.count("*") + 0.5)).alias("rarity")
+    holders = F.count_if(~F.col("is_question"))
+    rarity = F.log1p((pieces - holders + 0.5) / (holders + 0.5)).alias("rarity")
     damping = _K1 * (1 - _B + _B * F.col("length") * pieces / all_words)
     weight = F.col("rarity") * F.col("count") * (_K1 + 1) / (F.col("count") + damping)
     weighted = skew_join(counts, counts.groupBy("term").agg(rarity), ["term"])
-    return store(weighted.select("term", "item", "piece", (weight / F.sum(weight).over(of_piece)).alias("impact")))
+    shares = weighted.withColumn("impact", weight / F.sum(weight).over(of_piece))
+    shares = shares.withColumn("weakest", _weakest_quote(rule.least_question_overlap, of_piece))
+    bar = F.least(F.lit(rule.least_score), F.when(F.col("is_question"), F.sum("weakest").over(of_piece)))
+    return store(shares.select("term", "item", "piece", "impact", bar.alias("bar")))
 
 
 class _Shard:
@@ -118,7 +143,12 @@ class _Shard:
         item_of = np.searchsorted(self._items["item"].to_numpy(), postings["item"].to_numpy())
         pieces, piece_of = np.unique(item_of << 32 | postings["piece"].to_numpy(), return_inverse=True)
         self._terms, self._item_of_piece = Lexicon(terms), pieces >> 32
-        self._index = BlockMaxIndex(term_of, piece_of, postings["impact"].to_numpy(), rule.least_score)
+        # The index has one threshold, so a piece with a lower bar has its impacts scaled up.
+        bars, self._scales = postings["bar"].to_numpy(), np.ones(len(pieces))
+        is_lower = bars < rule.least_score
+        self._scales[piece_of[is_lower]] = rule.least_score / bars[is_lower]
+        impacts = postings["impact"].to_numpy() * self._scales[piece_of]
+        self._index = BlockMaxIndex(term_of, piece_of, impacts, rule.least_score)
 
     def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """By text and item: the first word and the score of each passage that retrieves the item."""
@@ -131,8 +161,8 @@ class _Shard:
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
 
         hits, text_of_passage = defaultdict(list), run_numbers(first_passages)
-        for passage, piece, score in self._index.search(pairs >> 32, pairs & 0xFFFFFFFF):
-            text = text_of_passage[passage]
+        for passage, piece, scaled in self._index.search(pairs >> 32, pairs & 0xFFFFFFFF):
+            text, score = text_of_passage[passage], scaled / self._scales[piece]
             hits[text, self._item_of_piece[piece]].append(((passage - first_passages[text]) * PIECE_WORDS, score))
         return hits
 
@@ -164,8 +194,8 @@ def find_leaks(
     spark, rule = docs.sparkSession, rule or LeakRule()
     leaks = spark.createDataFrame([], f"doc_id bigint, {_LEAK_FIELDS}").limit(0)
     items = _hashed_items(items, rule)
-    shards = -(-(items.agg(F.sum("words")).first()[0] or 0) // shard_words)
-    postings = _postings(items) if shards else None
+    shards = -(-(items.agg(F.sum(F.col("words") + F.size("question"))).first()[0] or 0) // shard_words)
+    postings = _postings(items, rule) if shards else None
     for number in range(shards):
         is_ours = F.pmod(F.xxhash64("item"), F.lit(shards)) == number
         if len(ours := items.where(is_ours).toArrow()):

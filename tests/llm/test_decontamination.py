@@ -56,6 +56,25 @@ def test_leaks_are_found_wherever_they_lie_and_lookalikes_are_not(spark, shard_w
     assert [overlaps[item] for item in (0, 2, 3, 40)] == [(1, 1), (1, 0), (0.95, 1), (1, 1)]
 
 
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    sizes = {100: (12, 40), 101: (10, 500), 102: (6, 58)}
+    long = [(item, prose(asked, item), prose(answered, f"answer {item}")) for item, (asked, answered) in sizes.items()]
+    opening = " ".join(long[2][2].split()[:4])
+    quotes = [long[0][1], long[1][1], f"{long[2][1]} {opening}", long[2][1], " ".join(sorted(long[0][1].split()))]
+    docs = documents(spark, [f"{'before ' * 60}{quote}{' after' * 90}" for quote in quotes])
+    leaks = find_leaks(docs, table(spark, ITEM_COLUMNS, ITEMS + long))
+    assert rows_of(leaks) == [(0, 100, 1, 1, 0), (1, 101, 1, 1, 0), (2, 102, 1, 1, 4 / 58)]
+
+
+def test_enough_of_a_question_is_found_even_without_its_rarest_words(spark):
+    common = [f"common{number}" for number in range(12)]
+    items = [(number, prose(10, number), " ".join(reversed(common))) for number in range(1, 30)]
+    items += [(0, " ".join([*common, "rare", "rarer", "rarest"]), prose(40, "answer"))]
+    docs = documents(spark, [" ".join(common), " ".join(common[:11])])
+    ((doc_id, item_id, score, *overlaps),) = rows_of(find_leaks(docs, table(spark, ITEM_COLUMNS, items)))
+    assert (doc_id, item_id, overlaps) == (0, 0, [0.8, 0]) and 0 < score < 0.1
+
+
 def test_dropping_keeps_the_other_rows_and_copes_with_empty_tables(spark):
     items, docs = table(spark, ITEM_COLUMNS, ITEMS[:1]), documents(spark, [ITEMS[0][1], *ODD_ROWS])
     assert rows_of(drop_contaminated(docs, items)) == rows_of(documents(spark, ODD_ROWS))
