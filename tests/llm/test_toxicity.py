@@ -9,6 +9,8 @@ from tests.support import rows_of
 
 # Made-up words that stand for insults.
 INSULTS = ("grobnak", "skullyx", "zorch")
+# 20,000 words without a cue. Random prose would hold words that a model of so few examples learns by chance.
+CLEAN = ". ".join(["Nothing here offends anyone"] * 5000)
 
 
 def planted(number):
@@ -76,17 +78,17 @@ def test_a_word_with_harmless_uses_must_recur_nearby_in_a_text_of_any_length(spa
 
 def test_clean_text_around_a_toxic_passage_changes_neither_score_nor_sentences(spark, doubting_model):
     remarks = ["Ba de zorch", "Go fi zorch", "Hu ka zorch"]
-    passage, clean = ". ".join(remarks), prose(20_000, "clean")
-    texts = [passage, f"{passage}. {clean}", f"{clean}. {passage}", f"{clean}. {passage}. {clean}"]
+    passage = ". ".join(remarks)
+    texts = [passage, f"{passage}. {CLEAN}", f"{CLEAN}. {passage}", f"{CLEAN}. {passage}. {CLEAN}"]
     scored = rows_of(doubting_model.score(documents(spark, texts)))
     for text, (_, score, offending) in zip(texts, scored, strict=True):
         assert score >= 0.7 and score == pytest.approx(scored[0][1])
         assert [text[span.start : span.end] for span in offending] == remarks
-    assert doubting_model.drop_toxic(documents(spark, texts)).count() == 0
+    assert rows_of(doubting_model.drop_toxic(documents(spark, [CLEAN, *texts])), "doc_id") == [(0,)]
 
 
 def test_a_sentence_far_from_the_toxic_passage_is_located_too(spark, doubting_model):
-    text = f"Ba de zorch. {remarked(1000, 3, 20_000)}"
+    text = f"Ba de zorch. {CLEAN}. {remarked(1001, 3)}"
     ((_, score, offending),) = rows_of(doubting_model.score(documents(spark, [text])))
     assert score >= 0.7 and len(offending) == 4 and text[offending[0].start : offending[0].end] == "Ba de zorch"
 
