@@ -51,11 +51,12 @@ def _fit(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
     members = _memberships(customers, [(drawn == taste).cast("double") for taste in _TASTES])
     for _ in range(_ROUNDS):
-        held = skew_join(owned, members, ["customer_id"])
-        products, totals = _likings(held)
+        products, totals = _likings(skew_join(owned, members, ["customer_id"]))
         # A customer's own purchases are left out of the likings that it is judged by, or it would never move.
         fits = [f"sum(ln((liking_{taste} - member_{taste}) / {totals[taste]!r}D)) AS fit_{taste}" for taste in _TASTES]
-        judged = skew_join(held, products, ["product_id"]).groupBy("customer_id", "owns").agg(*map(F.expr, fits))
+        # With customers joined last, their weights never travel per purchase, and one task completes their sums.
+        liked = skew_join(owned, products, ["product_id"])
+        judged = skew_join(liked, members, ["customer_id"]).groupBy("customer_id", "owns").agg(*map(F.expr, fits))
         judged = judged.withColumn("best", F.greatest(*(f"fit_{taste}" for taste in _TASTES)))
         members = _memberships(judged, [F.expr(f"exp(fit_{taste} - best)") for taste in _TASTES])
     return members, products
