@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS
 from martwright.operators.merge import changed_rows
 from martwright.plans import facts, layout
+from martwright.plans.publishing import Publication, publish
 from martwright.plans.refresh import discard, refresh, run_load
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
 from martwright.session import overridden
@@ -58,6 +59,12 @@ def test_facts_are_loaded_without_shuffling_their_hashes(spark, shop):
     assert [shop.read(fact).count() for fact in layout.FACTS] == [LINES, LINES]
 
 
+def test_publishing_shuffles_no_rows(spark, shop, tmp_path):
+    publication = Publication(spark, str(tmp_path), f"{shop.prefix}published_")
+    assert shuffled_per_line(spark, lambda: publish(shop, publication)) < 1
+    assert rows_of(publication.read(layout.FACT_SALES)) == rows_of(shop.read(layout.FACT_SALES))
+
+
 def test_hashes_of_any_form_are_compared_exactly(spark):
     digest = sha256(b"").hexdigest()
     hashes = [None, "", "x", "0a", "a", digest, digest.upper(), f"{digest}\n", f"{digest[:-1]}0"]
