@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.hashing import sparing_hashes
 from martwright.operators.joins import lookup
 from martwright.plans.bronze import read_landed
 from martwright.plans.dimensions import merge_promotions
-from martwright.plans.facts import with_promotion_key
+from martwright.plans.facts import hashed_sales, with_promotion_key
 from martwright.plans.layout import (
     DIM_PROMOTION,
     FACT_SALES,
@@ -18,7 +19,7 @@ from martwright.plans.layout import (
 )
 from martwright.plans.refresh import loaded, refresh
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD, Load
-from martwright.plans.staging import LINE_KEY, LINE_RANKING, typed_lines
+from martwright.plans.staging import LINE_KEY, LINE_RANKING, hashed_lines, typed_lines
 from martwright.session import run_together
 from martwright.sources.feeds import ORDER_ITEMS
 from martwright.sources.scratch import materialize, scratch_scope
@@ -34,7 +35,9 @@ def _widen_lines(table: Table, raw_lines: DataFrame) -> None:
     """Of the raw rows that equal a stored line, the one with the greatest promotion is the one that would have won."""
     values = F.struct(*_LINE_VALUES).alias("values")
     winners = raw_lines.groupBy(values).agg(F.max(PROMOTION_ID).alias(PROMOTION_ID))
-    table.replace(lookup(table.read().select("*", values), winners, "values"), adding={PROMOTION_ID: "string"})
+    lines = table.read().select("*", values)
+    lines = sparing_hashes(lines, hashed_lines, lambda rows: lookup(rows, winners, "values"))
+    table.replace(lines, adding={PROMOTION_ID: "string"})
 
 
 def _sale_promotions(warehouse: Warehouse, raw_lines: DataFrame) -> DataFrame:
@@ -59,8 +62,11 @@ def add_promotions(warehouse: Warehouse) -> None:
     narrow_facts = [table for table in map(warehouse.table, FACTS) if PROMOTION_KEY not in table.columns]
 
     def widen_fact(table: Table) -> None:
-        sales = table.read().withColumn("values", F.struct(*_SALE_VALUES))
-        table.replace(lookup(sales, promotions, "values", {PROMOTION_KEY: 0}), adding={PROMOTION_KEY: "bigint"})
+        def keyed(sales: DataFrame) -> DataFrame:
+            return table.clustered(lookup(sales, promotions, "values", {PROMOTION_KEY: 0}))
+
+        sales = sparing_hashes(table.read().withColumn("values", F.struct(*_SALE_VALUES)), hashed_sales, keyed)
+        table.replace(sales, adding={PROMOTION_KEY: "bigint"}, is_clustered=True)
 
     with scratch_scope(warehouse.spark):
         if PROMOTION_ID not in lines.columns:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS
 from martwright.operators.merge import changed_rows
-from martwright.plans import facts, layout
+from martwright.plans import facts, layout, promotions
 from martwright.plans.publishing import Publication, publish
 from martwright.plans.refresh import discard, refresh, run_load
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
@@ -96,3 +96,12 @@ def test_sales_that_stay_change_move_or_repeat_are_each_stored_once(spark, wareh
         ("recent", 20240305, 1),
         ("stays", 20240205, 1),
     ]
+
+
+def test_adding_promotions_keeps_hashes_without_shuffling_them(spark, shop):
+    table = shop.table(layout.FACT_SALES)
+    odd = "CASE order_item_id WHEN 'L1' THEN NULL WHEN 'L2' THEN 'inherited' ELSE row_hash END"
+    table.replace(table.read().withColumn("row_hash", F.expr(odd)))
+    before = rows_of(table.read())
+    assert shuffled_per_line(spark, lambda: promotions.add_promotions(shop)) < 5 * HASH_BYTES
+    assert rows_of(table.read(), *table.spec.columns) == before
