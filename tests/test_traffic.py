@@ -105,3 +105,13 @@ def test_adding_promotions_keeps_hashes_without_shuffling_them(spark, shop):
     before = rows_of(table.read())
     assert shuffled_per_line(spark, lambda: promotions.add_promotions(shop)) < 5 * HASH_BYTES
     assert rows_of(table.read(), *table.spec.columns) == before
+
+
+def test_naming_the_keys_of_sales_keeps_hashes_without_shuffling_them(spark, shop):
+    sales, listed = shop.read(layout.FACT_SALES), []
+
+    def list_sales():
+        listed.extend(rows_of(facts.with_natural_keys(shop, sales)))
+
+    assert 0 < shuffled_per_line(spark, list_sales) < 2 * HASH_BYTES
+    assert listed == [(*row, f"P{int(row[1][1:]) % 100}", "C1", 1) for row in rows_of(sales)]
