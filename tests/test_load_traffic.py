@@ -43,3 +43,16 @@ def test_rebuilt_sales_are_not_shuffled_by_day_and_leave_no_small_files(spark, s
     assert shuffled_per_row(spark, lambda: facts.merge_facts(shop, FIRST_LOAD)) < 3.5 * LONG
     assert [rows_of(shop.read(fact)) for fact in layout.FACTS] == before
     assert len(before[0]) == ROWS and len(shop.read(layout.FACT_SALES).inputFiles()) == 4
+
+
+def test_only_the_days_that_differ_are_compared_row_by_row(spark, shop):
+    merges, table = [], shop.table(layout.FACT_SALES)
+    assert shuffled_per_row(spark, lambda: merges.extend(facts.merge_facts(shop, FIRST_LOAD))) < 3.5 * LONG
+    assert [merge.counts for merge in merges] == [{}, {}]
+
+    before = rows_of(table.read())
+    (_, first), (_, second), *_, (_, last) = rows_of(table.read(), "fk_tempo_sk", "row_hash")
+    # Damage made up for the test: two sales of one day swap their hashes, and one of another day loses its own.
+    table.replace(table.read().replace({first: second, second: first, last: None}, subset=["row_hash"]))
+    assert [merge.counts for merge in facts.merge_facts(shop, FIRST_LOAD)] == [{"update": 3}, {}]
+    assert rows_of(table.read()) == before
