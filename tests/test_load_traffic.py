@@ -3,9 +3,11 @@
 from hashlib import shake_128
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.plans import facts, layout
 from martwright.plans.refresh import discard, run_load
+from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD
 from tests.support import customer, line, order, rows_of
 from tests.test_traffic import LINES, shuffled_per_line
@@ -56,3 +58,11 @@ def test_only_the_days_that_differ_are_compared_row_by_row(spark, shop):
     table.replace(table.read().replace({first: second, second: first, last: None}, subset=["row_hash"]))
     assert [merge.counts for merge in facts.merge_facts(shop, FIRST_LOAD)] == [{"update": 3}, {}]
     assert rows_of(table.read()) == before
+
+
+def test_rekeyed_sales_are_shuffled_once(spark, shop):
+    repaired = []
+    assert shuffled_per_row(spark, lambda: repaired.extend(rows_of(rekey_sales(shop)))) < 1.5 * LONG
+    assert repaired == sorted((long_text(number), 20240201 + number % 4, "C1", 1, False, 10) for number in range(ROWS))
+    sales = shop.read(layout.FACT_SALES)
+    assert rows_of(sales) == rows_of(facts.hashed_sales(sales.withColumn("fk_customer_sk", F.lit(1))))
