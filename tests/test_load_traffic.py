@@ -5,6 +5,7 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.timelines import version_timeline
 from martwright.plans import facts, layout
 from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
@@ -66,3 +67,13 @@ def test_rekeyed_sales_are_shuffled_once(spark, shop):
     assert repaired == sorted((long_text(number), 20240201 + number % 4, "C1", 1, False, 10) for number in range(ROWS))
     sales = shop.read(layout.FACT_SALES)
     assert rows_of(sales) == rows_of(facts.hashed_sales(sales.withColumn("fk_customer_sk", F.lit(1))))
+
+
+def test_timelines_of_short_histories_need_no_joins(spark):
+    keys = spark.createDataFrame([(long_text(number), number) for number in range(ROWS)], "key string, sk long")
+    history = keys.union(spark.range(50).selectExpr("'crowded'", "id")).selectExpr(
+        "*", "timestamp'2024-01-01' AS effective_start", "timestamp'2024-01-09' AS effective_end"
+    )
+    timeline, found = version_timeline(history, "key", "sk", "closed"), []
+    assert shuffled_per_row(spark, lambda: found.extend(rows_of(timeline, "key", "sk"))) < 3 * LONG
+    assert found == sorted([*rows_of(keys), ("crowded", 49)])
