@@ -11,7 +11,7 @@ from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD
 from tests.support import customer, line, order, rows_of
-from tests.test_traffic import LINES, shuffled_per_line
+from tests.test_traffic import HASH_BYTES, LINES, shuffled_per_line
 
 ROWS, LONG = 2_000, 512
 SALES_TABLES = (layout.ORDERS_CLEAN, layout.ORDER_ITEMS_CLEAN, layout.DIM_CALENDAR, *layout.FACTS)
@@ -77,3 +77,10 @@ def test_timelines_of_short_histories_need_no_joins(spark):
     timeline, found = version_timeline(history, "key", "sk", "closed"), []
     assert shuffled_per_row(spark, lambda: found.extend(rows_of(timeline, "key", "sk"))) < 3 * LONG
     assert found == sorted([*rows_of(keys), ("crowded", 49)])
+
+
+def test_customer_versions_get_their_keys_without_shuffling_hashes(spark, warehouse, inputs):
+    data_dir = inputs(bronze_customers=[customer(f"C{number}", str(number), "2024-02-01") for number in range(ROWS)])
+    tables = [layout.CUSTOMER_HISTORY]
+    assert shuffled_per_row(spark, lambda: run_load(warehouse, FIRST_LOAD, data_dir, tables)) < HASH_BYTES
+    assert rows_of(warehouse.read(*tables), "customer_sk") == [(key + 1,) for key in range(ROWS)]
