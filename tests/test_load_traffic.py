@@ -5,11 +5,13 @@ from hashlib import shake_128
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS, join_few
 from martwright.operators.timelines import version_timeline
 from martwright.plans import facts, layout
 from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD
+from martwright.session import overridden
 from tests.support import customer, line, order, rows_of
 from tests.test_traffic import HASH_BYTES, LINES, shuffled_per_line
 
@@ -84,3 +86,12 @@ def test_customer_versions_get_their_keys_without_shuffling_hashes(spark, wareho
     tables = [layout.CUSTOMER_HISTORY]
     assert shuffled_per_row(spark, lambda: run_load(warehouse, FIRST_LOAD, data_dir, tables)) < HASH_BYTES
     assert rows_of(warehouse.read(*tables), "customer_sk") == [(key + 1,) for key in range(ROWS)]
+
+
+@pytest.mark.parametrize("words", ["1", "1000"])
+def test_removed_rows_are_not_shuffled_just_to_be_dropped(spark, words):
+    rows = spark.createDataFrame([(key, long_text(key)) for key in (None, 0, *range(ROWS))], "id long, text string")
+    with overridden(spark, {BROADCAST_KEYS: "0", FILTER_WORDS: words}):
+        kept, found = join_few(rows, spark.range(2, ROWS), ["id"], "left_anti"), []
+    assert shuffled_per_row(spark, lambda: found.extend(rows_of(kept))) < LONG / 4
+    assert found == [(key, long_text(key)) for key in (None, 0, 0, 1)]
