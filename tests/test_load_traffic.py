@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS, join_few
 from martwright.operators.timelines import version_timeline
 from martwright.plans import facts, layout
+from martwright.plans.erased import ERASED_CUSTOMERS, mark_erased
 from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD
@@ -95,3 +96,13 @@ def test_removed_rows_are_not_shuffled_just_to_be_dropped(spark, words):
         kept, found = join_few(rows, spark.range(2, ROWS), ["id"], "left_anti"), []
     assert shuffled_per_row(spark, lambda: found.extend(rows_of(kept))) < LONG / 4
     assert found == [(key, long_text(key)) for key in (None, 0, 0, 1)]
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_KEYS: "0"}], ids=["broadcast", "sifted"])
+def test_an_erasure_does_not_shuffle_other_customers(spark, warehouse, settings):
+    names = [(long_text(key), key) for key in (None, "7", *map(str, range(ROWS)))]
+    warehouse.store(ERASED_CUSTOMERS, spark.sql("SELECT '7' AS customer_id"))
+    with overridden(spark, settings):
+        marked, found = mark_erased(warehouse, spark.createDataFrame(names, "name string, customer_id string")), []
+    assert shuffled_per_row(spark, lambda: found.extend(rows_of(marked))) < LONG / 10
+    assert found == sorted((name, key, key == "7") for name, key in names)
