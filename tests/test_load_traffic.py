@@ -13,7 +13,8 @@ from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD
 from martwright.session import overridden
-from tests.support import customer, line, order, rows_of
+from martwright.sources.scratch import materialize
+from tests.support import customer, line, local, order, rows_of
 from tests.test_traffic import HASH_BYTES, LINES, shuffled_per_line
 
 ROWS, LONG = 2_000, 512
@@ -106,3 +107,20 @@ def test_an_erasure_does_not_shuffle_other_customers(spark, warehouse, settings)
         marked, found = mark_erased(warehouse, spark.createDataFrame(names, "name string, customer_id string")), []
     assert shuffled_per_row(spark, lambda: found.extend(rows_of(marked))) < LONG / 10
     assert found == sorted((name, key, key == "7") for name, key in names)
+
+
+def file_bytes(rows):
+    return sum(local(file).stat().st_size for file in rows.inputFiles())
+
+
+@pytest.fixture
+def plain_sales(spark):
+    return spark.range(10_000, 40_000, 1, 1).selectExpr(
+        "concat('O-', id div 3) AS order_id", "concat('L-', id) AS order_item_id", "20240201 AS fk_tempo_sk"
+    )
+
+
+def test_sales_in_scratch_space_are_smaller_than_with_dictionaries(plain_sales):
+    stored = facts.stored_by_day(plain_sales)
+    assert 0 < file_bytes(stored) < 0.8 * file_bytes(materialize(stored))
+    assert rows_of(stored, *plain_sales.columns) == rows_of(plain_sales)
