@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS, join_few
 from martwright.operators.timelines import version_timeline
 from martwright.plans import facts, layout
+from martwright.plans.dimensions import merge_current_customers, merge_customer_versions
 from martwright.plans.erased import ERASED_CUSTOMERS, mark_erased
 from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
-from martwright.plans.schedule import FIRST_LOAD
+from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
 from martwright.session import overridden
 from martwright.sources.scratch import materialize
 from tests.support import customer, line, local, order, rows_of
@@ -124,3 +125,13 @@ def test_sales_in_scratch_space_are_smaller_than_with_dictionaries(plain_sales):
     stored = facts.stored_by_day(plain_sales)
     assert 0 < file_bytes(stored) < 0.8 * file_bytes(materialize(stored))
     assert rows_of(stored, *plain_sales.columns) == rows_of(plain_sales)
+
+
+def test_changes_to_customer_dimensions_are_kept_without_their_hashes(warehouse, inputs):
+    forms = [customer(f"C{number}", str(number), "2024-03-01") for number in range(ROWS)]
+    data_dir = inputs(bronze_customers=[customer("first", "SP", "2024-02-01"), *forms])
+    for load in (FIRST_LOAD, LAST_LOAD):
+        run_load(warehouse, load, data_dir, [layout.CUSTOMER_HISTORY])
+        merges = merge_current_customers(warehouse), merge_customer_versions(warehouse)
+    for merge in merges:
+        assert merge.counts == {"insert": ROWS} and 0 < file_bytes(merge.changes()) < ROWS * HASH_BYTES / 2
