@@ -15,7 +15,7 @@ from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
 from martwright.session import overridden
 from martwright.sources.scratch import materialize
-from tests.support import customer, line, local, order, rows_of
+from tests.support import customer, line, local, order, product, rows_of
 from tests.test_traffic import HASH_BYTES, LINES, shuffled_per_line
 
 ROWS, LONG = 2_000, 512
@@ -135,3 +135,11 @@ def test_changes_to_customer_dimensions_are_kept_without_their_hashes(warehouse,
         merges = merge_current_customers(warehouse), merge_customer_versions(warehouse)
     for merge in merges:
         assert merge.counts == {"insert": ROWS} and 0 < file_bytes(merge.changes()) < ROWS * HASH_BYTES / 2
+
+
+def test_sales_of_the_unknown_customer_are_listed_with_one_shuffle(spark, shop, inputs):
+    products = inputs(bronze_products=[product("unsold", "2024-02-01")])
+    run_load(shop, FIRST_LOAD, products, [layout.PRODUCTS_CLEAN, layout.DIM_PRODUCT])
+    sales, listed = shop.read(layout.FACT_SALES_CURRENT), []
+    assert shuffled_per_row(spark, lambda: listed.extend(rows_of(facts.with_natural_keys(shop, sales)))) < 1.5 * LONG
+    assert listed == [(*row, None, None, None) for row in rows_of(sales)]
