@@ -15,6 +15,7 @@ from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
 from martwright.session import overridden
 from martwright.sources.scratch import materialize
+from martwright.sources.tables import TableSpec
 from tests.support import customer, line, local, order, product, rows_of
 from tests.test_traffic import HASH_BYTES, LINES, shuffled_per_line
 
@@ -143,3 +144,10 @@ def test_sales_of_the_unknown_customer_are_listed_with_one_shuffle(spark, shop,
     sales, listed = shop.read(layout.FACT_SALES_CURRENT), []
     assert shuffled_per_row(spark, lambda: listed.extend(rows_of(facts.with_natural_keys(shop, sales)))) < 1.5 * LONG
     assert listed == [(*row, None, None, None) for row in rows_of(sales)]
+
+
+def test_a_keyed_table_is_smaller_than_with_dictionaries(warehouse, plain_sales):
+    stored = warehouse.store(TableSpec("gold", "sales", dict(plain_sales.dtypes), ("order_item_id",)), plain_sales)
+    unkeyed = warehouse.store(TableSpec("bronze", "sales", dict(plain_sales.dtypes)), plain_sales)
+    assert 0 < file_bytes(stored) < 0.8 * file_bytes(unkeyed)
+    assert rows_of(stored) == rows_of(plain_sales)
