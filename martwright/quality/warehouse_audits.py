@@ -86,7 +86,7 @@ def missed_sales(warehouse: Warehouse, raw_orders: DataFrame, raw_lines: DataFra
     Days before `first_day`, where the first load's window began, are marked. No load has looked at those, whereas
     what later days lack came too late for the windows.
     """
-    orders = latest_orders(raw_orders).select("order_id", "order_date")
+    orders = latest_orders(raw_orders, only=[]).select("order_id", "order_date")
     lines = require_keys(latest_lines(raw_lines), ["order_item_id"]).select(
         "order_item_id", *LINE_KEY, line_net().alias("net")
     )

@@ -13,7 +13,9 @@ from martwright.plans.erased import ERASED_CUSTOMERS, mark_erased
 from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
 from martwright.plans.schedule import FIRST_LOAD, LAST_LOAD
+from martwright.quality.warehouse_audits import missed_sales
 from martwright.session import overridden
+from martwright.sources.feeds import ORDER_ITEMS, ORDERS
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import TableSpec
 from tests.support import customer, line, local, order, product, rows_of
@@ -151,3 +153,14 @@ def test_a_keyed_table_is_smaller_than_with_dictionaries(warehouse, plain_sales)
     unkeyed = warehouse.store(TableSpec("bronze", "sales", dict(plain_sales.dtypes)), plain_sales)
     assert 0 < file_bytes(stored) < 0.8 * file_bytes(unkeyed)
     assert rows_of(stored) == rows_of(plain_sales)
+
+
+def test_missed_sales_are_found_from_the_times_of_orders_alone(spark, warehouse, inputs):
+    data_dir = inputs(
+        bronze_orders=[order(f"O{number}", "2024-02-01", customer_id=long_text(number)) for number in range(ROWS)],
+        bronze_order_items=[line("L1", "O1", "2024-02-01")],
+    )
+    raw, found = (ORDERS.read(spark, data_dir), ORDER_ITEMS.read(spark, data_dir)), []
+    missed = missed_sales(warehouse, *raw, FIRST_LOAD.facts_since)
+    assert shuffled_per_row(spark, lambda: found.extend(rows_of(missed.drop("order_date")))) < LONG / 4
+    assert found == [(1, 1, 0, 10, False)]
