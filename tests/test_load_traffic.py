@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS, join_few
 from martwright.operators.timelines import version_timeline
-from martwright.plans import facts, layout
+from martwright.plans import facts, inherited, layout
 from martwright.plans.dimensions import merge_current_customers, merge_customer_versions
 from martwright.plans.erased import ERASED_CUSTOMERS, mark_erased
 from martwright.plans.refresh import discard, run_load
@@ -164,3 +164,12 @@ def test_missed_sales_are_found_from_the_times_of_orders_alone(spark, warehouse,
     missed = missed_sales(warehouse, *raw, FIRST_LOAD.facts_since)
     assert shuffled_per_row(spark, lambda: found.extend(rows_of(missed.drop("order_date")))) < LONG / 4
     assert found == [(1, 1, 0, 10, False)]
+
+
+def test_adopting_a_history_does_not_shuffle_the_hashes_that_it_replaces(spark, warehouse):
+    hashes = spark.createDataFrame([(key + 1, long_text(key)) for key in range(ROWS)], ["customer_sk", "row_hash"])
+    texts = dict.fromkeys(["customer_id", *layout.CUSTOMER_ATTRIBUTES], F.col("customer_sk").cast("string"))
+    times = dict.fromkeys(layout.VALIDITY, F.lit(FIRST_LOAD.as_of))
+    history, products = hashes.withColumns(texts | times), warehouse.read(layout.DIM_PRODUCT)
+    assert shuffled_per_row(spark, lambda: inherited.adopt(warehouse, history, products)) < LONG / 2
+    assert warehouse.read(layout.CUSTOMER_HISTORY).where(F.length("row_hash") == HASH_BYTES).count() == ROWS
