@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import BROADCAST_KEYS, FILTER_WORDS, join_few
 from martwright.operators.timelines import version_timeline
 from martwright.plans import facts, inherited, layout
-from martwright.plans.dimensions import merge_current_customers, merge_customer_versions
+from martwright.plans.dimensions import merge_current_customers, merge_customer_versions, merge_product_dimension
 from martwright.plans.erased import ERASED_CUSTOMERS, mark_erased
 from martwright.plans.refresh import discard, run_load
 from martwright.plans.repairs import rekey_sales
@@ -173,3 +173,11 @@ def test_adopting_a_history_does_not_shuffle_the_hashes_that_it_replaces(spark,
     history, products = hashes.withColumns(texts | times), warehouse.read(layout.DIM_PRODUCT)
     assert shuffled_per_row(spark, lambda: inherited.adopt(warehouse, history, products)) < LONG / 2
     assert warehouse.read(layout.CUSTOMER_HISTORY).where(F.length("row_hash") == HASH_BYTES).count() == ROWS
+
+
+def test_products_get_their_keys_without_shuffling_hashes(spark, warehouse, inputs):
+    products = [product(f"P{number}", "2024-02-01", list_price=str(number)) for number in range(ROWS)]
+    run_load(warehouse, FIRST_LOAD, inputs(bronze_products=products), [layout.PRODUCTS_CLEAN])
+    assert shuffled_per_row(spark, lambda: merge_product_dimension(warehouse)) < HASH_BYTES
+    published = warehouse.read(layout.DIM_PRODUCT).drop("product_sk")
+    assert rows_of(published) == rows_of(warehouse.read(layout.PRODUCTS_CLEAN))
