@@ -181,3 +181,17 @@ def test_products_get_their_keys_without_shuffling_hashes(spark, warehouse, inpu
     assert shuffled_per_row(spark, lambda: merge_product_dimension(warehouse)) < HASH_BYTES
     published = warehouse.read(layout.DIM_PRODUCT).drop("product_sk")
     assert rows_of(published) == rows_of(warehouse.read(layout.PRODUCTS_CLEAN))
+
+
+def test_stale_sales_are_found_without_shuffling_the_revenue_of_others(spark, warehouse, inputs):
+    lines = [line(f"L{number}", "O1", "2024-02-01", product_id=f"P{number}") for number in range(ROWS)]
+    data_dir = inputs(bronze_orders=[order("O1", "2024-02-01")], bronze_order_items=lines)
+    run_load(warehouse, FIRST_LOAD, data_dir, SALES_TABLES)
+    warehouse.store(layout.ORDER_ITEMS_CLEAN, warehouse.read(layout.ORDER_ITEMS_CLEAN).where("order_item_id != 'L7'"))
+
+    def shuffled_with(revenue):
+        warehouse.store(layout.FACT_SALES, warehouse.read(layout.FACT_SALES).withColumn("revenue_net", revenue))
+        return shuffled_per_row(spark, lambda: facts.stale_facts(warehouse).collect())
+
+    assert shuffled_with(F.xxhash64("order_item_id") % 10**15) < shuffled_with(F.lit(10)) + 1
+    assert rows_of(facts.stale_facts(warehouse)) == [("L7", "O1", 20240201, 10)]
